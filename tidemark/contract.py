@@ -59,17 +59,6 @@ COMPANIES_SCHEMA = T.StructType([
     T.StructField("name", T.StringType(), False),
     T.StructField("sector_id", T.LongType(), False),
     T.StructField("first_run_id", T.LongType(), False),
-    T.StructField("last_run_id", T.LongType(), False),
-    T.StructField("last_seq", T.LongType(), False),
-])
-
-PRICES_SCHEMA = T.StructType([
-    T.StructField("company_id", T.LongType(), False),
-    T.StructField("asof", T.DateType(), False),
-    T.StructField("volume", T.LongType(), True),
-    T.StructField("close_usd", T.DoubleType(), True),
-    T.StructField("first_run_id", T.LongType(), False),
-    T.StructField("last_run_id", T.LongType(), False),
 ])
 
 LEDGER_SCHEMA = T.StructType([
@@ -81,5 +70,4 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("source_columns", T.StringType(), False),
     T.StructField("rows_read", T.LongType(), False),
     T.StructField("rows_upserted", T.LongType(), False),
-    T.StructField("output_path", T.StringType(), False),
 ])
