@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import load, reports
+from tidemark.plans import actions, audit, load, materialized, monitoring, names, reports, sketches
 from tidemark.plans.feedset import FeedSet
 from tidemark.plans.store import Store
-from tidemark.session import fresh_dir
+from tidemark.session import fresh_dir, read_table
 
 _LOADED: dict = {}
 
@@ -194,3 +194,146 @@ def load_history(spark, root) -> DataFrame:
 
 def company_coverage(spark, root) -> DataFrame:
     return reports.company_coverage(loaded_store(spark, root))
+
+
+# -- audit of the loads ------------------------------------------------------
+def price_restatements(spark, root) -> DataFrame:
+    return audit.price_restatements(loaded_store(spark, root))
+
+
+def price_lineage(spark, root) -> DataFrame:
+    return audit.price_lineage(loaded_store(spark, root))
+
+
+def load_reconciliation(spark, root) -> DataFrame:
+    return audit.load_reconciliation(loaded_store(spark, root))
+
+
+def company_sector_history(spark, root) -> DataFrame:
+    """Sector spans per company, written as a table below the shared folder and read back."""
+    history = audit.company_sector_history(loaded_store(spark, root))
+    folder = fresh_dir(spark, "company-history")
+    history.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def measure_arrival(spark, root) -> DataFrame:
+    return audit.measure_arrival(loaded_store(spark, root))
+
+
+def store_integrity_report(spark, root) -> DataFrame:
+    """The constraint checks of the loaded store; raises if any check finds a violation."""
+    return audit.verify_store(loaded_store(spark, root))
+
+
+def tombstone_absent_rows(spark, root) -> DataFrame:
+    return audit.tombstone_absent_rows(loaded_store(spark, root))
+
+
+# -- operations --------------------------------------------------------------
+def ingest_daily_summary(spark, root) -> DataFrame:
+    return monitoring.ingest_daily_summary(loaded_store(spark, root), feedset(spark, root))
+
+
+def quality_alerts(spark, root) -> DataFrame:
+    return monitoring.quality_alerts(loaded_store(spark, root), feedset(spark, root))
+
+
+def listing_lag(spark, root) -> DataFrame:
+    return monitoring.listing_lag(read_table(spark, root, "feed_files"))
+
+
+def landing_capture(spark, root) -> DataFrame:
+    return monitoring.landing_capture(feedset(spark, root))
+
+
+# -- approximate summaries ---------------------------------------------------
+def approx_distinct_companies_by_day(spark, root) -> DataFrame:
+    return sketches.approx_distinct_companies_by_day(loaded_store(spark, root))
+
+
+def approx_return_quantiles(spark, root) -> DataFrame:
+    return sketches.approx_return_quantiles(loaded_store(spark, root))
+
+
+def approx_top_delivered_names(spark, root) -> DataFrame:
+    return sketches.approx_top_delivered_names(loaded_store(spark, root))
+
+
+# -- corporate actions -------------------------------------------------------
+def corporate_actions_current(spark, root) -> DataFrame:
+    return actions.corporate_actions_current(read_table(spark, root, "corporate_actions"))
+
+
+def split_adjusted_prices(spark, root) -> DataFrame:
+    return actions.split_adjusted_prices(loaded_store(spark, root), read_table(spark, root, "corporate_actions"))
+
+
+def total_return_index(spark, root) -> DataFrame:
+    return actions.total_return_index(loaded_store(spark, root), read_table(spark, root, "corporate_actions"))
+
+
+# -- company names -----------------------------------------------------------
+def _store_names(spark, root) -> DataFrame:
+    return loaded_store(spark, root).companies().select("name")
+
+
+def name_match_candidates(spark, root) -> DataFrame:
+    return names.name_match_candidates(_store_names(spark, root))
+
+
+def name_clusters(spark, root) -> DataFrame:
+    return names.name_clusters(_store_names(spark, root))
+
+
+def latest_review_decisions(spark, root) -> DataFrame:
+    return names.latest_review_decisions(read_table(spark, root, "name_reviews")).drop("first_review_id")
+
+
+def review_queue(spark, root) -> DataFrame:
+    return names.review_queue(name_match_candidates(spark, root), latest_review_decisions(spark, root), spark)
+
+
+def name_match_model(spark, root) -> DataFrame:
+    """Scores every decided pair; the fitted model is kept below the shared folder."""
+    decisions = names.latest_review_decisions(read_table(spark, root, "name_reviews"))
+    return names.name_match_model(decisions, fresh_dir(spark, "name-model"))
+
+
+# -- other ways to run the load ----------------------------------------------
+def resume_after_stop(spark, root) -> DataFrame:
+    """Stop a load at every step of a run, check nothing became visible, then finish it.
+
+    The files are applied in two runs split at the middle of the apply order.
+    The second run is interrupted once after each of its steps; each time the
+    published store must still be the one after the first run.  The last
+    attempt runs to the end, and the ledger must equal one uninterrupted load.
+    """
+    fs = feedset(spark, root)
+    store = new_store(spark)
+    staged = load.stage_feedset(store, fs)
+    total = staged.entries.agg(F.coalesce(F.max("apply_rank"), F.lit(0)).alias("n")).first()["n"]
+    half = total // 2
+    entries = staged.entries.withColumn("entry_no", F.col("apply_rank"))
+    first = load.Batch(entries.filter(F.col("entry_no") <= half), staged.clean)
+    rest = load.Batch(entries.filter(F.col("entry_no") > half), staged.clean)
+    load.apply_run(store, first)
+    published = store.manifest().version
+    for step in load.STEPS:
+        try:
+            load.apply_run(store, rest, stop_at=step)
+        except load.StopRequested:
+            pass
+        if store.manifest().version != published:
+            raise AssertionError(f"a run stopped after {step!r} changed the published store")
+    load.apply_run(store, load.Batch(entries, staged.clean))
+    return reports.ledger(store)
+
+
+def materialized_report_refresh(spark, root, runs: int = 4) -> DataFrame:
+    """Load the files in ``runs`` runs and keep the return report stored, refreshed after each run."""
+    fs = feedset(spark, root)
+    store = new_store(spark)
+    report = materialized.ReturnReport(store, fresh_dir(spark, "return-report"))
+    load.load_files(store, fs, runs=runs, after_run=report.refresh)
+    return report.read()

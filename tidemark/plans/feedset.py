@@ -5,6 +5,12 @@ workbook cells) and exposes each step as a lazily built DataFrame: which reader
 applies, headers, digests, contract and value violations, rejected files, and
 the clean rows a load merges.  Restricting the set to some files (``only``)
 filters the landing tables by file_id first, so Parquet skips the rest.
+
+The per-file frames (classification, headers, digests, rejections) have one
+row per landed file, whatever the number of lines, and every later step joins
+them, so each is computed once and kept in executor memory (``persist``).  A
+lost executor only means recomputing that small frame from its lineage.  The
+line-level frames are never kept: they are read once per step from Parquet.
 """
 
 from __future__ import annotations
@@ -47,23 +53,31 @@ class FeedSet:
         return FeedSet(ff, self.feed_lines.join(chosen, "file_id", "left_semi"),
                        self.sheet_cells.join(chosen, "file_id", "left_semi"), self.contract)
 
+    _KEPT = ("files", "headers", "signatures", "fingerprints", "rejected", "valid_files", "load_facts")
+
+    def release(self) -> None:
+        """Drop the kept per-file frames of this set from executor memory."""
+        for name in self._KEPT:
+            if name in self.__dict__:
+                self.__dict__.pop(name).unpersist()
+
     # -- inventory --------------------------------------------------------
     @cached_property
     def files(self) -> DataFrame:
         """classify_files: one row per distinct file with reader, status and apply_rank."""
-        return inventory.classify_files(self.feed_files, self.feed_lines, self.sheet_cells)
+        return inventory.classify_files(self.feed_files, self.feed_lines, self.sheet_cells).persist()
 
     @cached_property
     def headers(self) -> DataFrame:
-        return feeds.headers(self.feed_lines, self.sheet_cells, self.files)
+        return feeds.headers(self.feed_lines, self.sheet_cells, self.files).persist()
 
     @cached_property
     def signatures(self) -> DataFrame:
-        return feeds.header_signatures(self.feed_lines, self.sheet_cells, self.files, self.contract)
+        return feeds.header_signatures_of(self.headers, self.contract).persist()
 
     @cached_property
     def fingerprints(self) -> DataFrame:
-        return fingerprints.file_fingerprints(self.feed_lines, self.sheet_cells, self.files)
+        return fingerprints.file_fingerprints(self.feed_lines, self.sheet_cells, self.files).persist()
 
     # -- readers ----------------------------------------------------------
     def csv_rows(self) -> DataFrame:
@@ -74,7 +88,7 @@ class FeedSet:
 
     @cached_property
     def wide(self) -> DataFrame:
-        return feeds.wide_rows(self.feed_lines, self.sheet_cells, self.files, self.contract)
+        return feeds.wide_rows_of(self.feed_lines, self.sheet_cells, self.files, self.headers, self.contract)
 
     # -- validation -------------------------------------------------------
     @cached_property
@@ -87,13 +101,13 @@ class FeedSet:
 
     @cached_property
     def rejected(self) -> DataFrame:
-        return validation.rejected_files(self.files, self.header_violations, self.value_violations)
+        return validation.rejected_files(self.files, self.header_violations, self.value_violations).persist()
 
     @cached_property
     def valid_files(self) -> DataFrame:
         """Readable files with no header or value violation."""
         return (self.files.filter(F.col("status") == "readable").select("file_id")
-                .join(self.rejected.select("file_id"), "file_id", "left_anti"))
+                .join(self.rejected.select("file_id"), "file_id", "left_anti")).persist()
 
     # -- cleaning ---------------------------------------------------------
     @cached_property
@@ -135,4 +149,4 @@ class FeedSet:
             .select("file_id", "path", "apply_rank", "landed_at", "listed_at",
                     F.coalesce("valid", F.lit(False)).alias("valid"),
                     "sha256", "source_columns", "measures")
-        )
+        ).persist()

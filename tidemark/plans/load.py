@@ -23,6 +23,7 @@ lineage and lets a lost executor recompute only a stage of this run.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -42,6 +43,10 @@ class StopRequested(RuntimeError):
     """Raised by a stop hook to interrupt a run at a chosen step."""
 
 
+# The steps of a run, in order; a run can be stopped after any of them.
+STEPS = ("staged", "sectors", "companies", "prices", "ledger")
+
+
 def _stage(df: DataFrame, folder: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)
@@ -135,7 +140,8 @@ def apply_run(store: Store, batch: Batch, loaded_at=None, stop_at=None) -> int:
         measures.append(MKTCAP)  # the column is added when first delivered
 
     rows = batch.clean.join(applied.select("file_id", "run_id", "has_mktcap"), "file_id")
-    rows = _stage(rows, f"{out}/_staged_rows")
+    rows_dir = f"{out}/deliveries"
+    rows = _stage(rows, rows_dir)
     if stop_at == "staged":
         raise StopRequested(stop_at)
 
@@ -236,36 +242,63 @@ def apply_run(store: Store, batch: Batch, loaded_at=None, stop_at=None) -> int:
     # Only parts that the merge wrote exist on disk; a part that had rows keeps them.
     store.publish(replace(
         m, version=version, measures=measures, sectors=[sectors_dir], companies=[companies_dir],
-        load_runs=list(m.load_runs) + [ledger_dir], prices=new_parts,
+        load_runs=list(m.load_runs) + [ledger_dir], deliveries=list(m.deliveries) + [rows_dir],
+        prices=new_parts,
     ))
     return version
 
 
-def load_files(store: Store, feedset: FeedSet, files_per_run: int | None = None, loaded_at=None) -> int:
-    """Apply every listed file in apply_rank order; ``files_per_run`` files per published run.
+def load_files(store: Store, feedset: FeedSet, files_per_run: int | None = None, loaded_at=None,
+               runs: int | None = None, after_run=None) -> int:
+    """Apply every listed file in apply_rank order; ``files_per_run`` files (or ``runs`` runs) per publication.
 
-    With ``files_per_run`` unset the whole set is one run.  The result does not
-    depend on the run size: each run only continues the sequence of loads.
+    With neither set the whole set is one run.  The result does not depend on
+    the run size: each run only continues the sequence of loads.  ``after_run``
+    is called with the store after every run that published a new version.
     """
     batch = feed_batch(feedset)
-    if not files_per_run:
-        return apply_run(store, batch, loaded_at)
-    total = feedset.files.agg(F.coalesce(F.max("apply_rank"), F.lit(0)).alias("n")).first()["n"]
+    if not files_per_run and not runs:
+        version = apply_run(store, batch, loaded_at)
+        if after_run is not None:
+            after_run(store)
+        return version
+    staged = stage_feedset(store, feedset)
+    total = staged.entries.agg(F.coalesce(F.max("apply_rank"), F.lit(0)).alias("n")).first()["n"]
+    size = files_per_run or max(1, -(-total // runs))
     version = store.manifest().version
-    for start in range(1, total + 1, files_per_run):
-        chunk = batch.entries.filter(F.col("entry_no").between(start, start + files_per_run - 1))
-        version = apply_run(store, Batch(chunk, batch.clean), loaded_at)
+    for start in range(1, total + 1, size):
+        chunk = staged.entries.filter(F.col("apply_rank").between(start, start + size - 1)).withColumn(
+            "entry_no", F.col("apply_rank"))
+        ids = chunk.select("file_id")
+        new = apply_run(store, Batch(chunk, staged.clean.join(ids, "file_id", "left_semi")), loaded_at)
+        if new != version and after_run is not None:
+            after_run(store)
+        version = new
     return version
 
 
+def stage_feedset(store: Store, feedset: FeedSet) -> Batch:
+    """The per-file facts and clean rows of ``feedset``, written once below the store.
+
+    Runs that each apply a few files then read their rows from this table by
+    file_id (a pushed-down Parquet filter) instead of re-reading the landing
+    text once per run.
+    """
+    folder = f"{store.root}/staging/{uuid.uuid4().hex}"
+    facts = _stage(feedset.load_facts, f"{folder}/facts")
+    clean = _stage(feedset.clean, f"{folder}/clean")
+    return Batch(facts, clean)
+
+
 def load_file_list(store: Store, feedset: FeedSet, file_ids, loaded_at=None) -> int:
     """Apply an explicit list of files, in list order, one published run per entry."""
     spark = store.spark
     version = store.manifest().version
+    staged = stage_feedset(store, feedset)
     for file_id in file_ids:
-        one = feedset.only([file_id])
         order = spark.createDataFrame([(1, int(file_id))], "entry_no bigint, file_id bigint")
-        version = apply_run(store, feed_batch(one, order), loaded_at)
+        entries = order.join(staged.entries, "file_id").select(
+            "entry_no", "file_id", "path", "valid", "sha256", "source_columns", "measures")
+        rows = staged.clean.filter(F.col("file_id") == int(file_id))
+        version = apply_run(store, Batch(entries, rows), loaded_at)
     return version
-
-

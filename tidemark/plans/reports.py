@@ -169,8 +169,8 @@ def daily_returns(store: Store) -> DataFrame:
     p = previous_in_series(store.prices(m).select("company_id", "asof", "close_usd"), "close_usd")
     p = p.filter(F.col("prev_asof").isNotNull())
     return p.join(store.companies(m).select("company_id", "name"), "company_id").select(
-        "name", "asof", "prev_asof", "prev_close", "close_usd",
-        simple_return(F.col("close_usd"), F.col("prev_close")).alias("daily_return"))
+        "name", "asof", "prev_asof", F.col("prev_close_usd").alias("prev_close"), "close_usd",
+        simple_return(F.col("close_usd"), F.col("prev_close_usd")).alias("daily_return"))
 
 
 def monthly_vwap(store: Store) -> DataFrame:

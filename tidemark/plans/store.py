@@ -11,7 +11,9 @@ Prices are laid out in parts keyed by the year of ``asof`` and a hash bucket of
 ``company_id``; a load rewrites only the parts its rows fall in and the new
 manifest keeps pointing at the untouched parts of older versions.  Sectors and
 companies are dimensions with one row per label pair or name and are rewritten
-whole.  The ledger is append-only: each load adds one folder.
+whole.  The ledger is append-only: each load adds one folder.  So is the
+*deliveries* table: the clean rows each run applied, tagged with their run id,
+which audit reports (lineage, restatements, sector history) replay on read.
 """
 
 from __future__ import annotations
@@ -28,6 +30,20 @@ from tidemark.contract import COMPANIES_SCHEMA, DEFAULT_CONTRACT, LEDGER_SCHEMA,
 
 TABLES = ("sectors", "companies", "prices", "load_runs")
 
+DELIVERIES_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType(), True),
+    T.StructField("seq", T.LongType(), True),
+    T.StructField("name", T.StringType(), True),
+    T.StructField("asof", T.DateType(), True),
+    T.StructField("volume", T.LongType(), True),
+    T.StructField("close_usd", T.DoubleType(), True),
+    T.StructField("mktcap_usd", T.DoubleType(), True),
+    T.StructField("sector_level1", T.StringType(), True),
+    T.StructField("sector_level2", T.StringType(), True),
+    T.StructField("run_id", T.LongType(), True),
+    T.StructField("has_mktcap", T.BooleanType(), True),
+])
+
 
 @dataclass
 class Manifest:
@@ -37,6 +53,7 @@ class Manifest:
     sectors: list = field(default_factory=list)
     companies: list = field(default_factory=list)
     load_runs: list = field(default_factory=list)
+    deliveries: list = field(default_factory=list)
     prices: dict = field(default_factory=dict)  # "year/bucket" -> folder
 
     def to_json(self) -> str:
@@ -160,6 +177,15 @@ class Store:
         m = m or self.manifest()
         return self._read(m.load_runs, LEDGER_SCHEMA)
 
+    def deliveries(self, m: Manifest | None = None) -> DataFrame:
+        """The clean rows every published run applied, with run_id and has_mktcap."""
+        m = m or self.manifest()
+        schema = DELIVERIES_SCHEMA
+        if self.contract.exact_money:
+            schema = T.StructType([T.StructField(f.name, self.contract.measure_type(f.name), True)
+                                   if f.name in ("close_usd", "mktcap_usd") else f for f in schema.fields])
+        return self._read(m.deliveries, schema)
+
     def prices(self, m: Manifest | None = None, parts=None) -> DataFrame:
         """Stored prices; ``parts`` limits the read to some "year/bucket" parts."""
         m = m or self.manifest()

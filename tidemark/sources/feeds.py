@@ -84,7 +84,11 @@ def headers(feed_lines: DataFrame, sheet_cells: DataFrame, files: DataFrame) ->
 
 def header_signatures(feed_lines, sheet_cells, files, contract: FeedContract = DEFAULT_CONTRACT) -> DataFrame:
     """Cleaned header per readable file, the measures it delivers, and whether it has '#'."""
-    h = headers(feed_lines, sheet_cells, files)
+    return header_signatures_of(headers(feed_lines, sheet_cells, files), contract)
+
+
+def header_signatures_of(h: DataFrame, contract: FeedContract = DEFAULT_CONTRACT) -> DataFrame:
+    """header_signatures from already read headers (file_id, names, clean_names)."""
     cols = F.filter("clean_names", lambda n: n != F.lit(ORDINAL))
     measures = F.array_compact(F.array(*[
         F.when(F.array_contains("clean_names", m), F.lit(m)) for m in contract.measure_names
@@ -139,8 +143,12 @@ def wide_rows(feed_lines, sheet_cells, files, contract: FeedContract = DEFAULT_C
     """One row per data line of every readable file: file_id, line_no and the raw text of each
     contract column (NULL when the column or field is absent).
     """
+    return wide_rows_of(feed_lines, sheet_cells, files, headers(feed_lines, sheet_cells, files), contract)
+
+
+def wide_rows_of(feed_lines, sheet_cells, files, hdr: DataFrame, contract: FeedContract = DEFAULT_CONTRACT) -> DataFrame:
+    """wide_rows with the headers already read."""
     columns = contract.data_columns
-    hdr = headers(feed_lines, sheet_cells, files)
     at = _positions(hdr, columns)
 
     # CSV: pick fields by position; the per-file position row is tiny.
