@@ -95,3 +95,21 @@ def total_return_index(store: Store, actions: DataFrame) -> DataFrame:
 def sector_of(store: Store, m=None) -> DataFrame:
     """(company_id, sector_level1) for current sectors."""
     return company_labels(store, m).select("company_id", "sector_level1")
+
+
+# The current announcement per (company, action, ex_date), stated in plain SQL over the raw table.
+CORPORATE_ACTIONS_CURRENT_SQL = """
+WITH a AS (
+    SELECT DISTINCT action_id, regexp_replace(company, '^\\s+|\\s+$', '', 'g') AS company, action, ex_date,
+           ratio, cash_usd, announced_at, status
+    FROM corporate_actions
+), ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY company, action, ex_date ORDER BY announced_at DESC, action_id DESC) AS rn,
+           count(DISTINCT action_id) OVER (PARTITION BY company, action, ex_date) AS announcements
+    FROM a
+)
+SELECT company, action, ex_date, action_id, ratio, cash_usd, announced_at, status,
+       CAST(announcements AS BIGINT) AS announcements
+FROM ranked WHERE rn = 1
+"""

@@ -114,3 +114,19 @@ def landing_capture(fs: FeedSet, spark=None) -> DataFrame:
     folder = fresh_dir(session, "landing")
     out.write.parquet(folder)
     return session.read.parquet(folder)
+
+
+# Listing lag and overtaking per distinct file, stated in plain SQL over the raw inventory.
+LISTING_LAG_SQL = """
+WITH f AS (
+    SELECT file_id, min(landed_at) AS landed_at, min(listed_at) AS listed_at
+    FROM feed_files GROUP BY file_id
+)
+SELECT a.file_id, a.landed_at, a.listed_at,
+       CAST((epoch_us(a.listed_at) - epoch_us(a.landed_at)) // 1000000 AS BIGINT) AS lag_seconds,
+       (epoch_us(a.listed_at) - epoch_us(a.landed_at)) // 1000000 > 3600 AS late,
+       CAST((SELECT count(*) FROM f b
+             WHERE b.landed_at > a.landed_at AND b.listed_at < a.listed_at AND b.file_id <> a.file_id) AS BIGINT)
+           AS overtaken
+FROM f a
+"""

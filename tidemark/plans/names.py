@@ -194,3 +194,22 @@ def name_match_model(decisions: DataFrame, model_dir: str, holdout_every: int =
     scored = model.transform(data)
     p = F.get(vector_to_array(F.col("probability")), 1)
     return scored.select("name_a", "name_b", p.alias("p_same"), "holdout")
+
+
+# One current verdict per unordered pair, stated in plain SQL over the raw decisions.
+LATEST_REVIEW_DECISIONS_SQL = """
+WITH p AS (
+    SELECT least(name_left, name_right) AS name_a, greatest(name_left, name_right) AS name_b,
+           same_entity, decided_at, review_id
+    FROM name_reviews
+), r AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY name_a, name_b ORDER BY decided_at DESC, review_id DESC) AS rn,
+           count(*) OVER (PARTITION BY name_a, name_b) AS decisions,
+           bool_or(same_entity) OVER (PARTITION BY name_a, name_b)
+               AND NOT bool_and(same_entity) OVER (PARTITION BY name_a, name_b) AS conflicting
+    FROM p
+)
+SELECT name_a, name_b, same_entity, decided_at, CAST(decisions AS BIGINT) AS decisions, conflicting
+FROM r WHERE rn = 1
+"""
