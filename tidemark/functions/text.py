@@ -7,8 +7,13 @@ codegen on the executors.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (tabs, no-break and ideographic spaces included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680,
+# U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A comma that is outside double quotes: an even number of quotes follows it.
 _FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -24,8 +29,11 @@ _DECIMAL_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
 def strip_text(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; case and inner text are kept."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; case and inner text are kept.
+
+    A character-set trim, not a regular expression, so it stays cheap per field.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def drop_carriage_return(c: Column) -> Column:
@@ -39,8 +47,12 @@ def drop_byte_order_mark(c: Column) -> Column:
 
 
 def split_csv_fields(line: Column) -> Column:
-    """Split one CSV line into its raw fields, quotes still in place."""
-    return F.split(line, _FIELD_SEPARATOR, -1)
+    """Split one CSV line into its raw fields, quotes still in place.
+
+    Most lines hold no quote and are split on plain commas; only lines with a
+    quote pay for the quote-aware pattern, whose look-ahead rescans the line.
+    """
+    return F.when(line.contains('"'), F.split(line, _FIELD_SEPARATOR, -1)).otherwise(F.split(line, ",", -1))
 
 
 def unquote_field(field: Column) -> Column:
@@ -57,21 +69,19 @@ def unquote_field(field: Column) -> Column:
     )
 
 
+def _day_text(c: Column) -> Column:
+    """The year-month-day prefix of a date text, before any time of day."""
+    return F.substring_index(F.substring_index(c, " ", 1), "T", 1)
+
+
 def is_calendar_date_text(c: Column) -> Column:
     """True when ``c`` is a real calendar date written year-month-day, with an optional time."""
-    y = F.regexp_extract(c, _DATE_TEXT, 1)
-    m = F.regexp_extract(c, _DATE_TEXT, 2)
-    d = F.regexp_extract(c, _DATE_TEXT, 3)
-    parsed = F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-M-d")
-    return c.rlike(_DATE_TEXT) & parsed.isNotNull()
+    return c.rlike(_DATE_TEXT) & F.try_to_date(_day_text(c), "yyyy-M-d").isNotNull()
 
 
 def date_part(c: Column) -> Column:
     """The DATE of the date part of a valid date text; a time of day is dropped."""
-    y = F.regexp_extract(c, _DATE_TEXT, 1)
-    m = F.regexp_extract(c, _DATE_TEXT, 2)
-    d = F.regexp_extract(c, _DATE_TEXT, 3)
-    return F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-M-d")
+    return F.when(c.rlike(_DATE_TEXT), F.try_to_date(_day_text(c), "yyyy-M-d"))
 
 
 def is_whole_number_text(c: Column) -> Column:
