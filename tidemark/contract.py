@@ -46,6 +46,13 @@ class FeedContract:
 
 DEFAULT_CONTRACT = FeedContract()
 
+# Money as exact decimals with six places, for a production record.
+MONEY = T.DecimalType(38, 6)
+EXACT_MONEY_CONTRACT = FeedContract(
+    measures=(("volume", T.LongType()), ("close_usd", MONEY), ("mktcap_usd", MONEY)),
+    exact_money=True,
+)
+
 # Store schemas.  Integers are 64-bit, money is a double unless exact money is asked for.
 SECTORS_SCHEMA = T.StructType([
     T.StructField("sector_id", T.LongType(), False),

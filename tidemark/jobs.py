@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import actions, audit, load, materialized, monitoring, names, reports, sketches
+from tidemark.contract import EXACT_MONEY_CONTRACT
 from tidemark.plans.feedset import FeedSet
 from tidemark.plans.store import Store
 from tidemark.session import fresh_dir, read_table
@@ -330,6 +331,14 @@ def resume_after_stop(spark, root) -> DataFrame:
     return reports.ledger(store)
 
 
+def exact_money_load(spark, root) -> DataFrame:
+    """load_feed_files with close and market cap stored as DECIMAL(38,6), read exactly from the field text."""
+    fs = FeedSet.read(spark, root, EXACT_MONEY_CONTRACT)
+    store = Store(spark, fresh_dir(spark, "exact-store"), contract=EXACT_MONEY_CONTRACT)
+    load.load_files(store, fs)
+    return reports.stored_prices(store)
+
+
 def materialized_report_refresh(spark, root, runs: int = 4) -> DataFrame:
     """Load the files in ``runs`` runs and keep the return report stored, refreshed after each run."""
     fs = feedset(spark, root)

@@ -8,6 +8,7 @@ expressions evaluated per row; only violations are exploded into rows.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.contract import DEFAULT_CONTRACT, FeedContract
 from tidemark.functions.text import (
@@ -44,7 +45,19 @@ def header_contract_violations(hdr: DataFrame, contract: FeedContract = DEFAULT_
     )
 
 
-def _field_ok(column: str, raw: F.Column) -> F.Column:
+def exact_decimal_ok(v: F.Column, dtype: T.DecimalType) -> F.Column:
+    """True when the decimal text ``v`` fits ``dtype`` exactly: no overflow and no digit lost to rounding.
+
+    The text is read at the target scale and at a much finer one; the two agree
+    only when no non-zero digit lies beyond the target scale.
+    """
+    narrow = v.try_cast(f"decimal({dtype.precision},{dtype.scale})")
+    fine = v.try_cast("decimal(38,20)")
+    # compared at the fine scale, so no rounding hides a lost digit
+    return narrow.isNotNull() & F.coalesce(narrow.try_cast("decimal(38,20)") == fine, F.lit(True))
+
+
+def _field_ok(column: str, raw: F.Column, contract: FeedContract = DEFAULT_CONTRACT) -> F.Column:
     v = strip_text(raw)
     if column in ("name", "sector_level1", "sector_level2"):
         return raw.isNotNull()
@@ -52,6 +65,9 @@ def _field_ok(column: str, raw: F.Column) -> F.Column:
         return raw.isNotNull() & is_calendar_date_text(v)
     if column == "volume":
         return raw.isNull() | (v == "") | is_whole_number_text(v)
+    dtype = contract.measure_type(column)
+    if isinstance(dtype, T.DecimalType):
+        return raw.isNull() | (v == "") | (is_decimal_text(v) & exact_decimal_ok(v, dtype))
     return raw.isNull() | (v == "") | is_decimal_text(v)
 
 
@@ -67,7 +83,7 @@ def row_value_violations(wide: DataFrame, header_bad: DataFrame, hdr: DataFrame,
     checks = []
     for c in contract.data_columns:
         present = F.array_contains("clean_names", c)
-        bad = present & ~_field_ok(c, F.col(c))
+        bad = present & ~_field_ok(c, F.col(c), contract)
         checks.append(F.when(bad, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))))
     flagged = rows.select("file_id", "line_no", F.array_compact(F.array(*checks)).alias("_bad"))
     flagged = flagged.filter(F.size("_bad") > 0)
