@@ -20,10 +20,16 @@ from tidemark.plans.store import Store
 from tidemark.session import fresh_dir, read_table
 
 _LOADED: dict = {}
+_FEEDSETS: dict = {}
 
 
 def feedset(spark: SparkSession, root: str) -> FeedSet:
-    return FeedSet.read(spark, root)
+    """The landing tables of ``root``; one FeedSet per folder and application, so its per-file
+    tables are computed once."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key not in _FEEDSETS:
+        _FEEDSETS[key] = FeedSet.read(spark, root)
+    return _FEEDSETS[key]
 
 
 def new_store(spark: SparkSession, name: str = "store") -> Store:

@@ -8,9 +8,10 @@ filters the landing tables by file_id first, so Parquet skips the rest.
 
 The per-file frames (classification, headers, digests, rejections) have one
 row per landed file, whatever the number of lines, and every later step joins
-them, so each is computed once and kept in executor memory (``persist``).  A
-lost executor only means recomputing that small frame from its lineage.  The
-line-level frames are never kept: they are read once per step from Parquet.
+them, so each is computed once and written as a small table below the shared
+folder, then read back.  That cuts their lineage: later plans stay small, and
+a lost executor never recomputes the landing text behind them.  The line-level
+frames are never kept: they are read once per step from Parquet.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.contract import DEFAULT_CONTRACT, FeedContract
 from tidemark.operators import cleaning, validation
-from tidemark.session import read_table
+from tidemark.session import fresh_dir, read_table
 from tidemark.sources import feeds, fingerprints, inventory
 
 
@@ -56,28 +57,34 @@ class FeedSet:
     _KEPT = ("files", "headers", "signatures", "fingerprints", "rejected", "valid_files", "load_facts")
 
     def release(self) -> None:
-        """Drop the kept per-file frames of this set from executor memory."""
+        """Forget the kept per-file frames of this set."""
         for name in self._KEPT:
-            if name in self.__dict__:
-                self.__dict__.pop(name).unpersist()
+            self.__dict__.pop(name, None)
+
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written once below the shared folder and read back."""
+        spark = df.sparkSession
+        folder = fresh_dir(spark, f"feedset-{name}")
+        df.write.parquet(folder)
+        return spark.read.parquet(folder)
 
     # -- inventory --------------------------------------------------------
     @cached_property
     def files(self) -> DataFrame:
         """classify_files: one row per distinct file with reader, status and apply_rank."""
-        return inventory.classify_files(self.feed_files, self.feed_lines, self.sheet_cells).persist()
+        return self._kept(inventory.classify_files(self.feed_files, self.feed_lines, self.sheet_cells), "files")
 
     @cached_property
     def headers(self) -> DataFrame:
-        return feeds.headers(self.feed_lines, self.sheet_cells, self.files).persist()
+        return self._kept(feeds.headers(self.feed_lines, self.sheet_cells, self.files), "headers")
 
     @cached_property
     def signatures(self) -> DataFrame:
-        return feeds.header_signatures_of(self.headers, self.contract).persist()
+        return self._kept(feeds.header_signatures_of(self.headers, self.contract), "signatures")
 
     @cached_property
     def fingerprints(self) -> DataFrame:
-        return fingerprints.file_fingerprints(self.feed_lines, self.sheet_cells, self.files).persist()
+        return self._kept(fingerprints.file_fingerprints(self.feed_lines, self.sheet_cells, self.files), "fingerprints")
 
     # -- readers ----------------------------------------------------------
     def csv_rows(self) -> DataFrame:
@@ -101,13 +108,13 @@ class FeedSet:
 
     @cached_property
     def rejected(self) -> DataFrame:
-        return validation.rejected_files(self.files, self.header_violations, self.value_violations).persist()
+        return self._kept(validation.rejected_files(self.files, self.header_violations, self.value_violations), "rejected")
 
     @cached_property
     def valid_files(self) -> DataFrame:
         """Readable files with no header or value violation."""
-        return (self.files.filter(F.col("status") == "readable").select("file_id")
-                .join(self.rejected.select("file_id"), "file_id", "left_anti")).persist()
+        return self._kept(self.files.filter(F.col("status") == "readable").select("file_id")
+                          .join(self.rejected.select("file_id"), "file_id", "left_anti"), "valid")
 
     # -- cleaning ---------------------------------------------------------
     @cached_property
@@ -141,12 +148,12 @@ class FeedSet:
     def load_facts(self) -> DataFrame:
         """Per distinct file: path, apply_rank, whether it can be applied, digest and header."""
         ok = self.valid_files.withColumn("valid", F.lit(True))
-        return (
+        return self._kept(
             self.files.select("file_id", "path", "apply_rank", "landed_at", "listed_at")
             .join(ok, "file_id", "left")
             .join(self.fingerprints.select("file_id", "sha256"), "file_id", "left")
             .join(self.signatures.select("file_id", "source_columns", "measures"), "file_id", "left")
             .select("file_id", "path", "apply_rank", "landed_at", "listed_at",
                     F.coalesce("valid", F.lit(False)).alias("valid"),
-                    "sha256", "source_columns", "measures")
-        ).persist()
+                    "sha256", "source_columns", "measures"),
+            "facts")
