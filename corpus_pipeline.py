@@ -1,3 +1,58 @@
-"""Prepares a document table for training: filter, deduplicate, decontaminate, encode."""
+"""Prepares a document table for training.
 
-STAGES = []
+Each stage works on what the one before it kept: toxic documents go, one document of each
+near-duplicate group stays, repeated passages are cut, documents that hold benchmark items
+go, and the rest is encoded.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.llm import bpe, repeats, simhash, tiling, toxicity
+from tidemark.session import fresh_dir, read_table
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the sentence model does not find toxic."""
+    return toxicity.drop_toxic(docs, read_table(spark, sf_dir, "labels"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each near-duplicate group."""
+    return simhash.keep_first_copies(docs)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents without the passages that came earlier; ``n_chars`` follows the text."""
+    return repeats.drop_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return tiling.drop_leaking(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of each document, beside its other columns."""
+    return bpe.encode_texts(docs, bpe.default_vocabulary())
+
+
+STAGES = [
+    ("drop toxic documents", drop_toxic),
+    ("drop near copies", drop_near_copies),
+    ("cut repeated passages", cut_repeats),
+    ("drop benchmark leaks", drop_leaks),
+    ("encode", encode),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table; each result is written before the next stage."""
+    docs = read_table(spark, sf_dir, "documents")
+    path = fresh_dir(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{path}/{number}")
+        docs = spark.read.parquet(f"{path}/{number}")
+    return docs

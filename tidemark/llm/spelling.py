@@ -1,0 +1,106 @@
+"""Online logistic context mixing over the bits of words.
+
+Each bit is predicted from several hashed contexts: the last bytes of the word, its whole
+beginning and its length so far.  A gate, chosen by the bits of the current byte, picks the
+weights that mix the predictions.  A last table refines the mixed value from what it turned
+out to mean before.  All three learn online, word by word in small groups.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+SLOTS = 1 << 20
+ORDERS = 6
+STEPS = 24
+#: Longer words are spelled in parts of this many bytes.
+PART = 48
+END = 0x20
+GROUP = 1000
+LANES = 20_000
+
+
+def stretch(p: np.ndarray) -> np.ndarray:
+    return np.log(p / (1 - p))
+
+
+def squash(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x.clip(-12, 12)))
+
+
+class Speller:
+    """The probability of a word, letter by letter and with its end."""
+
+    def __init__(self) -> None:
+        self.chance = np.full((ORDERS, SLOTS), 0.5, np.float32)
+        self.seen = np.zeros((ORDERS, SLOTS), np.float32)
+        self.weights = np.full((256, ORDERS), 0.3)
+        self.refined = np.tile(squash(np.linspace(-8, 8, STEPS)), (256, 1))
+
+    def train(self, words: list[str]) -> Speller:
+        for at in range(0, len(words), GROUP):
+            self.spell([w.encode() for w in words[at : at + GROUP]], learn=True)
+        return self
+
+    def log10(self, words: list[str]) -> np.ndarray:
+        """The log10 probability of each word."""
+        parts, owner = [], []
+        for k, word in enumerate(words):
+            data = word.encode()
+            for at in range(0, max(1, len(data)), PART):
+                parts.append(data[at : at + PART])
+                owner.append(k)
+        found = [self.spell(parts[at : at + LANES], learn=False) for at in range(0, len(parts), LANES)]
+        return np.bincount(owner, np.concatenate([*found, np.zeros(0)]), len(words)) / np.log(10)
+
+    def spell(self, words: list[bytes], learn: bool) -> np.ndarray:
+        """Natural log probabilities; the longest words come first, so that the others can end."""
+        sizes = np.array([min(len(w), PART) for w in words]) + 1
+        order = np.argsort(-sizes, kind="stable")
+        letters = np.full((len(words), sizes.max(initial=1)), END, np.uint64)
+        for row, k in enumerate(order):
+            letters[row, : sizes[k] - 1] = np.frombuffer(words[k][:PART], np.uint8)
+        total = np.zeros(len(words))
+        whole = np.zeros(len(words), np.uint64)
+        for at in range(letters.shape[1]):
+            live = int((sizes > at).sum())
+            past = letters[:live, max(0, at - 4) : at][:, ::-1]
+            contexts = np.zeros((ORDERS, live), np.uint64)
+            for n in range(1, 5):
+                contexts[n] = contexts[n - 1] * np.uint64(257) + (past[:, n - 1] + np.uint64(1) if n <= past.shape[1] else np.uint64(0))
+            contexts[0], contexts[5] = at, whole[:live]
+            contexts = (contexts + np.arange(1, ORDERS + 1, dtype=np.uint64)[:, None]) * np.uint64(0x9E3779B97F4A7C15)
+            node = np.ones(live, np.uint64)
+            for shift in range(7, -1, -1):
+                bit = (letters[:live, at] >> np.uint64(shift)) & np.uint64(1)
+                total[:live] += self.predict(contexts, node, bit, learn)
+                node = node * np.uint64(2) + bit
+            whole[:live] = (whole[:live] + letters[:live, at] + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
+        result = np.zeros(len(words))
+        result[order] = total
+        return result
+
+    def predict(self, contexts: np.ndarray, node: np.ndarray, bit: np.ndarray, learn: bool) -> np.ndarray:
+        slots = (((contexts ^ node) * np.uint64(0x94D049BB133111EB)) >> np.uint64(44)).astype(np.int64)
+        rows = np.arange(ORDERS)[:, None]
+        guess = self.chance[rows, slots].astype(np.float64)
+        # What a context has seen often counts for more.
+        inputs = stretch(guess) * np.minimum(1.0, 0.25 + self.seen[rows, slots] / 8)
+        gate, target = node.astype(np.int64), bit.astype(np.float64)
+        mixed = np.einsum("on,no->n", inputs, self.weights[gate]).clip(-8, 8)
+        place = ((mixed + 8) / 16 * (STEPS - 1)).round().astype(np.int64)
+        first = squash(mixed)
+        p = ((first + self.refined[gate, place]) / 2).clip(1e-4, 1 - 1e-4)
+        if learn:
+            np.add.at(self.weights, gate, 0.02 * ((target - first) * inputs).T)
+            np.add.at(self.refined, (gate, place), 0.02 * (target - self.refined[gate, place]))
+            self.refined = self.refined.clip(1e-4, 1 - 1e-4)
+            for row in range(ORDERS):
+                slot, back, count = np.unique(slots[row], return_inverse=True, return_counts=True)
+                ones, before = np.bincount(back, target), self.seen[row, slot]
+                seen = np.minimum(before + count, 255)
+                # The running share of ones, started from half a one and half a zero.
+                moved = (self.chance[row, slot] * (before + 1) + ones) / (before + 1 + count)
+                self.chance[row, slot] = moved.clip(1e-3, 1 - 1e-3)
+                self.seen[row, slot] = seen
+        return np.log(np.where(bit == 1, p, 1 - p))
