@@ -1,33 +1,44 @@
-"""Exact removal of repeated passages across all documents, by sampled suffixes.
+"""Exact removal of repeated passages across all documents, with enhanced suffix arrays.
 
-A passage is a string of ``length`` bytes.  Comparing every suffix of every document would
-move far more data than the texts hold, so each passage is filed under one suffix inside it:
-the one whose first bytes hash lowest (its anchor).  Equal passages have equal anchors.
+A passage is a string of ``length`` bytes.  One suffix array of a whole corpus would move far
+more data than the texts hold, so each passage is filed under one suffix inside it: the one
+whose first bytes hash lowest (its anchor).  Equal passages have equal anchors.
 
 1. Anchors of all documents are sorted; those that occur once are dropped.
-2. The text around the others is sorted by anchor and by place in the corpus.  Within an
-   anchor, passages with a common prefix of ``length`` bytes form an interval, and all but
-   the first of an interval are repeats.
-3. The repeats of each document are joined to its text and merged into spans.
+2. The text around the others is gathered by anchor.  A suffix array with common-prefix
+   lengths is built over it and scanned with a stack.  Each interval of the common-prefix
+   tree is a repeated string with all its occurrences; it is reported if they can't all be
+   extended to the left by the same byte.
+3. Every occurrence but the first is a repeat.  The repeats of each document are joined to
+   its text and merged into spans.
+
+An anchor that very many documents hold is not gathered: equal pieces of text around it are
+counted out first, and the passages of those that remain are compared by their hashes.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from xxhash import xxh64_intdigest
 
-from tidemark.session import read_table
+from tidemark.session import fresh_dir, read_table
 
 LENGTH = 100
 #: Bytes that an anchor's hash covers.
 ANCHOR = 32
-#: Passages that are compared at once, as whole anchors.
-PASSAGES = 2_000_000
+#: Passages that one suffix array holds, as whole anchors.
+PASSAGES = 100_000
+#: Anchors with more places than this are crowded: their text is not gathered in one task.
+CROWD = 2_000
+GROUPS = ["doc_id", "node", "start", "stop", "group", "first"]
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,123 +92,244 @@ def anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             yield pa.record_batch([pa.array(np.concatenate(found)), pa.array(node)], ["anchor", "node"])
 
 
-def repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor, those whose anchor occurs more than once."""
-    held = np.zeros((2, 0), np.int64)
-    told = False
-    for batch in batches:
-        rows = np.concatenate([held, [c.to_numpy() for c in batch.columns]], axis=1)
-        same = np.diff(rows[0]) == 0
-        keep = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-        # The last row of a batch is told or held until the next one shows its neighbour.
-        keep[:1] |= told
-        held, told = rows[:, -1:], bool(keep[-1:].any())
-        keep[-1:] = False
-        yield pa.record_batch([pa.array(r[keep]) for r in rows], ["anchor", "node"])
-    if told:
-        yield pa.record_batch([pa.array(r) for r in held], ["anchor", "node"])
+def repeated_rows(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
+    """(anchor, node, crowded) of rows sorted by anchor, without anchors that occur once."""
+    held, crowded = np.zeros((2, 0), np.int64), None
+    for batch in chain(batches, [None]):
+        rows = held if batch is None else np.concatenate([held, [c.to_numpy() for c in batch.columns]], axis=1)
+        if not rows.shape[1]:
+            continue
+        _, group, sizes = np.unique(rows[0], return_inverse=True, return_counts=True)
+        many = (sizes[group] > crowd) | (rows[0] == crowded if crowded is not None else False)
+        # The last anchor may go on in the next batch.
+        ended = (rows[0] != rows[0, -1]) | (batch is None)
+        keep = many | (ended & (sizes[group] > 1))
+        held, crowded = rows[:, ~ended & ~many], int(rows[0, -1]) if many[-1] else None
+        yield pa.record_batch([*(pa.array(r[keep]) for r in rows), pa.array(many[keep])], ["anchor", "node", "crowded"])
+
+
+def signed(number: int) -> int:
+    return number - (1 << 64) if number >> 63 else number
 
 
 def passage_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(anchor, doc_id, node, start, piece): the text of all passages that share a repeated anchor."""
-    names = ["anchor", "doc_id", "node", "start", "piece"]
+    """(key, anchor, crowded, doc_id, node, start, piece): the text of all passages that share a repeated anchor.
+
+    Pieces meet others of the same key: their anchor, or their whole text if that is crowded.
+    """
+    names = ["key", "anchor", "crowded", "doc_id", "node", "start", "piece"]
     for batch in batches:
+        types = (pa.int64(), pa.int64(), pa.bool_(), batch.column("doc_id").type, pa.int64(), pa.int64(), pa.binary())
         for at in range(0, batch.num_rows, 200):
             part = batch.slice(at, 200)
             rows = []
-            for doc_id, node, text, known in zip(*(part.column(c).to_pylist() for c in ("doc_id", "node", "text", "anchors")), strict=True):
-                data = text.encode()
+            given = (part.column(c).to_pylist() for c in ("doc_id", "node", "text", "anchors", "crowded"))
+            for doc_id, node, text, known, crowded in zip(*given, strict=True):
+                data, crowded = text.encode(), set(crowded)
                 hashes, at_start = anchors(data, length)
                 first = np.flatnonzero(np.diff(at_start, prepend=-1) != 0)
                 last = np.append(first[1:], len(at_start))
                 anchor = hashes[at_start[first]]
                 wanted = np.isin(anchor, np.array(known))
                 for a, i, j in zip(anchor[wanted].tolist(), first[wanted].tolist(), last[wanted].tolist(), strict=True):
-                    rows.append((a, doc_id, node, i, data[i : j + length - 1]))
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            types = (pa.int64(), part.column("doc_id").type, pa.int64(), pa.int64(), pa.binary())
+                    piece = data[i : j + length - 1]
+                    many = a in crowded
+                    rows.append((signed(xxh64_intdigest(piece)) if many else a, a, many, doc_id, node, i, piece))
+            columns = list(zip(*rows, strict=True)) or [[]] * len(names)
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
-def later_passages(pieces: list[bytes], length: int) -> list[np.ndarray]:
-    """Per piece, which of its passages also start earlier in the list."""
-    data = np.frombuffer(b"".join(pieces), np.uint8)
+def suffix_array(pieces: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """Of all suffixes with ``length`` bytes or more, in order of their text.
+
+    Returns each suffix's place among all by piece and start, its piece, its start, the
+    byte before it (a number of its own where a piece begins) and the length of the prefix
+    that it shares with the next suffix.
+    """
     sizes = np.array([len(p) for p in pieces])
-    passages = sizes - length + 1
-    ends = np.cumsum(passages)
-    starts = np.arange(ends[-1]) + np.repeat(np.arange(len(pieces)) * (length - 1), passages)
-    prefix = rolling(data, length)[starts]
-    order = np.argsort(prefix, kind="stable")
-    repeats = np.zeros(len(prefix), bool)
-    repeats[order[1:]] = prefix[order[1:]] == prefix[order[:-1]]
-    return np.split(repeats, ends[:-1])
-
-
-def repeat_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(node, start, stop) of repeated text, from pieces sorted by anchor and place."""
-    anchor, seen, held, passages = None, set(), [], 0
-
-    def compared() -> pa.RecordBatch:
-        found = [
-            (node, start + i, start + j + length - 1)
-            for (node, start, _), marks in zip(held, later_passages([p for *_, p in held], length), strict=True)
-            for i, j in (runs(marks).tolist() if marks.any() else ())
-        ]
-        return spans(found)
-
-    def spans(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
-        columns = list(zip(*found, strict=True)) or [[]] * 3
-        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["node", "start", "stop"])
+    width = int(sizes.max())
+    # No byte of UTF-8 text is 255, so no inverted byte is zero, which is left for the ends.
+    data = 255 - np.frombuffer(b"".join(pieces) + b"\xff" * width, np.uint8)
+    counts = sizes - length + 1
+    piece = np.repeat(np.arange(len(pieces)), counts)
+    start = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+    place = (np.cumsum(sizes) - sizes)[piece] + start
+    before = np.where(start > 0, data[place - 1].astype(np.int64), -1 - piece)
+    room = sizes[piece] - start
+    text = np.lib.stride_tricks.sliding_window_view(data, width)[place]
+    text[np.arange(width) >= room[:, None]] = 0
+    order = np.argsort(text.view(f"S{width}").ravel(), kind="stable")
+    text, room = text[order], room[order]
+    differs = text[1:] != text[:-1]
+    shared = np.where(differs.any(1), differs.argmax(1), width)
+    return order, piece[order], start[order], before[order], np.minimum(shared, np.minimum(room[1:], room[:-1]))
+
+
+def common_prefixes(shared: np.ndarray, before: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
+    """(prefix length, first, end) of each interval whose suffixes follow different bytes."""
+    changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])]).tolist()
+    for low, high in runs(shared >= length).tolist():
+        depths, stack = [*shared[low:high].tolist(), 0], []
+        for i, depth in enumerate(depths, low):
+            first = i
+            while stack and stack[-1][0] > depth:
+                inner, first = stack.pop()
+                if changes[i] > changes[first]:
+                    yield inner, first, i + 1
+            if depth and (not stack or stack[-1][0] < depth):
+                stack.append((depth, first))
+
+
+def repeats_of(held: list[tuple], length: int) -> list[tuple]:
+    """GROUPS rows of the strings that repeat among pieces (doc_id, node, start, text), given in corpus order."""
+    found = []
+    order, piece, start, before, shared = suffix_array([text for *_, text in held], length)
+    for size, low, high in common_prefixes(shared, before, length):
+        first = low + int(np.argmin(order[low:high]))
+        at = int(start[first])
+        group = signed(xxh64_intdigest(held[piece[first]][3][at : at + size]))
+        for k in range(low, high):
+            doc_id, node, offset, _ = held[piece[k]]
+            at = offset + int(start[k])
+            found.append((doc_id, node, at, at + size, group, k == first))
+    return found
+
 
+def repeat_rows(batches: Iterator[pa.RecordBatch], length: int, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """GROUPS of all repeats among pieces sorted by key and place in the corpus.
+
+    The distinct pieces of crowded anchors come out as they are, for a comparison of their passages.
+    """
+    types = (kind, pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary())
+
+    def told(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows, strict=True)) or [[]] * len(types)
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [*GROUPS, "anchor", "piece"])
+
+    key, seen, held, passages, last = None, {}, [], 0, None
     for batch in batches:
-        copies = []
-        for a, node, start, piece in zip(*(batch.column(c).to_pylist() for c in ("anchor", "node", "start", "piece")), strict=True):
-            if a != anchor:
+        rows = []
+        for k, anchor, crowded, doc_id, node, start, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if (k, node, start) == last:  # the same document, given twice
+                continue
+            last = (k, node, start)
+            if k != key:
                 if passages >= PASSAGES:
-                    yield compared()
+                    rows += [(*r, None, None) for r in repeats_of(held, length)]
                     held, passages = [], 0
-                anchor, seen = a, set()
+                key, seen = k, {}
             if piece in seen:  # an equal piece came earlier, so all of this one repeats
-                copies.append((node, start, start + len(piece)))
+                group = signed(xxh64_intdigest(piece))
+                if seen[piece]:
+                    rows.append((*seen[piece], group, True, None, None))
+                    seen[piece] = None
+                rows.append((doc_id, node, start, start + len(piece), group, False, None, None))
                 continue
-            seen.add(piece)
-            held.append((node, start, piece))
-            passages += len(piece) - length + 1
-        yield spans(copies)
+            seen[piece] = (doc_id, node, start, start + len(piece))
+            if crowded:
+                rows.append((*seen[piece], None, True, anchor, piece))
+            else:
+                held.append((doc_id, node, start, piece))
+                passages += len(piece) - length + 1
+        yield told(rows)
     if held:
-        yield compared()
-
+        yield told([(*r, None, None) for r in repeats_of(held, length)])
 
-def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """The documents with ``spans``: start and stop of each stretch of bytes that came earlier.
 
-    A byte belongs to a span if some ``length`` bytes around it also start earlier, in a
-    document with a smaller doc_id or earlier in the same one.  Documents that repeat an id
-    are ordered by a hash of their text, and rows that repeat id and text count as one
-    document, so they never remove each other.  Null texts have no spans.
+def hashed_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """(group, anchor, doc_id, node, start) of every passage of the pieces."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            hashes = [rolling(np.frombuffer(p, np.uint8), length).view(np.int64) for p in part.column("piece").to_pylist()]
+            row = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
+            first = np.cumsum([0, *map(len, hashes)])[row]
+            anchor, doc_id, node, start = (part.column(c).take(pa.array(row)) for c in ("anchor", "doc_id", "node", "start"))
+            places = pa.array(start.to_numpy() + np.arange(len(row)) - first)
+            group = pa.array(np.concatenate([np.zeros(0, np.int64), *hashes]))
+            yield pa.record_batch([group, anchor, doc_id, node, places], ["group", "anchor", "doc_id", "node", "start"])
+
+
+def equal_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """GROUPS of the passages that equal the row before them; rows are sorted by passage and place."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(c).to_numpy() for c in ("group", "anchor")])
+        same = (np.diff(keys, axis=1, prepend=keys[:, :1] if last is None else last) == 0).all(0)
+        same[0] &= last is not None
+        last = keys[:, -1:]
+        # A first occurrence is told with the batch that holds its first copy, if that is the same one.
+        keep = same | np.append(same[1:], False)
+        part = batch.filter(pa.array(keep))
+        start = part.column("start").to_numpy()
+        yield pa.record_batch(
+            [part.column("doc_id"), part.column("node"), pa.array(start), pa.array(start + length), part.column("group"), pa.array(~same[keep])],
+            GROUPS,
+        )
+
+
+def repeat_groups(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
+    """All occurrences of repeated strings: (doc_id, node, start, stop, group, first).
+
+    ``group`` is a hash of the string, ``start`` and ``stop`` are byte positions, and ``first``
+    marks the occurrence that starts earliest.  ``node`` tells apart documents that share an
+    id.  A string longer than the text around one anchor comes in overlapping parts.
     """
-    node = F.xxhash64("doc_id", "text")
-    docs = docs.drop("spans").withColumn("node", node)
+    spark = docs.sparkSession
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("node"))
     found = docs.select("node", "text").mapInArrow(lambda b: anchor_rows(b, length), "anchor long, node long")
-    sorted_anchors = found.repartition("anchor").sortWithinPartitions("anchor")
     known = (
-        sorted_anchors.mapInArrow(repeated_rows, "anchor long, node long")
+        found.repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(lambda b: repeated_rows(b, crowd), "anchor long, node long, crowded boolean")
         .groupBy("node")
-        .agg(F.collect_set("anchor").alias("anchors"))
+        .agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"))
     )
-    pieces = docs.join(known, "node").select("doc_id", "node", "text", "anchors")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    passages = pieces.mapInArrow(
-        lambda b: passage_rows(b, length), f"anchor long, doc_id {kind}, node long, start long, piece binary"
+    passages = docs.join(known, "node").mapInArrow(
+        lambda b: passage_rows(b, length),
+        f"key long, anchor long, crowded boolean, doc_id {kind}, node long, start long, piece binary",
+    )
+    groups = f"doc_id {kind}, node long, start long, stop long, group long, first boolean"
+    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
+    path = fresh_dir(spark, "repeats")
+    (
+        passages.repartition("key")
+        .sortWithinPartitions("key", "doc_id", "node", "start")
+        .mapInArrow(lambda b: repeat_rows(b, length, id_type), f"{groups}, anchor long, piece binary")
+        .write.parquet(path)
     )
+    found = spark.read.parquet(path)
+    crowded = (
+        found.where("piece is not null")
+        .select("anchor", "doc_id", "node", "start", "piece")
+        .mapInArrow(lambda b: hashed_passages(b, length), f"group long, anchor long, doc_id {kind}, node long, start long")
+        .repartition("group")
+        .sortWithinPartitions("group", "anchor", "doc_id", "node", "start")
+        .mapInArrow(lambda b: equal_passages(b, length), groups)
+    )
+    return found.where("piece is null").select(*GROUPS).union(crowded)
+
+
+def with_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD, name: str = "spans") -> DataFrame:
+    """The documents with ``spans``: start and stop of each stretch of bytes that came earlier.
+
+    A byte belongs to a span if some ``length`` bytes around it also start earlier, in a
+    document with a smaller doc_id or earlier in the same one.  Documents that repeat an id
+    are ordered by a hash of their text, and rows that repeat id and text count as one
+    document, so they never remove each other.  Null texts have no spans.  The new column
+    can have another ``name``; a column of that name is replaced.
+    """
+    rows = docs.drop(name).select(F.struct(*(c for c in docs.columns if c != name)).alias("row"), F.xxhash64("doc_id", "text").alias("node"))
     spans = (
-        passages.repartition("anchor")
-        .sortWithinPartitions("anchor", "doc_id", "node", "start")
-        .mapInArrow(lambda b: repeat_rows(b, length), "node long, start long, stop long")
+        repeat_groups(docs, length, crowd)
+        .where("not first")
         .groupBy("node")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+        .agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("found"))
     )
-    return docs.join(spans, "node", "left").drop("node")
+    return rows.join(spans, "node", "left").select("row.*", F.col("found").alias(name))
 
 
 def cut(data: bytes, spans: list[dict]) -> tuple[bytes, int]:
@@ -215,18 +347,22 @@ def cut(data: bytes, spans: list[dict]) -> tuple[bytes, int]:
 
 def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """All documents, each text without what came earlier; characters cut in half go too."""
-    rows = with_repeats(docs, length)
-    place = rows.columns.index("text")
+    place = docs.columns.index("text")
 
     def trimmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [
-                t if not s else cut(t.encode(), s)[0].decode(errors="ignore")
-                for t, s in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True)
-            ]
-            yield batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(["spans"])
-
-    return rows.mapInArrow(trimmed, docs.schema)
+            *columns, spans = batch.columns
+            columns[place] = pa.array(
+                [
+                    t if not s else cut(t.encode(), s)[0].decode(errors="ignore")
+                    for t, s in zip(columns[place].to_pylist(), spans.to_pylist(), strict=True)
+                ],
+                pa.string(),
+            )
+            yield pa.record_batch(columns, docs_columns)
+
+    docs_columns = docs.columns
+    return with_repeats(docs, length, name="repeated spans").mapInArrow(trimmed, docs.schema)
 
 
 def repeat_sizes(docs: DataFrame, length: int = LENGTH) -> DataFrame:

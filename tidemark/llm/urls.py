@@ -137,6 +137,10 @@ def judge_urls(
         .withColumn("fits", F.get(fitting, F.lit(0)))
         .select("page_id", "host", "path", F.col("fits.rule").alias("rule"), F.col("fits.verdict").alias("ruled"))
     )
+    # Written, so that no later step needs all pages of a host in one place.
+    judged = fresh_dir(spark, "ruled-pages")
+    ruled.write.parquet(judged)
+    ruled = spark.read.parquet(judged)
     shares = ruled.groupBy("host").agg(
         F.avg(F.when(F.col("ruled") == "allow", 1.0).otherwise(0.0)).alias("allowed"),
         F.avg(F.when(F.col("ruled") == "block", 1.0).otherwise(0.0)).alias("blocked"),
