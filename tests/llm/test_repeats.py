@@ -65,11 +65,11 @@ def test_groups_hold_all_occurrences_of_a_string(spark):
 
 
 def test_odd_rows(spark):
-    text = "one two three four five six seven eight nine ten eleven twelve thirteen " * 2
+    text = "one two three four five six seven eight nine ten eleven twelve thirteen " * 3
     rows = [(1, None, "a"), (2, text, "b"), (2, text, "b"), (3, "", "c"), (None, "short", "d")]
     table = spark.createDataFrame(rows, "doc_id long, text string, node string")
     kept = {(r.doc_id, r.text, r.node) for r in drop_repeats(table).collect()}
-    once = text[: len(text) // 2]
+    once = text[: len(text) // 3]
     # A document given twice loses only what it repeats itself.
     assert kept == {(1, None, "a"), (2, once, "b"), (3, "", "c"), (None, "short", "d")}
     assert drop_repeats(table).count() == 5

@@ -12,8 +12,9 @@ whose first bytes hash lowest (its anchor).  Equal passages have equal anchors.
 3. Every occurrence but the first is a repeat.  The repeats of each document are joined to
    its text and merged into spans.
 
-An anchor that very many documents hold is not gathered: equal pieces of text around it are
-counted out first, and the passages of those that remain are compared by their hashes.
+An anchor that very many documents hold is not gathered.  Equal pieces of text around it are
+taken out first.  The passages of the others are hashed, each task keeps the first of equal
+ones, and blocks of hashes find the rest.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -38,6 +40,8 @@ ANCHOR = 32
 PASSAGES = 100_000
 #: Anchors with more places than this are crowded: their text is not gathered in one task.
 CROWD = 2_000
+#: Passages of crowded anchors that are compared at once.
+BLOCK = 1_000_000
 GROUPS = ["doc_id", "node", "start", "stop", "group", "first"]
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -236,38 +240,50 @@ def repeat_rows(batches: Iterator[pa.RecordBatch], length: int, kind: pa.DataTyp
         yield told([(*r, None, None) for r in repeats_of(held, length)])
 
 
-def hashed_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(group, anchor, doc_id, node, start) of every passage of the pieces."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            hashes = [rolling(np.frombuffer(p, np.uint8), length).view(np.int64) for p in part.column("piece").to_pylist()]
-            row = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
-            first = np.cumsum([0, *map(len, hashes)])[row]
-            anchor, doc_id, node, start = (part.column(c).take(pa.array(row)) for c in ("anchor", "doc_id", "node", "start"))
-            places = pa.array(start.to_numpy() + np.arange(len(row)) - first)
-            group = pa.array(np.concatenate([np.zeros(0, np.int64), *hashes]))
-            yield pa.record_batch([group, anchor, doc_id, node, places], ["group", "anchor", "doc_id", "node", "start"])
-
-
-def equal_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """GROUPS of the passages that equal the row before them; rows are sorted by passage and place."""
-    last = None
+def first_and_later(passages: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The first occurrence of each passage, and the stretches that all later ones cover."""
+    order = [(c, "ascending") for c in ("group", "anchor", "doc_id", "node", "start")]
+    passages = passages.take(pc.sort_indices(passages, sort_keys=order, null_placement="at_start"))
+    keys = np.stack([passages[c].to_numpy() for c in ("group", "anchor")])
+    same = np.append(False, (np.diff(keys, axis=1) == 0).all(0))[: len(passages)]
+    later = passages.filter(pa.array(same)).sort_by([("node", "ascending"), ("start", "ascending")])
+    node, start, stop = (later[c].to_numpy() for c in ("node", "start", "stop"))
+    new = np.append(True, (np.diff(node) != 0) | (start[1:] > stop[:-1]))[: len(later)]
+    begins = np.flatnonzero(new)
+    ends = stop[np.append(begins[1:], len(later))[: len(begins)] - 1]
+    later = later.take(pa.array(begins))
+    none = pa.nulls(len(begins), pa.int64())
+    columns = {"group": none, "anchor": none, "doc_id": later["doc_id"], "node": later["node"], "start": later["start"], "stop": pa.array(ends)}
+    return passages.filter(pa.array(~same)), pa.table(columns)
+
+
+def passage_blocks(batches: Iterator[pa.RecordBatch], length: int, blocks: int) -> Iterator[pa.RecordBatch]:
+    """(block, entries): hashed passages of many pieces, each only once, and the stretches already known to repeat."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = np.stack([batch.column(c).to_numpy() for c in ("group", "anchor")])
-        same = (np.diff(keys, axis=1, prepend=keys[:, :1] if last is None else last) == 0).all(0)
-        same[0] &= last is not None
-        last = keys[:, -1:]
-        # A first occurrence is told with the batch that holds its first copy, if that is the same one.
-        keep = same | np.append(same[1:], False)
-        part = batch.filter(pa.array(keep))
-        start = part.column("start").to_numpy()
-        yield pa.record_batch(
-            [part.column("doc_id"), part.column("node"), pa.array(start), pa.array(start + length), part.column("group"), pa.array(~same[keep])],
-            GROUPS,
-        )
+        hashes = [rolling(np.frombuffer(p, np.uint8), length).view(np.int64) for p in batch.column("piece").to_pylist()]
+        counts = np.array([len(h) for h in hashes])
+        row = np.repeat(np.arange(len(hashes)), counts)
+        anchor, doc_id, node, start = (batch.column(c).take(pa.array(row)) for c in ("anchor", "doc_id", "node", "start"))
+        start = start.to_numpy() + np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+        group = pa.array(np.concatenate(hashes))
+        columns = {"group": group, "anchor": anchor, "doc_id": doc_id, "node": node, "start": pa.array(start), "stop": pa.array(start + length)}
+        entries = pa.concat_tables(first_and_later(pa.table(columns)))
+        block = pc.coalesce(entries["group"], entries["node"]).to_numpy() % blocks
+        order = np.argsort(block, kind="stable")
+        found, sizes = np.unique(block, return_counts=True)
+        offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+        entries = entries.take(pa.array(order)).combine_chunks().to_struct_array().combine_chunks()
+        yield pa.record_batch([pa.array(found), pa.ListArray.from_arrays(offsets, entries)], ["block", "entries"])
+
+
+def repeats_in_block(table: pa.Table) -> pa.Table:
+    """GROUPS rows of all stretches that repeat, from the entries of one block."""
+    entries = pa.Table.from_struct_array(table["entries"].combine_chunks().flatten())
+    _, later = first_and_later(entries.filter(pc.is_valid(entries["group"])))
+    found = pa.concat_tables([entries.filter(pc.is_null(entries["group"])), later])
+    return found.select(GROUPS[:5]).append_column("first", pa.array(np.zeros(len(found), bool)))
 
 
 def repeat_groups(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
@@ -275,7 +291,9 @@ def repeat_groups(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
 
     ``group`` is a hash of the string, ``start`` and ``stop`` are byte positions, and ``first``
     marks the occurrence that starts earliest.  ``node`` tells apart documents that share an
-    id.  A string longer than the text around one anchor comes in overlapping parts.
+    id.  A string longer than the text around one anchor comes in overlapping parts.  Around
+    anchors that more than ``crowd`` places hold, later occurrences come as whole stretches
+    without a group.
     """
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -302,15 +320,15 @@ def repeat_groups(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
         .write.parquet(path)
     )
     found = spark.read.parquet(path)
-    crowded = (
-        found.where("piece is not null")
-        .select("anchor", "doc_id", "node", "start", "piece")
-        .mapInArrow(lambda b: hashed_passages(b, length), f"group long, anchor long, doc_id {kind}, node long, start long")
-        .repartition("group")
-        .sortWithinPartitions("group", "anchor", "doc_id", "node", "start")
-        .mapInArrow(lambda b: equal_passages(b, length), groups)
+    crowded = found.where("piece is not null").select("anchor", "doc_id", "node", "start", "piece")
+    blocks = 1 + crowded.count() * (length - ANCHOR + 1) // BLOCK
+    entry = f"struct<group:long,anchor:long,doc_id:{kind},node:long,start:long,stop:long>"
+    stretches = (
+        crowded.mapInArrow(lambda b: passage_blocks(b, length, blocks), f"block long, entries array<{entry}>")
+        .groupBy("block")
+        .applyInArrow(repeats_in_block, groups)
     )
-    return found.where("piece is null").select(*GROUPS).union(crowded)
+    return found.where("piece is null").select(*GROUPS).union(stretches)
 
 
 def with_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD, name: str = "spans") -> DataFrame:
