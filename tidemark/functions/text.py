@@ -15,8 +15,12 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A comma that is outside double quotes: an even number of quotes follows it.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it.  Only a field that starts with a quote is quoted; it runs to
+# its closing quote, or to the end of the line without one.
+_COMMA_FIELD = r'(?s),("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+|$)|[^,]*+)'
+
+# A quoted field: the text inside, and what follows the closing quote.
+_QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)(?:"(.*))?$'
 
 # year-month-day with one- or two-digit month and day, optionally a time of day.
 _DATE_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?$"
@@ -38,7 +42,7 @@ def strip_text(c: Column) -> Column:
 
 def drop_carriage_return(c: Column) -> Column:
     """Remove one trailing carriage return, as left by Windows line endings."""
-    return F.regexp_replace(c, r"\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def drop_byte_order_mark(c: Column) -> Column:
@@ -50,9 +54,10 @@ def split_csv_fields(line: Column) -> Column:
     """Split one CSV line into its raw fields, quotes still in place.
 
     Most lines hold no quote and are split on plain commas; only lines with a
-    quote pay for the quote-aware pattern, whose look-ahead rescans the line.
+    quote pay for the quote-aware pattern.
     """
-    return F.when(line.contains('"'), F.split(line, _FIELD_SEPARATOR, -1)).otherwise(F.split(line, ",", -1))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_FIELD), F.lit(1))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def unquote_field(field: Column) -> Column:
@@ -60,11 +65,10 @@ def unquote_field(field: Column) -> Column:
 
     An empty unquoted field is NULL; a quoted empty field is the empty string.
     """
-    quoted = field.rlike(r'^\s*"')
-    inner = F.regexp_extract(field, r'(?s)^\s*"(.*)"\s*$', 1)
+    inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
     return (
         F.when(field.isNull() | (field == ""), F.lit(None).cast("string"))
-        .when(quoted, F.replace(inner, F.lit('""'), F.lit('"')))
+        .when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _QUOTED, 2)))
         .otherwise(field)
     )
 

@@ -4,8 +4,8 @@ Each function takes a SparkSession and the folder holding the landing tables
 (``feed_files``, ``feed_lines``, ``sheet_cells`` and the reference tables as
 ``<name>.parquet``) and returns a DataFrame.  Jobs that report on the store
 first load every landed file into a store in the session's shared folder
-(``spark.checkpoint.dir``); within one Python process that store is built once
-per folder and reused, since loading the same files again changes nothing.
+(``spark.checkpoint.dir``); within one Python process that store is kept per
+folder, and files that landed since are loaded before the next report.
 """
 
 from __future__ import annotations
@@ -24,12 +24,14 @@ _FEEDSETS: dict = {}
 
 
 def feedset(spark: SparkSession, root: str) -> FeedSet:
-    """The landing tables of ``root``; one FeedSet per folder and application, so its per-file
+    """The landing tables of ``root``; one FeedSet per state of the inventory, so its per-file
     tables are computed once."""
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key not in _FEEDSETS:
-        _FEEDSETS[key] = FeedSet.read(spark, root)
-    return _FEEDSETS[key]
+    listings = read_table(spark, root, "feed_files")
+    state = listings.agg(F.count("*"), F.sum(F.xxhash64(*listings.columns).cast("decimal(38,0)"))).first()
+    if key not in _FEEDSETS or _FEEDSETS[key][0] != state:
+        _FEEDSETS[key] = state, FeedSet.read(spark, root)
+    return _FEEDSETS[key][1]
 
 
 def new_store(spark: SparkSession, name: str = "store") -> Store:
@@ -40,11 +42,12 @@ def new_store(spark: SparkSession, name: str = "store") -> Store:
 def loaded_store(spark: SparkSession, root: str) -> Store:
     """The store after loading every landed file of ``root`` in apply order."""
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key not in _LOADED:
-        store = new_store(spark)
-        load.load_files(store, feedset(spark, root))
-        _LOADED[key] = store
-    return _LOADED[key]
+    landed = feedset(spark, root)
+    store, applied = _LOADED.get(key) or (new_store(spark), None)
+    if applied is not landed:
+        load.load_files(store, landed)
+        _LOADED[key] = store, landed
+    return store
 
 
 # -- the landing inventory and readers -------------------------------------
@@ -132,7 +135,7 @@ def load_file_list(spark, root, file_ids=None) -> DataFrame:
     return reports.stored_prices(store)
 
 
-def incremental_load(spark, root, split_at: str = "2024-01-01 00:00:00") -> DataFrame:
+def incremental_load(spark, root, split_at: str = "2024-01-01T00:00:00Z") -> DataFrame:
     """Files landed before ``split_at`` in one run, the rest in a second run on the published store."""
     fs = feedset(spark, root)
     store = new_store(spark)
@@ -345,10 +348,10 @@ def exact_money_load(spark, root) -> DataFrame:
     return reports.stored_prices(store)
 
 
-def materialized_report_refresh(spark, root, runs: int = 4) -> DataFrame:
-    """Load the files in ``runs`` runs and keep the return report stored, refreshed after each run."""
+def materialized_report_refresh(spark, root) -> DataFrame:
+    """Load the files one by one and keep the return report stored, refreshed after each load."""
     fs = feedset(spark, root)
     store = new_store(spark)
     report = materialized.ReturnReport(store, fresh_dir(spark, "return-report"))
-    load.load_files(store, fs, runs=runs, after_run=report.refresh)
+    load.load_files(store, fs, files_per_run=1, after_run=report.refresh)
     return report.read()

@@ -5,11 +5,16 @@ partition.  Here the rows are range-partitioned and sorted on the order
 columns, each row learns its index inside its partition, and a table with one
 row per partition (so its size is bounded by the partition count, not by the
 data) turns that into a global offset.
+
+The indexed rows are written once and read back for both steps: range bounds
+are sampled, so a second run of the same plan may draw them elsewhere.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import fresh_dir
+
 _LOCAL_BITS = 33
 
 
@@ -22,7 +27,9 @@ def dense_position(df: DataFrame, order_cols, name: str, start: int = 1, partiti
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    folder = fresh_dir(spark, "positions")
+    ordered.withColumn("_mid", F.monotonically_increasing_id()).write.parquet(folder)
+    tagged = spark.read.parquet(folder)
     tagged = tagged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )

@@ -16,6 +16,7 @@ from tidemark.functions.text import (
     is_decimal_text,
     is_whole_number_text,
     strip_text,
+    whole_number,
 )
 from tidemark.sources import feeds
 
@@ -48,13 +49,17 @@ def header_contract_violations(hdr: DataFrame, contract: FeedContract = DEFAULT_
 def exact_decimal_ok(v: F.Column, dtype: T.DecimalType) -> F.Column:
     """True when the decimal text ``v`` fits ``dtype`` exactly: no overflow and no digit lost to rounding.
 
-    The text is read at the target scale and at a much finer one; the two agree
-    only when no non-zero digit lies beyond the target scale.
+    The decimal places a value needs follow from its text: the digits after the
+    point, less the exponent and less the zeros that end the number.
     """
-    narrow = v.try_cast(f"decimal({dtype.precision},{dtype.scale})")
-    fine = v.try_cast("decimal(38,20)")
-    # compared at the fine scale, so no rounding hides a lost digit
-    return narrow.isNotNull() & F.coalesce(narrow.try_cast("decimal(38,20)") == fine, F.lit(True))
+    parts = r"^[+-]?(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?$"
+    fraction, exponent = F.regexp_extract(v, parts, 2), F.regexp_extract(v, parts, 3)
+    digits = F.concat(F.regexp_extract(v, parts, 1), fraction)
+    needed = F.rtrim(digits, F.lit("0"))
+    places = (F.length(fraction) - F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+              - (F.length(digits) - F.length(needed)))
+    fits = v.try_cast(f"decimal({dtype.precision},{dtype.scale})").isNotNull()
+    return F.ltrim(needed, F.lit("0")).eqNullSafe("") | F.coalesce(fits & (places <= dtype.scale), F.lit(False))
 
 
 def _field_ok(column: str, raw: F.Column, contract: FeedContract = DEFAULT_CONTRACT) -> F.Column:
@@ -64,7 +69,7 @@ def _field_ok(column: str, raw: F.Column, contract: FeedContract = DEFAULT_CONTR
     if column == "asof":
         return raw.isNotNull() & is_calendar_date_text(v)
     if column == "volume":
-        return raw.isNull() | (v == "") | is_whole_number_text(v)
+        return raw.isNull() | (v == "") | (is_whole_number_text(v) & whole_number(v).isNotNull())
     dtype = contract.measure_type(column)
     if isinstance(dtype, T.DecimalType):
         return raw.isNull() | (v == "") | (is_decimal_text(v) & exact_decimal_ok(v, dtype))

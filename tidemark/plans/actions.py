@@ -73,11 +73,11 @@ def total_return_index(store: Store, actions: DataFrame) -> DataFrame:
     # dividends with ex_date in (previous day, this day]
     d = p.join(divs.select("company_id", "ex_date", "cash"),
                (p.company_id == divs.company_id) & (divs.ex_date <= p.asof)
-               & (p._prev_asof.isNull() | (divs.ex_date > p._prev_asof)), "left")
+               & (divs.ex_date > p._prev_asof), "left")
     per_day = d.groupBy(p.company_id, p.asof).agg(
         F.first(p.close_usd).alias("close_usd"), F.first("_prev_close").alias("_prev_close"),
         F.first("_prev_asof").alias("_prev_asof"), F.sum("cash").alias("_div"))
-    step = (F.col("close_usd") + F.coalesce("_div", F.lit(0.0))) / F.col("_prev_close")
+    step = F.try_divide(F.col("close_usd") + F.coalesce("_div", F.lit(0.0)), F.col("_prev_close"))
     per_day = per_day.select(
         "company_id", "asof", "close_usd", F.coalesce("_div", F.lit(0.0)).alias("dividend_usd"),
         F.when(F.col("_prev_asof").isNull(), F.lit(1.0)).otherwise(step).alias("_step"),

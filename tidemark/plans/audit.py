@@ -152,9 +152,12 @@ class StoreIntegrityError(RuntimeError):
     """A published store breaks one of its constraints."""
 
 
-def store_integrity_report(store: Store) -> DataFrame:
-    """One row per constraint check with the number of offending rows; all must be 0."""
-    m = store.manifest()
+def store_integrity_report(store: Store, m=None) -> DataFrame:
+    """One row per constraint check with the number of offending rows; all must be 0.
+
+    ``m`` is a manifest to check instead of the published one.
+    """
+    m = m or store.manifest()
     prices, companies = store.prices(m), store.companies(m)
     sectors, ledger = store.sectors(m), store.load_runs(m)
 
@@ -206,13 +209,14 @@ def store_integrity_report(store: Store) -> DataFrame:
     return out
 
 
-def verify_store(store: Store) -> DataFrame:
+def verify_store(store: Store, m=None) -> DataFrame:
     """The integrity report, raising :class:`StoreIntegrityError` if any check fails."""
-    report = store_integrity_report(store).persist()
-    bad = [(r["check_name"], r["violations"]) for r in report.filter(F.col("violations") != 0).collect()]
+    report = store_integrity_report(store, m)
+    rows = report.collect()  # one row per check
+    bad = [(r["check_name"], r["violations"]) for r in rows if r["violations"]]
     if bad:
         raise StoreIntegrityError(f"store {store.root} breaks its constraints: {bad}")
-    return report
+    return store.spark.createDataFrame(rows, report.schema)
 
 
 def alert(kind: str, rows: DataFrame, describe) -> None:

@@ -32,11 +32,14 @@ from pyspark.sql import functions as F
 from tidemark.contract import COMPANIES_SCHEMA, DEFAULT_CONTRACT, SECTORS_SCHEMA, FeedContract
 from tidemark.operators import cleaning
 from tidemark.operators.ranking import dense_position
+from tidemark.plans.audit import StoreIntegrityError, verify_store
 from tidemark.plans.feedset import FeedSet
 from tidemark.plans.store import Store, price_part
 from tidemark.sources.fingerprints import digest_lines
 
 MKTCAP = "mktcap_usd"
+#: Rows of a delivery that one digest covers.
+DIGEST_ROWS = 50_000
 
 
 class StopRequested(RuntimeError):
@@ -94,8 +97,12 @@ def rows_batch(rows: DataFrame, file_id: int, path: str, entry_no: int = 1,
     )
     typed = cleaning.typed_rows(wide, contract)
     text = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in wide.columns[2:]])
-    digest = digest_lines(wide.select("file_id", F.lit(0).cast("bigint").alias("o1"), F.col("line_no").alias("o2"),
-                                      F.lit(0).cast("bigint").alias("o3"), text.alias("line")))
+    none = F.lit(0).cast("bigint")
+    # Ranges of rows are hashed side by side; the delivery's digest is that of their digests in order.
+    ranges = digest_lines(wide.select(F.expr(f"line_no div {DIGEST_ROWS}").alias("file_id"), none.alias("o1"),
+                                      F.col("line_no").alias("o2"), none.alias("o3"), text.alias("line")))
+    digest = digest_lines(ranges.select(F.lit(file_id).cast("bigint").alias("file_id"), none.alias("o1"),
+                                        F.col("file_id").alias("o2"), none.alias("o3"), F.col("sha256").alias("line")))
     bad = wide.groupBy("file_id").agg(F.count_if(
         F.col("name").isNull() | F.col("asof").isNull() | F.col("sector_level1").isNull()
         | F.col("sector_level2").isNull()).alias("n"))
@@ -120,7 +127,7 @@ def apply_run(store: Store, batch: Batch, loaded_at=None, stop_at=None) -> int:
     m = store.manifest()
     version = m.version + 1
     out = store.new_data_folder(version)
-    loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
 
     # --- which entries are applied, and their run ids -------------------
     applied_sha = store.load_runs(m).select(F.col("source_sha256").alias("sha256"))
@@ -166,7 +173,7 @@ def apply_run(store: Store, batch: Batch, loaded_at=None, stop_at=None) -> int:
         F.min("run_id").alias("first_run_id"),
     ).select("name", "_s.sector_level1", "_s.sector_level2", "first_run_id")
     latest = latest.join(sectors.select("sector_id", "sector_level1", "sector_level2"),
-                         ["sector_level1", "sector_level2"])
+                         ["sector_level1", "sector_level2"], "left")
     new_names = latest.join(old_companies, "name", "left_anti")
     max_company = old_companies.agg(F.coalesce(F.max("company_id"), F.lit(0)).alias("m")).first()["m"]
     new_names = dense_position(new_names, ["first_run_id", "name"], "company_id", start=max_company + 1)
@@ -188,10 +195,12 @@ def apply_run(store: Store, batch: Batch, loaded_at=None, stop_at=None) -> int:
         F.min("run_id").alias("_first"),
         F.max("run_id").alias("_last"),
     )
-    batch = batch.join(companies.select("company_id", "name"), "name")
+    batch = batch.join(companies.select("company_id", "name"), "name", "left")
     batch = batch.withColumn("_part", price_part(F.col("company_id"), F.col("asof"), m.buckets))
     batch = _stage(batch.drop("name"), f"{out}/_staged_prices")
     parts = [r["_part"] for r in batch.select("_part").distinct().collect()]  # at most years x buckets
+    if batch.filter(F.col("company_id").isNull() | F.col("asof").isNull()).limit(1).count():
+        raise StoreIntegrityError("the run has prices without a company or a day")
     old = store.prices(m, parts)
     for c in measures:
         if c not in old.columns:
@@ -240,11 +249,14 @@ def apply_run(store: Store, batch: Batch, loaded_at=None, stop_at=None) -> int:
         raise StopRequested(stop_at)
 
     # Only parts that the merge wrote exist on disk; a part that had rows keeps them.
-    store.publish(replace(
+    new = replace(
         m, version=version, measures=measures, sectors=[sectors_dir], companies=[companies_dir],
         load_runs=list(m.load_runs) + [ledger_dir], deliveries=list(m.deliveries) + [rows_dir],
         prices=new_parts,
-    ))
+    )
+    # Parts that this run left alone were checked when they were written.
+    verify_store(store, replace(new, prices={p: new_parts[p] for p in parts}))
+    store.publish(new)
     return version
 
 

@@ -48,7 +48,7 @@ def deletion_variants(form: F.Column, max_deletions: int = 2) -> F.Column:
 
     def drop(s, i):
         # delete the i-th character (1-based)
-        return F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.lit(1 << 20)))
+        return F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.length(s)))
 
     once = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: drop(form, i))
     out = F.array_union(F.array(form), F.filter(once, lambda s: n > 0))

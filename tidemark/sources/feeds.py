@@ -77,8 +77,14 @@ def workbook_headers(sheet_cells: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def headers(feed_lines: DataFrame, sheet_cells: DataFrame, files: DataFrame) -> DataFrame:
-    """(file_id, names, clean_names) for every readable file; clean names are trimmed."""
-    both = csv_headers(feed_lines, files).unionByName(workbook_headers(sheet_cells, files))
+    """(file_id, names, clean_names) for every readable file; clean names are trimmed.
+
+    A file without a header row has no names.
+    """
+    found = csv_headers(feed_lines, files).unionByName(workbook_headers(sheet_cells, files))
+    readable = files.filter(F.col("status") == "readable").select("file_id")
+    both = readable.join(found, "file_id", "left").withColumn(
+        "names", F.coalesce("names", F.array().cast("array<string>")))
     return both.withColumn("clean_names", F.transform("names", lambda n: strip_text(F.coalesce(n, F.lit("")))))
 
 
