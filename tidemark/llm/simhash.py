@@ -209,8 +209,10 @@ def keep_first_copies(docs: DataFrame, shingle: int = 3, distance: int = 3) -> D
     groups = near_duplicates(docs, shingle, distance)
     first = groups.where("doc_id <=> component_id").select("doc_id").distinct()
     order = F.xxhash64("text")
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("doc_id is not null and rows > 1")
     kept = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
+    if repeated.isEmpty():  # the texts move only once
+        return kept
     single = kept.join(repeated, "doc_id", "left_anti")
     return single.union(kept.join(repeated, "doc_id", "left_semi").orderBy(order).dropDuplicates(["doc_id"]))
 

@@ -69,7 +69,7 @@ class Tiler:
         except KeyError:
             if len(self.seen) > KNOWN_WORDS:
                 self.seen = {}
-            for word in set(raw) - self.seen.keys():
+            for word in [w for w in set(raw) if w not in self.seen]:
                 bare = word.strip(EDGES)
                 self.seen[word] = self.numbers.get(bare, -1) if bare else -2
             ids = [self.seen[w] for w in raw]

@@ -8,6 +8,7 @@ document's score are found on the way.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections import Counter
@@ -73,25 +74,31 @@ class SentenceModel(dict):
 def fit_sentences(texts: list[str], toxic: list[int], rounds: int = ROUNDS) -> SentenceModel:
     """Fit word weights to document labels by gradient steps on the noisy-or likelihood."""
     label = np.array(toxic, bool)
-    bags = [[{f for w in s.lower().split() for f in word_features(w)} for s in SENTENCE_END.split(t)] for t in texts]
-    bags = [[bag for bag in doc if bag] for doc in bags]
+    features_of = functools.cache(word_features)
+
+    def bag(text: str) -> set[str]:
+        return {f for w in set(text.lower().split()) for f in features_of(w)}
+
     seen, bad = Counter(), Counter()
-    for doc, y in zip(bags, label, strict=True):
-        features = set().union(*doc)
+    for text, y in zip(texts, label, strict=True):
+        features = bag(SENTENCE_END.sub(" ", text))
         seen.update(features)
         if y:
             bad.update(features)
     share = label.mean() if len(label) else 0.0
     # Only features that toxic documents hold more often than others can locate an offence.
     index = {f: k for k, f in enumerate(sorted(f for f, n in bad.items() if n >= 3 and n / seen[f] > (1 + share) / 2))}
-    doc_of = np.repeat(np.arange(len(bags)), [len(doc) for doc in bags])
-    entries = [(s, index[f]) for s, bag in enumerate(b for doc in bags for b in doc) for f in sorted(bag & index.keys())]
-    sentence, feature = np.array(entries, np.int64).reshape(-1, 2).T
+    doc_of, entries = [], []
+    for doc, text in enumerate(texts):
+        for features in filter(None, map(bag, SENTENCE_END.split(text))):
+            entries += [(len(doc_of), index[f]) for f in sorted(features) if f in index]
+            doc_of.append(doc)
+    doc_of, (sentence, feature) = np.array(doc_of, np.int64), np.array(entries, np.int64).reshape(-1, 2).T
     params, steps = np.zeros(len(index) + 1), np.full(len(index) + 1, 1e-3)
     params[-1] = -7.0
     for _ in range(rounds if label.any() else 0):
         z = params[-1] + np.bincount(sentence, params[feature], len(doc_of))
-        total = np.bincount(doc_of, np.logaddexp(0, z), len(bags)).clip(1e-12)
+        total = np.bincount(doc_of, np.logaddexp(0, z), len(texts)).clip(1e-12)
         pull = np.where(label, -1 / np.expm1(total.clip(max=500)), 1.0)[doc_of] / (1 + np.exp(-z))
         slope = np.append(np.bincount(feature, pull[sentence], len(index)), pull.sum())
         slope[:-1] += 0.01 * params[:-1]
