@@ -35,6 +35,16 @@ def test_word_ids_and_decoded_text_equal_the_library(spark):
     assert document_tokens(table.limit(0), path).count() == 0
 
 
+def test_words_that_tasks_do_not_hold_are_joined_to_their_ids(spark):
+    path, tokenizer = library("word_bpe_49k.json")
+    rows = [*ROWS, (None, "a b unusual a unusual  b", "ids"), (None, "a a a a a a", "ids")]
+    table = spark.createDataFrame(rows, "row long, text string, missing string")
+    expected = sorted((str(i), tokenizer.encode(t or "", add_special_tokens=False).ids, m) for i, t, m in rows)
+    for common_bytes in (1, 2000):
+        got = encode_texts(table, path, common_bytes=common_bytes).collect()
+        assert sorted((str(r.row), r.ids, r.missing) for r in got) == expected
+
+
 def test_token_files_give_back_all_ids_in_order(spark, tmp_path):
     path, tokenizer = library("byte_bpe_50k.json")
     rows = [*ROWS, (5, "again", "ids"), (5, "again", "ids")]
