@@ -27,7 +27,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 #: Rows given on at once, so that one batch of ids stays small.
 ROWS = 1000
 #: The words that every task looks up by itself hold at most this many bytes together.
-COMMON_BYTES = 4_000_000
+COMMON_BYTES = 16_000_000
 
 
 def default_vocabulary(name: str = WORD_VOCABULARY) -> str:
@@ -55,7 +55,8 @@ def encode_words(texts: DataFrame, vocabulary: str) -> DataFrame:
             ids = pa.array([e.ids for e in found], pa.list_(pa.int32()))
             yield pa.record_batch([*batch.columns, ids], ["word", "n", "ids"])
 
-    words = texts.select(F.explode(F.split(F.coalesce("text", F.lit("")), " ")).alias("word"))
+    lines = F.replace(F.coalesce("text", F.lit("")), F.lit("\n"), F.lit(" "))
+    words = texts.select(F.explode(F.split(lines, " ")).alias("word"))
     path = fresh_dir(spark, "encoded-words")
     words.groupBy("word").agg(F.count("*").alias("n")).mapInArrow(encoded, "word string, n long, ids array<int>").write.parquet(path)
     return spark.read.parquet(path)
@@ -78,7 +79,7 @@ class CommonWords:
 
     def encode(self, text: str) -> tuple[np.ndarray, list[str]]:
         """The text's ids, with ``-1 - k`` in place of the k-th of the missing words, and those words."""
-        words = text.split(" ")
+        words = text.replace("\n", " ").split(" ")
         rows = np.fromiter(map(self.rows.get, words, repeat(-1)), np.int64, len(words))
         sizes = self.sizes[rows]
         before = np.cumsum(sizes) - sizes
