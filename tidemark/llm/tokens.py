@@ -17,9 +17,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemark.llm.pieces import piece_encoder, read_vocabulary
 from tidemark.llm.rans import Coder, shares
@@ -27,7 +29,7 @@ from tidemark.session import fresh_dir, read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 SEGMENT = 1 << 18
-#: Texts are encoded in groups of this many rows.
+#: Documents are encoded and written in groups of this many rows.
 ROWS = 500
 BLOCKS = pa.schema([
     ("part", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
@@ -36,14 +38,25 @@ BLOCKS = pa.schema([
 BLOCKS_DDL = "part int, start long, doc_ids array<long>, sizes array<long>, segments array<binary>, checksums array<long>"
 
 
-def encoded_rows(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int):
-    """(document ids, all token ids, sizes) of a few hundred documents at a time; each document ends with ``end_id``."""
-    encoder = piece_encoder(vocabulary, True)
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS):
-            part = batch.slice(at, ROWS)
-            ids, sizes = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-            yield part.column(0).to_pylist(), np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
+def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+    """(doc_id, mark, ids) of all documents, each encoded once; ``mark`` orders rows that share an id."""
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = piece_encoder(shared.value, True)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                ids, sizes = encoder.encode([t or "" for t in part.column(2).to_pylist()])
+                offsets = pa.array(np.append(0, np.cumsum(sizes + 1)).astype(np.int32))
+                ended = pa.array(np.insert(ids, np.cumsum(sizes), end_id))
+                yield pa.record_batch([*part.columns[:2], pa.ListArray.from_arrays(offsets, ended)], ["doc_id", "mark", "ids"])
+
+    path = fresh_dir(spark, "document-ids")
+    given = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), "text")
+    given.mapInArrow(encode, "doc_id long, mark long, ids array<int>").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 0) -> None:
@@ -54,18 +67,20 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 0) -
     rows that repeat an id stay, in an order set by their text.  Other columns are not read.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    vocabulary = read_vocabulary(vocabulary)
+    size = Tokenizer.from_str(vocabulary).get_vocab_size()
+    encoded = encode_documents(docs, vocabulary, end_id)
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = piece_encoder(shared.value, True).tokenizer.get_vocab_size()
         counts = np.zeros(size, np.int64)
-        for _, ids, _ in encoded_rows(batches, shared.value, end_id):
-            counts += np.bincount(ids, minlength=size)
+        for batch in batches:
+            counts += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
         yield pa.record_batch([pa.array(np.arange(size)), pa.array(counts)], ["id", "n"])
 
-    counts = docs.mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    slots = shares(np.array([r.n for r in counts.orderBy("id").collect()], np.int64))
+    counts = np.zeros(size, np.int64)
+    for r in encoded.select("ids").mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        counts[r.id] = r.n
+    slots = shares(counts)
     spark.createDataFrame([(i, int(n)) for i, n in enumerate(slots)], "id long, slots long").coalesce(1).write.parquet(f"{path}/shares")
     table = spark.sparkContext.broadcast(slots)
 
@@ -79,19 +94,20 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 0) -
             row = dict(part=part, start=start, doc_ids=names, sizes=np.concatenate(sizes).tolist(), segments=segments, checksums=list(map(zlib.crc32, segments)))
             return pa.RecordBatch.from_pylist([row], BLOCKS)
 
-        for more_names, more_ids, more_sizes in encoded_rows(batches, shared.value, end_id):
-            names += more_names
-            ids.append(more_ids)
-            sizes.append(more_sizes)
-            held += len(more_ids)
-            if held >= SEGMENT:
-                yield block()
-                start, names, ids, sizes, held = start + held, [], [], [], 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(at, ROWS)
+                names += rows.column(0).to_pylist()
+                ids.append(rows.column(2).flatten().to_numpy())
+                sizes.append(pc.list_value_length(rows.column(2)).to_numpy())
+                held += len(ids[-1])
+                if held >= SEGMENT:
+                    yield block()
+                    start, names, ids, sizes, held = start + held, [], [], [], 0
         if names:
             yield block()
 
-    order = (F.col("doc_id"), F.xxhash64("text"))
-    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = encoded.repartitionByRange("doc_id", "mark").sortWithinPartitions("doc_id", "mark")
     ordered.mapInArrow(write_blocks, BLOCKS_DDL).write.parquet(f"{path}/blocks")
 
 
