@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.language_model import score_texts
 from tidemark.llm.tiling import drop_leaking, find_leaks
-from tidemark.llm.toxicity import drop_toxic, score_texts as toxicity_scores, train
+from tidemark.llm.toxicity import drop_toxic, fit_sentences, score_texts as toxicity_scores, train
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ren", "sto") for b in ("ba", "du", "fel", "gim", "nor", "pa", "tes", "vik")]
 
@@ -39,6 +39,17 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
     assert toxicity_scores(docs.limit(0), train(docs.limit(0), marks)).count() == 0
 
 
+def test_length_alone_makes_no_document_toxic():
+    # The insult is made up for this test.
+    rng = random.Random(5)
+    texts = [" ".join([*sentences(rng, 8), "you grobnak." if k % 4 == 0 else ""]) for k in range(400)]
+    model = fit_sentences(texts, [int(k % 4 == 0) for k in range(400)])
+    long = " ".join(sentences(rng, 20_000))
+    assert model.score(long)[0] < 0.1 and model.score(long)[1] == []
+    score, offending = model.score(f"{long} you grobnak. {long}")
+    assert score >= 0.5 and offending == ["you grobnak"]
+
+
 def test_counts_are_exact_and_the_mix_beats_them(spark):
     rng = random.Random(6)
     topics = [rng.sample(WORDS, 12) for _ in range(3)]

@@ -1,9 +1,10 @@
 """Toxicity by multiple-instance learning: labels of documents teach scores of sentences.
 
 A sentence's score is a logistic function of its words.  A document is toxic if any of its
-sentences is, so its score is the noisy-or of theirs: ``1 - (1 - p1)(1 - p2)...``.  Training
-fits the word weights to document labels through that formula; the sentences that carry a
-document's score are found on the way.
+sentences is, so its score is the noisy-or of theirs: ``1 - (1 - p1)(1 - p2)...``.  What a
+sentence without evidence would score is taken off each sentence, so that length alone makes
+no document toxic.  Training fits the word weights to document labels through that formula;
+the sentences that carry a document's score are found on the way.
 """
 
 from __future__ import annotations
@@ -26,6 +27,12 @@ from tidemark.session import read_table
 SAMPLE_DOCS = 1500
 SAMPLE_BYTES = 50_000
 ROUNDS = 300
+#: The log odds of a sentence without evidence.
+BIAS = -7.0
+#: The chance that a document is labelled toxic though none of its sentences shows it.
+LEAK = 0.01
+#: The pull of each weight towards zero: few words are evidence, so weak ones do not add up.
+SPARSE = 0.1
 KNOWN_WORDS = 1_000_000
 SENTENCE_END = re.compile(r"[.!?\n]+")
 NOT_WORD = re.compile(r"[\W_]+")
@@ -63,11 +70,9 @@ class SentenceModel(dict):
             evidence = sum(map(self.__getitem__, set(words)))
             if evidence:
                 z = self.bias + evidence
-                total += z if z > 30 else math.log1p(math.exp(z))
+                total += (z if z > 30 else math.log1p(math.exp(z))) - clean
                 if z >= 0:
                     offending.append(sentence.strip())
-            else:
-                total += clean
         return -math.expm1(-total), offending
 
 
@@ -90,22 +95,20 @@ def fit_sentences(texts: list[str], toxic: list[int], rounds: int = ROUNDS) -> S
     index = {f: k for k, f in enumerate(sorted(f for f, n in bad.items() if n >= 3 and n / seen[f] > (1 + share) / 2))}
     doc_of, entries = [], []
     for doc, text in enumerate(texts):
-        for features in filter(None, map(bag, SENTENCE_END.split(text))):
-            entries += [(len(doc_of), index[f]) for f in sorted(features) if f in index]
-            doc_of.append(doc)
+        for features in map(bag, SENTENCE_END.split(text)):
+            if found := [index[f] for f in sorted(features) if f in index]:
+                entries += [(len(doc_of), k) for k in found]
+                doc_of.append(doc)
     doc_of, (sentence, feature) = np.array(doc_of, np.int64), np.array(entries, np.int64).reshape(-1, 2).T
-    params, steps = np.zeros(len(index) + 1), np.full(len(index) + 1, 1e-3)
-    params[-1] = -7.0
+    weights, steps = np.zeros(len(index)), np.full(len(index), 1e-3)
     for _ in range(rounds if label.any() else 0):
-        z = params[-1] + np.bincount(sentence, params[feature], len(doc_of))
-        total = np.bincount(doc_of, np.logaddexp(0, z), len(texts)).clip(1e-12)
+        z = BIAS + np.bincount(sentence, weights[feature], len(doc_of))
+        total = LEAK + np.bincount(doc_of, np.logaddexp(0, z) - np.logaddexp(0, BIAS), len(texts))
         pull = np.where(label, -1 / np.expm1(total.clip(max=500)), 1.0)[doc_of] / (1 + np.exp(-z))
-        slope = np.append(np.bincount(feature, pull[sentence], len(index)), pull.sum())
-        slope[:-1] += 0.01 * params[:-1]
+        slope = np.bincount(feature, pull[sentence], len(index)) + 0.01 * weights + SPARSE
         steps += slope**2
-        params -= 0.5 * slope / np.sqrt(steps)
-    weights = {f: float(params[k]) for f, k in index.items() if params[k] > 0}
-    return SentenceModel(weights, float(min(params[-1], -7.0)))
+        weights = (weights - 0.5 * slope / np.sqrt(steps)).clip(0)
+    return SentenceModel({f: float(weights[k]) for f, k in index.items() if weights[k] > 0}, BIAS)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> SentenceModel:
