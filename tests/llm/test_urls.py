@@ -42,5 +42,14 @@ def test_links_carry_distrust_back_and_trust_forward(spark):
         (4, "http://shop.org/1", link("bad.net")),
         (5, "http://plain.org/1", "<img src='/local.png'>"),
     ]
-    got = {r[0]: r[4] for r in judged(spark, rows, threshold=0.2)}
+    got = {r[0]: r[4] for r in judged(spark, rows)}
     assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
+
+
+def test_more_links_to_a_blocked_host_weaken_no_verdict(spark):
+    link = '<a href="http://{}/x">x</a>'.format
+    blocked = [(i, f"http://bad.net/es/{i}", link("plain.org")) for i in range(4)] + [(4, "http://bad.net/about", "")]
+    farms = [(10 + i, f"http://farm{i}.org/1", link("bad.net")) for i in range(6)]
+    mixed = [(20, "http://press.org/1", link("bad.net") + link("plain.org") + link("other.org")), (21, "http://plain.org/1", "")]
+    got = {r[0]: r[4] for r in judged(spark, blocked + farms + mixed)}
+    assert {i for i, verdict in got.items() if verdict == "allow"} == {20, 21}

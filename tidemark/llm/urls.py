@@ -2,14 +2,15 @@
 
 A url that a rule covers gets that rule's verdict.  For all other urls the host decides:
 
-* trust starts at hosts whose pages the rules allow and follows links forward
-  (personalised PageRank);
-* distrust starts at hosts whose pages the rules block and follows links backward,
-  so a host that links to blocked hosts is distrusted;
+* distrust is the chance that a surfer who starts at the host and follows links meets
+  blocked pages, so a host that links to blocked hosts is distrusted;
+* trust is the chance that a surfer who follows links backward from the host meets
+  allowed pages;
 * a host is blocked where its distrust exceeds a threshold and its trust.
 
-A host's own share of allowed or blocked pages is its seed weight, so one blocked folder
-does not condemn a large site.  A host without links keeps its seed weight.
+Both are personalised PageRanks seen from the host that is judged, so they do not shrink
+when more hosts link to the same place.  A host's own share of allowed or blocked pages is
+its seed weight, so one blocked folder does not condemn a large site.  Links only add to it.
 
 Everything here is DataFrame expressions; link scores are written to the shared folder
 after each round, so a lost executor costs one round at most.
@@ -84,28 +85,24 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(spark: SparkSession, seeds: DataFrame, links: DataFrame, follow: float, rounds: int, tolerance: float) -> DataFrame:
-    """Personalised PageRank over (src, dst): (host, score) from (host, seed).
+    """The chance to meet a seed on a walk back from each host: (host, score) from (host, seed).
 
-    Every host passes ``follow`` of its score on, in equal parts, and seeds refill the
-    rest.  A host without outgoing links keeps what it would pass on.
+    The walk ends at a host with the chance ``seed``.  Otherwise it goes on with the chance
+    ``follow``, to any ``src`` of the host's links (src, dst) alike.
     """
-    degree = links.groupBy("src").agg((1 / F.count("*")).alias("part"))
-    edges = links.join(degree, "src")
-    start = seeds.join(degree.select(F.col("src").alias("host"), F.lit(True).alias("passes")), "host", "left")
     path = fresh_dir(spark, "host-scores")
-    start.withColumn("score", F.col("seed")).write.parquet(f"{path}/0")
+    seeds.withColumn("score", F.col("seed")).write.parquet(f"{path}/0")
     for n in range(1, rounds + 1):
         now = spark.read.parquet(f"{path}/{n - 1}")
         received = (
-            edges.join(now.select(F.col("host").alias("src"), "score"), "src")
+            links.join(now.select(F.col("host").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("host"))
-            .agg(F.sum(F.col("score") * F.col("part")).alias("received"))
+            .agg(F.avg("score").alias("received"))
         )
-        stays = F.when(F.col("passes"), 0.0).otherwise(F.col("score"))
-        score = (1 - follow) * F.col("seed") + follow * (F.coalesce("received", F.lit(0.0)) + stays)
+        score = F.col("seed") + (1 - F.col("seed")) * follow * F.coalesce("received", F.lit(0.0))
         (
             now.join(received, "host", "left")
-            .select("host", "seed", "passes", score.alias("score"), F.abs(score - F.col("score")).alias("change"))
+            .select("host", "seed", score.alias("score"), F.abs(score - F.col("score")).alias("change"))
             .write.parquet(f"{path}/{n}")
         )
         if (spark.read.parquet(f"{path}/{n}").agg(F.max("change")).first()[0] or 0.0) < tolerance:
