@@ -74,6 +74,25 @@ def test_counts_are_exact_and_the_mix_beats_them(spark):
     assert score_texts(table.limit(0), F.lit(False)).count() == 0
 
 
+def test_word_order_and_new_words_change_scores(spark):
+    rng = random.Random(7)
+    follows = dict(zip(WORDS, rng.sample(WORDS, len(WORDS)), strict=True))
+    docs = []
+    for i in range(200):
+        words = [rng.choice(WORDS)]
+        while len(words) < 40:
+            words.append(follows[words[-1]] if rng.random() < 0.9 else rng.choice(WORDS))
+        docs.append((i, " ".join(words)))
+    mixed = docs[0][1].split()
+    rng.shuffle(mixed)
+    docs += [(1000, docs[0][1]), (1001, " ".join(mixed)), (1002, "kabadu"), (1003, "xqzjwv")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(table, F.col("doc_id") >= 1000).collect()}
+    assert math.isclose(got[1000].base_score, got[1001].base_score)
+    assert got[1000].score > got[1001].score + 10
+    assert got[1002].score > got[1003].score + 1
+
+
 def test_reordered_benchmark_items_are_found(spark):
     rng = random.Random(8)
     items = [(i, " ".join(f"item{i}w{k}" for k in range(30))) for i in range(5)] + [(8, None), (9, "too short")]

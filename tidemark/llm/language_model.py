@@ -1,20 +1,19 @@
-"""Language-model scores of documents: mixed word experts, with new words spelled bit by bit.
+"""Language-model scores of documents: context mixing over the bits of their texts.
 
-* Every training document is counted into one of a few classes, such as its language.
-* Each class is an expert that predicts the next word from its counts.  The mix of experts
-  starts at their shares of the corpus and follows the words read so far, so it adapts to
-  the document.  By the chain rule, a document's probability is then the weighted sum of
-  its probabilities under the experts, and only one sum per expert has to be carried.
-* Words that training never met are spelled by context mixing (``spelling.py``).
+* Spark tasks count which bits follow which contexts in all training documents, and learn
+  from all of them how to mix the predictions (``spelling.py``).  Their tables are added up.
+* One of the contexts is the kind of document, such as its language.  Naming the kind costs
+  its probability, so a score is never more than the text's probability over all kinds.
 
-Word counts cover all training documents.  Common words are looked up in each task; at most
-COMMON_WORDS words can be that common.  All others are joined to their counts by Spark.
+The base score knows only how often each word occurs in training documents.  Common words are
+looked up in each task; at most COMMON_WORDS words can be that common.  All others are joined
+to their counts by Spark.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +21,19 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.spelling import Speller
+from tidemark.llm.spelling import Mixer, count_bits, learn_mix
 from tidemark.llm.words import plain_words
 from tidemark.session import fresh_dir, read_table
 
 CLASSES = 8
-#: Documents and words that the classes are found from; counts then cover all documents.
+#: Documents and words that the kinds are found from; counts then cover all documents.
 CLASS_DOCS, CLASS_BYTES, CLASS_WORDS = 2000, 50_000, 3000
-#: Distinct words that teach the spelling of new ones.
-SPELLED_WORDS = 100_000
 COMMON_WORDS = 500_000
 #: The end of a document is a token too; no word holds a line feed.
 END = "\n"
 FLUSH = 500_000
+#: Tables are added up in blocks of this many numbers.
+BLOCK = 1 << 16
 
 
 def tokens(text: str | None) -> list[str]:
@@ -65,6 +64,8 @@ class Classes:
             sums = np.stack([counts[best == k].sum(0) for k in range(self.logs.shape[1])], axis=1)
             sums += 5 * overall[:, None] / overall.sum() + 1e-6
             self.logs = np.log(sums / sums.sum(0))
+        sizes = np.bincount([self.of(bag) for bag in bags], minlength=CLASSES) + 1
+        self.costs = np.log10(sizes / sizes.sum())
 
     def of(self, bag: Counter) -> int:
         known = [(self.index[w], n) for w, n in bag.items() if w in self.index]
@@ -73,33 +74,50 @@ class Classes:
         rows, n = np.array(known).T
         return int(np.argmax(n @ self.logs[rows]))
 
+    def read(self, texts: Iterable[str | None]) -> Iterator[tuple[bytes, int]]:
+        """Each text as lower-cased words and an end, with its kind."""
+        for text in texts:
+            words = tokens(text)
+            yield (" ".join(words[:-1]) + END).encode(), self.of(Counter(words))
 
-def count_words(docs: DataFrame, classes: Classes) -> DataFrame:
-    """(word, c0, c1, ...): how often each word occurs in training documents of each class."""
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
+
+def add_up(docs: DataFrame, learn: Callable[[Iterator[str | None]], np.ndarray]) -> np.ndarray:
+    """The sum of what ``learn`` makes of the texts of each task, one task for each core."""
+
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = learn(text for batch in batches for text in batch.column(0).to_pylist()).astype(np.float32)
+        for at in range(0, len(table), BLOCK):
+            yield pa.record_batch([pa.array([at], pa.int64()), pa.array([table[at : at + BLOCK].tobytes()])], ["at", "block"])
+
+    def summed(blocks: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(b, np.float32).astype(np.float64) for b in blocks["block"].to_pylist())
+        return pa.table({"at": blocks["at"][:1], "block": [total.astype(np.float32).tobytes()]})
+
+    schema = "at long, block binary"
+    parts = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(learned, schema)
+    rows = sorted(parts.groupBy("at").applyInArrow(summed, schema).collect())
+    return np.concatenate([np.zeros(0, np.float32), *(np.frombuffer(r.block, np.float32) for r in rows)])
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """(word, c): how often each word of any document occurs in training documents."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [Counter() for _ in range(CLASSES)]
+        found = Counter()
 
-        def rows() -> Iterator[pa.RecordBatch]:
-            for k, words in enumerate(found):
-                kind = pa.array(np.full(len(words), k, np.int32))
-                yield pa.record_batch([pa.array(words, pa.string()), kind, pa.array(words.values(), pa.int64())], ["word", "class", "n"])
-                words.clear()
+        def rows() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
         for batch in batches:
             for text, train in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                bag = Counter(tokens(text))
-                if train:
-                    found[shared.value.of(bag)].update(bag)
-                else:  # known to occur, but not counted
-                    found[0].update(dict.fromkeys(bag, 0))
-                if sum(map(len, found)) > FLUSH:
-                    yield from rows()
-        yield from rows()
+                words = tokens(text)
+                found.update(words if train else dict.fromkeys(words, 0))
+                if len(found) > FLUSH:
+                    yield rows()
+                    found.clear()
+        yield rows()
 
-    each = [F.sum(F.when(F.col("class") == k, F.col("n")).otherwise(0)).alias(f"c{k}") for k in range(CLASSES)]
-    return docs.select("text", "train").mapInArrow(counted, "word string, class int, n long").groupBy("word").agg(*each)
+    return docs.select("text", "train").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("c"))
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -111,58 +129,45 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("train"))
-    short = docs.where("train").where(F.octet_length("text") <= CLASS_BYTES)
+    taught = docs.where("train")
+    short = taught.where(F.octet_length("text") <= CLASS_BYTES)
     sample = short.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(CLASS_DOCS).collect()
+    kinds = spark.sparkContext.broadcast(Classes([r.text for r in sample]))
+    # Without any training row there is no task, so the tables start from what no text teaches.
+    counts = add_up(taught, lambda texts: count_bits(kinds.value.read(texts)))
+    counts = counts if len(counts) else count_bits([]).astype(np.float32)
+    shared = spark.sparkContext.broadcast(counts)
+    learned = add_up(taught, lambda texts: learn_mix(shared.value, kinds.value.read(texts)))
+    mixer = spark.sparkContext.broadcast(Mixer(counts, learned if len(learned) else learn_mix(counts, [])))
+
     path = fresh_dir(spark, "word-counts")
-    count_words(docs, Classes([r.text for r in sample])).write.parquet(path)
-    known = "+".join(f"c{k}" for k in range(CLASSES))
-    words = spark.read.parquet(path).withColumn("c", F.expr(known))
-    sums = words.agg(
-        F.sum("c").alias("n"), F.count_if(F.col("c") > 0).alias("v"), F.count_if(F.col("c") == 1).alias("once"),
-        *(F.sum(f"c{k}").alias(f"n{k}") for k in range(CLASSES)),
-    ).first()
+    count_words(docs).write.parquet(path)
+    words = spark.read.parquet(path)
+    sums = words.agg(F.sum("c").alias("n"), F.count_if(F.col("c") > 0).alias("v")).first()
     total = sums.n or 0
-    fresh = min(0.5, ((sums.once or 0) + 1) / (total + 2))
-    taught = words.where("c > 0 and length(word) < 50").orderBy(F.xxhash64("word")).select("word").limit(SPELLED_WORDS)
-    speller = spark.sparkContext.broadcast(Speller().train([r.word for r in taught.collect()]))
-
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(speller.value.log10(batch.column(0).to_pylist()))], ["word", "spelled"])
-
-    def expert(k: int) -> Column:
-        size = sums[f"n{k}"] or 0
-        spread = 0.01 * size + 100
-        share = (F.col(f"c{k}") + spread * F.col("c") / max(total, 1)) / (size + spread)
-        return F.log10(F.greatest(share, F.lit(1e-300)) * (1 - fresh)).alias(f"s{k}")
-
-    parts = [f"s{k}" for k in range(CLASSES)] + ["base"]
     base = F.log10((F.col("c") + 0.5) / (total + 0.5 * ((sums.v or 0) + 1))).alias("base")
-    met = words.where("c > 0").select("word", F.lit(1).alias("known"), *map(expert, range(CLASSES)), base)
-    new = words.where("c = 0").select("word").mapInArrow(spelled, "word string, spelled double").select(
-        "word", F.lit(0).alias("known"), *((F.col("spelled") + float(np.log10(fresh))).alias(f"s{k}") for k in range(CLASSES)),
-        F.log10(F.lit(0.5 / (total + 0.5 * ((sums.v or 0) + 1)))).alias("base"),
-    )
     # No more than COMMON_WORDS words can each make up this share of all tokens.
     often = words.where((F.col("c") > 0) & (F.col("c") >= total / COMMON_WORDS) & (F.length("word") < 50))
-    rows = often.select("word", *map(expert, range(CLASSES)), base).toPandas()
-    common = spark.sparkContext.broadcast((dict(zip(rows.word, range(len(rows)), strict=True)), rows[parts].to_numpy(np.float64)))
+    rows = often.select("word", base).toPandas()
+    common = spark.sparkContext.broadcast(dict(zip(rows.word, rows.base, strict=True)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, logs = common.value
+        bases = common.value
         row = TaskContext.get().partitionId() << 32
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
+                texts = part.column("text").to_pylist()
+                read = list(kinds.value.read(texts))
+                scores = mixer.value.log10(read) + kinds.value.costs[[kind for _, kind in read]]
                 keys, totals, owners, rare, times = [], [], [], [], []
-                for text in part.column("text").to_pylist():
+                for text, score in zip(texts, scores, strict=True):
                     bag = Counter(tokens(text))
-                    places = [(index[w], n) for w, n in bag.items() if w in index]
-                    at_rows, n = np.array(places, np.int64).reshape(-1, 2).T
-                    totals.append([*(n @ logs[at_rows]), n.sum(), bag.total(), len((text or "").encode())])
+                    known = [(bases[w] * n, n) for w, n in bag.items() if w in bases]
+                    totals.append([score, sum(b for b, _ in known), sum(n for _, n in known), bag.total(), len((text or "").encode())])
                     keys.append(row)
                     for w, n in bag.items():
-                        if w not in index:
+                        if w not in bases:
                             owners.append(row)
                             rare.append(w)
                             times.append(n)
@@ -178,30 +183,20 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         scored, f"row long, doc_id {kind}, held_out boolean, sums array<double>, word string, times long"
     ).write.parquet(found)
     found = spark.read.parquet(found)
-    looked_up = found.where("word is not null").select("row", "word", "times").join(met.union(new), "word")
+    looked_up = found.where("word is not null").select("row", "word", "times").join(words.select("word", "c", base), "word")
     added = looked_up.groupBy("row").agg(
-        *(F.sum(F.col(p) * F.col("times")).alias(p) for p in parts), F.sum(F.col("known") * F.col("times")).alias("known")
+        F.sum(F.col("base") * F.col("times")).alias("base"), F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("known")
     )
     whole = found.where("word is null").select("row", "doc_id", "held_out", "sums").join(added, "row", "left")
-
-    def column(place: int, more: str | None) -> Column:
-        value = F.col("sums")[place]
-        return value + F.coalesce(F.col(more), F.lit(0.0)) if more else value
-
-    # Experts start at their share of the corpus.
-    experts = F.array(*(
-        column(k, f"s{k}") + float(np.log10(((sums[f"n{k}"] or 0) + 1) / (total + CLASSES))) for k in range(CLASSES)
-    ))
-    best = F.array_max("experts")
-    mixed = best + F.log10(F.aggregate("experts", F.lit(0.0), lambda a, x: a + F.pow(F.lit(10.0), x - best)))
-    return whole.withColumn("experts", experts).select(
+    score, bases, known, size, length = (F.col("sums")[k] for k in range(5))
+    return whole.select(
         "doc_id", "held_out",
-        column(CLASSES + 2, None).cast("long").alias("n_tokens"),
-        column(CLASSES + 1, "known").cast("long").alias("n_known"),
+        size.cast("long").alias("n_tokens"),
+        (known + F.coalesce("known", F.lit(0))).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        column(CLASSES, "base").alias("base_score"),
-        mixed.alias("score"),
-        (-mixed / float(np.log10(2)) / F.greatest(column(CLASSES + 3, None), F.lit(1.0))).alias("bits_per_byte"),
+        (bases + F.coalesce("base", F.lit(0.0))).alias("base_score"),
+        score.alias("score"),
+        (-score / float(np.log10(2)) / F.greatest(length, F.lit(1.0))).alias("bits_per_byte"),
     )
 
 

@@ -1,106 +1,146 @@
-"""Online logistic context mixing over the bits of words.
+"""Logistic context mixing over the bits of whole texts.
 
-Each bit is predicted from several hashed contexts: the last bytes of the word, its whole
-beginning and its length so far.  A gate, chosen by the bits of the current byte, picks the
-weights that mix the predictions.  A last table refines the mixed value from what it turned
-out to mean before.  All three learn online, word by word in small groups.
+Each bit is predicted from several hashed contexts: the last bytes, the word so far, and the
+word so far together with the word before it or the kind of document.  A gate, chosen by the
+bits of the current byte, picks the weights that mix the predictions.  A last table refines
+the mixed value from what it turned out to mean before.
+
+Tables of counts, weights and refinements add up, so tasks can each learn from a part of
+the texts.  Weights are learned from counts without the bit that is being predicted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 SLOTS = 1 << 20
-ORDERS = 6
+CONTEXTS = 6
 STEPS = 24
-#: Longer words are spelled in parts of this many bytes.
-PART = 48
-END = 0x20
-GROUP = 1000
-LANES = 20_000
+#: Texts are read in pieces of this many bytes, each after the bytes that come before it.
+PIECE, BEFORE = 1 << 16, 1000
+#: Weights move after each group of this many bytes.
+GROUP = 1 << 11
+GAP = bytes(6)
+FACTOR = 0x9E3779B97F4A7C15
+LETTERS = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+SPACES = np.isin(np.arange(256), (0, 10, 32))
+
+
+def pieces(texts: Iterable[tuple[bytes, int]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(bytes, owner, kind) of about PIECE bytes at a time; bytes that only give context have owner -1."""
+    data, owners, kinds, sizes = [], [], [], []
+    for k, (text, kind) in enumerate(texts):
+        for at in range(0, len(text), PIECE):
+            first = max(0, at - BEFORE)
+            part = text[at : at + PIECE]
+            data += [GAP, text[first:at], part]
+            owners += [-1, k]
+            sizes += [len(GAP) + at - first, len(part)]
+            kinds += [kind, kind]
+            if sum(sizes) >= PIECE:
+                yield np.frombuffer(b"".join(data), np.uint8), np.repeat(owners, sizes), np.repeat(kinds, sizes)
+                data, owners, kinds, sizes = [], [], [], []
+    if data:
+        yield np.frombuffer(b"".join(data), np.uint8), np.repeat(owners, sizes), np.repeat(kinds, sizes)
+
 
+def contexts(data: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """The hashed contexts of each byte, made of the bytes before it."""
+    size = len(data)
+    last = np.zeros((6, size), np.uint64)
+    for n in range(1, 6):
+        last[n] = last[n - 1]
+        last[n, n:] += data[:-n].astype(np.uint64) << np.uint64(8 * (n - 1))
+    # Sums of letters times powers give the hash of any stretch by one subtraction.
+    power = np.cumprod(np.full(size + 1, FACTOR, np.uint64))
+    back = np.cumprod(np.full(size + 1, pow(FACTOR, -1, 1 << 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTERS[data] * power[:-1])])
+    start = np.maximum.accumulate(np.concatenate([[0], np.where(SPACES[data], np.arange(1, size + 1), 0)[:-1]]))
+    word = (sums[:-1] - sums[start]) * back[start]
+    before = word[np.maximum(start - 1, 0)]
+    found = np.stack([last[2], last[3], last[5], word, word + (before ^ before >> np.uint64(29)) * LETTERS[0], word + LETTERS[kind + 1]])
+    found = (found + LETTERS[100 : 100 + CONTEXTS, None]) * np.uint64(FACTOR)
+    return found ^ found >> np.uint64(32)
 
-def stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
+
+def bits(data: np.ndarray, owner: np.ndarray, kind: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of the eight bits of all owned bytes: (places in the count table, gate, bit)."""
+    owned = owner >= 0
+    found, data = contexts(data, kind)[:, owned], data[owned].astype(np.int64)
+    rows = np.arange(CONTEXTS)[:, None] * SLOTS
+    for shift in range(7, -1, -1):
+        gate = (data | 256) >> (shift + 1)
+        slots = ((found ^ LETTERS[gate]) * np.uint64(0x94D049BB133111EB)) >> np.uint64(44)
+        yield slots.view(np.int64) + rows, gate, data >> shift & 1
+
+
+def count_bits(texts: Iterable[tuple[bytes, int]]) -> np.ndarray:
+    """How often a zero and a one followed each context."""
+    counts = np.zeros(CONTEXTS * SLOTS * 2, np.int32)
+    for piece in pieces(texts):
+        for slots, _, bit in bits(*piece):
+            np.add.at(counts, (slots * 2 + bit).ravel(), np.int32(1))
+    return counts
 
 
 def squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x.clip(-12, 12)))
-
-
-class Speller:
-    """The probability of a word, letter by letter and with its end."""
-
-    def __init__(self) -> None:
-        self.chance = np.full((ORDERS, SLOTS), 0.5, np.float32)
-        self.seen = np.zeros((ORDERS, SLOTS), np.float32)
-        self.weights = np.full((256, ORDERS), 0.3)
-        self.refined = np.tile(squash(np.linspace(-8, 8, STEPS)), (256, 1))
-
-    def train(self, words: list[str]) -> Speller:
-        for at in range(0, len(words), GROUP):
-            self.spell([w.encode() for w in words[at : at + GROUP]], learn=True)
-        return self
-
-    def log10(self, words: list[str]) -> np.ndarray:
-        """The log10 probability of each word."""
-        parts, owner = [], []
-        for k, word in enumerate(words):
-            data = word.encode()
-            for at in range(0, max(1, len(data)), PART):
-                parts.append(data[at : at + PART])
-                owner.append(k)
-        found = [self.spell(parts[at : at + LANES], learn=False) for at in range(0, len(parts), LANES)]
-        return np.bincount(owner, np.concatenate([*found, np.zeros(0)]), len(words)) / np.log(10)
-
-    def spell(self, words: list[bytes], learn: bool) -> np.ndarray:
-        """Natural log probabilities; the longest words come first, so that the others can end."""
-        sizes = np.array([min(len(w), PART) for w in words]) + 1
-        order = np.argsort(-sizes, kind="stable")
-        letters = np.full((len(words), sizes.max(initial=1)), END, np.uint64)
-        for row, k in enumerate(order):
-            letters[row, : sizes[k] - 1] = np.frombuffer(words[k][:PART], np.uint8)
-        total = np.zeros(len(words))
-        whole = np.zeros(len(words), np.uint64)
-        for at in range(letters.shape[1]):
-            live = int((sizes > at).sum())
-            past = letters[:live, max(0, at - 4) : at][:, ::-1]
-            contexts = np.zeros((ORDERS, live), np.uint64)
-            for n in range(1, 5):
-                contexts[n] = contexts[n - 1] * np.uint64(257) + (past[:, n - 1] + np.uint64(1) if n <= past.shape[1] else np.uint64(0))
-            contexts[0], contexts[5] = at, whole[:live]
-            contexts = (contexts + np.arange(1, ORDERS + 1, dtype=np.uint64)[:, None]) * np.uint64(0x9E3779B97F4A7C15)
-            node = np.ones(live, np.uint64)
-            for shift in range(7, -1, -1):
-                bit = (letters[:live, at] >> np.uint64(shift)) & np.uint64(1)
-                total[:live] += self.predict(contexts, node, bit, learn)
-                node = node * np.uint64(2) + bit
-            whole[:live] = (whole[:live] + letters[:live, at] + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
-        result = np.zeros(len(words))
-        result[order] = total
-        return result
-
-    def predict(self, contexts: np.ndarray, node: np.ndarray, bit: np.ndarray, learn: bool) -> np.ndarray:
-        slots = (((contexts ^ node) * np.uint64(0x94D049BB133111EB)) >> np.uint64(44)).astype(np.int64)
-        rows = np.arange(ORDERS)[:, None]
-        guess = self.chance[rows, slots].astype(np.float64)
-        # What a context has seen often counts for more.
-        inputs = stretch(guess) * np.minimum(1.0, 0.25 + self.seen[rows, slots] / 8)
-        gate, target = node.astype(np.int64), bit.astype(np.float64)
-        mixed = np.einsum("on,no->n", inputs, self.weights[gate]).clip(-8, 8)
-        place = ((mixed + 8) / 16 * (STEPS - 1)).round().astype(np.int64)
-        first = squash(mixed)
-        p = ((first + self.refined[gate, place]) / 2).clip(1e-4, 1 - 1e-4)
-        if learn:
-            np.add.at(self.weights, gate, 0.02 * ((target - first) * inputs).T)
-            np.add.at(self.refined, (gate, place), 0.02 * (target - self.refined[gate, place]))
-            self.refined = self.refined.clip(1e-4, 1 - 1e-4)
-            for row in range(ORDERS):
-                slot, back, count = np.unique(slots[row], return_inverse=True, return_counts=True)
-                ones, before = np.bincount(back, target), self.seen[row, slot]
-                seen = np.minimum(before + count, 255)
-                # The running share of ones, started from half a one and half a zero.
-                moved = (self.chance[row, slot] * (before + 1) + ones) / (before + 1 + count)
-                self.chance[row, slot] = moved.clip(1e-3, 1 - 1e-3)
-                self.seen[row, slot] = seen
-        return np.log(np.where(bit == 1, p, 1 - p))
+    return 1 / (1 + np.exp(-x))
+
+
+def inputs(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05)))
+
+
+def place(mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    return gate * STEPS + ((mixed + 12) / 24 * (STEPS - 1)).round().astype(np.int64)
+
+
+def learn_mix(counts: np.ndarray, texts: Iterable[tuple[bytes, int]]) -> np.ndarray:
+    """Rows of (weights..., bits seen) per gate, then refinements: sums that tasks can add up."""
+    pairs = counts.view(np.int64)  # both counts of a context are read at once
+    weights, steps = np.full((256, CONTEXTS), 0.3), np.full((256, CONTEXTS), 1.0)
+    seen, refined = np.zeros(256), np.zeros((2, 256 * STEPS))
+    for piece in pieces(texts):
+        for slots, gate, bit in bits(*piece):
+            both = pairs.take(slots).view(np.float32).reshape(*slots.shape, 2)
+            one = bit.astype(np.float32)
+            found = inputs((both[..., 0] - (1 - one)).clip(0), (both[..., 1] - one).clip(0))
+            mixed = np.zeros(len(bit))
+            for at in range(0, len(bit), GROUP):
+                x, g, y = found[:, at : at + GROUP], gate[at : at + GROUP], bit[at : at + GROUP]
+                mixed[at : at + GROUP] = np.einsum("cn,nc->n", x, weights[g]).clip(-12, 12)
+                missed = y - squash(mixed[at : at + GROUP])
+                slope = np.stack([np.bincount(g, missed * row, 256) for row in x], axis=1)
+                steps += slope**2
+                weights += 0.1 * slope / np.sqrt(steps)
+            where = place(mixed, gate)
+            refined += [np.bincount(where, bit, 256 * STEPS), np.bincount(where, minlength=256 * STEPS)]
+            seen += np.bincount(gate, minlength=256)
+    return np.concatenate([(weights * seen[:, None]).ravel(), seen, refined.ravel()])
+
+
+class Mixer:
+    """The probability of texts, from counts of contexts and the summed results of ``learn_mix``."""
+
+    def __init__(self, counts: np.ndarray, learned: np.ndarray) -> None:
+        weights, seen, refined = np.split(learned, [256 * CONTEXTS, 256 * CONTEXTS + 256])
+        self.inputs = inputs(counts[::2], counts[1::2])
+        self.weights = np.where(seen[:, None] > 0, weights.reshape(256, -1) / seen.clip(1)[:, None], 0.3)
+        ones, both = refined.reshape(2, -1)
+        # Rare values mean what they say.
+        start = np.tile(squash(np.linspace(-12, 12, STEPS)), 256)
+        self.refined = (ones + 20 * start) / (both + 20)
+
+    def log10(self, texts: list[tuple[bytes, int]]) -> np.ndarray:
+        """The log10 probability of each text."""
+        total = np.zeros(len(texts))
+        for piece in pieces(texts):
+            owner = piece[1][piece[1] >= 0]
+            for slots, gate, bit in bits(*piece):
+                mixed = np.einsum("cn,nc->n", self.inputs.take(slots), self.weights[gate]).clip(-12, 12)
+                p = (3 * squash(mixed) + self.refined[place(mixed, gate)]) / 4
+                p = p.clip(1e-6, 1 - 1e-6)
+                total += np.bincount(owner, np.log10(np.where(bit == 1, p, 1 - p)), len(texts))
+        return total
