@@ -5,7 +5,7 @@ case-sensitively after trimming; the measure map is ordered and its order is the
 order in which measures are reported.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -40,9 +40,23 @@ class FeedContract:
         """Contract columns that carry data, in a fixed order (no ordinal)."""
         return KEYS + tuple(m for m, _ in self.measures) + LABELS
 
+    @property
+    def optional_measures(self) -> tuple:
+        """Measures that a file may leave out; such a file keeps what is stored."""
+        return tuple(m for m in self.measure_names if m not in self.required)
+
     def measure_type(self, name: str) -> T.DataType:
         return dict(self.measures)[name]
 
+    def with_measure(self, name: str, dtype: T.DataType = T.DoubleType()) -> "FeedContract":
+        """This contract with one more optional measure, last in measure order."""
+        return replace(self, optional=(*self.optional, name), measures=(*self.measures, (name, dtype)))
+
+
+def carried_flag(measure: str) -> str:
+    """The column of delivered rows that tells whether their file carries an optional measure."""
+    return f"has_{measure.removesuffix('_usd')}"
+
 
 DEFAULT_CONTRACT = FeedContract()
 

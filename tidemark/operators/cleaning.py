@@ -1,10 +1,9 @@
 """Typed, trimmed feed rows, one per company and day of each file.
 
 Deduplication keeps the row that is last in file order (highest line number),
-not the one with the highest row ordinal, and keeps it whole.  It is an
-aggregation keyed on (file_id, name, asof) with ``max_by``, so Spark combines
-repeats on the map side before the shuffle; a company with a large share of
-all rows is spread over its many days.
+not the one with the highest row ordinal, and keeps it whole.  Only the keys
+and line numbers are grouped, in fixed-width hash aggregation; the few keys
+that repeat are then matched with the rows, which are not shuffled for it.
 """
 
 from pyspark.sql import DataFrame
@@ -19,33 +18,29 @@ def _blank_null(c: F.Column) -> F.Column:
     return F.when(v != "", v)
 
 
-def typed_rows(wide: DataFrame, contract: FeedContract = DEFAULT_CONTRACT) -> DataFrame:
-    """Every data row of the given (valid) files, trimmed and typed, repeats included."""
+def typed_fields(contract: FeedContract = DEFAULT_CONTRACT) -> list:
+    """The contract's data columns, trimmed and typed from the raw text of the same names."""
     measures = []
     for m, dtype in contract.measures:
         if m == "volume":
             measures.append(whole_number(_blank_null(F.col(m))).alias(m))
         else:
             measures.append(decimal_number(_blank_null(F.col(m)), dtype.simpleString()).alias(m))
-    return wide.select(
-        "file_id",
-        F.col("line_no").alias("seq"),
+    return [
         strip_text(F.col("name")).alias("name"),
         date_part(strip_text(F.col("asof"))).alias("asof"),
         *measures,
         strip_text(F.col("sector_level1")).alias("sector_level1"),
         strip_text(F.col("sector_level2")).alias("sector_level2"),
-    )
+    ]
 
 
 def clean_feed_rows(typed: DataFrame, contract: FeedContract = DEFAULT_CONTRACT) -> DataFrame:
     """One row per (file_id, name, asof): the whole row last in file order; seq is its line number."""
-    payload = ["seq", *contract.measure_names, "sector_level1", "sector_level2"]
-    last = typed.groupBy("file_id", "name", "asof").agg(
-        F.max_by(F.struct(*payload), "seq").alias("_row")
-    )
-    return last.select("file_id", F.col("_row.seq").alias("seq"), "name", "asof",
-                       *[F.col(f"_row.{c}").alias(c) for c in payload[1:]])
+    keys = ["file_id", "name", "asof"]
+    repeated = typed.groupBy(*keys).agg(F.max("seq").alias("_kept"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    rows = typed.join(repeated.drop("_n"), keys, "left").filter(F.col("_kept").isNull() | (F.col("seq") == F.col("_kept")))
+    return rows.select("file_id", "seq", "name", "asof", *contract.measure_names, "sector_level1", "sector_level2")
 
 
 def duplicate_company_days(typed: DataFrame) -> DataFrame:

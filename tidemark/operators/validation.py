@@ -18,7 +18,7 @@ from tidemark.functions.text import (
     strip_text,
     whole_number,
 )
-from tidemark.sources import feeds
+from tidemark.operators import cleaning
 
 
 def _sorted_csv(arr) -> F.Column:
@@ -76,27 +76,32 @@ def _field_ok(column: str, raw: F.Column, contract: FeedContract = DEFAULT_CONTR
     return raw.isNull() | (v == "") | is_decimal_text(v)
 
 
-def row_value_violations(wide: DataFrame, header_bad: DataFrame, hdr: DataFrame,
-                         contract: FeedContract = DEFAULT_CONTRACT) -> DataFrame:
-    """(file_id, line_no, column_name, value) for every contract field that cannot be typed.
+def checked_rows(wide: DataFrame, contract: FeedContract = DEFAULT_CONTRACT) -> DataFrame:
+    """Data rows typed for a load, with the fields that break a value rule.
 
-    Only files with a valid header are checked.  A measure column that the file
-    does not carry is not a field and is never a violation.
+    ``wide`` holds rows of files that keep the header contract.  ``violations`` is NULL for a
+    sound row, else the (column_name, value) of each field that cannot be typed.  A measure
+    that the file does not carry is NULL and never a violation.  ``padded_name`` tells whether
+    the name came with white space around it.
     """
-    ok_files = hdr.select("file_id", "clean_names").join(header_bad.select("file_id"), "file_id", "left_anti")
-    rows = wide.join(ok_files, "file_id")
-    checks = []
-    for c in contract.data_columns:
-        present = F.array_contains("clean_names", c)
-        bad = present & ~_field_ok(c, F.col(c), contract)
-        checks.append(F.when(bad, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))))
-    flagged = rows.select("file_id", "line_no", F.array_compact(F.array(*checks)).alias("_bad"))
-    flagged = flagged.filter(F.size("_bad") > 0)
-    return flagged.select("file_id", "line_no", F.explode("_bad").alias("_v")).select(
-        "file_id", "line_no", "_v.column_name", "_v.value"
+    checks = [F.when(~_field_ok(c, F.col(c), contract), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+              for c in contract.data_columns]
+    # Only a row with a violation pays for the list of them.
+    sound = F.greatest(*[check.isNotNull() for check in checks]) == F.lit(False)
+    return wide.select(
+        "file_id", F.col("line_no").alias("seq"), *cleaning.typed_fields(contract),
+        F.when(~sound, F.array_compact(F.array(*checks))).alias("violations"),
+        (strip_text(F.col("name")) != F.col("name")).alias("padded_name"),
     )
 
 
+def row_value_violations(checked: DataFrame) -> DataFrame:
+    """(file_id, line_no, column_name, value) for every contract field that cannot be typed."""
+    broken = checked.filter(F.col("violations").isNotNull())
+    return broken.select("file_id", F.col("seq").alias("line_no"), F.explode("violations").alias("_v")).select(
+        "file_id", "line_no", "_v.column_name", "_v.value")
+
+
 def rejected_files(files: DataFrame, header_bad: DataFrame, value_bad: DataFrame) -> DataFrame:
     """(file_id, path, reason, detail): every file a load cannot apply, with its first reason."""
     first_bad = value_bad.groupBy("file_id").agg(

@@ -10,8 +10,9 @@ The per-file frames (classification, headers, digests, rejections) have one
 row per landed file, whatever the number of lines, and every later step joins
 them, so each is computed once and written as a small table below the shared
 folder, then read back.  That cuts their lineage: later plans stay small, and
-a lost executor never recomputes the landing text behind them.  The line-level
-frames are never kept: they are read once per step from Parquet.
+a lost executor never recomputes the landing text behind them.  The text of
+data lines is parsed once: typed rows and their violations are written as one
+table, which validation, cleaning and quality checks read.
 """
 
 from __future__ import annotations
@@ -48,13 +49,14 @@ class FeedSet:
             ff = ff.filter(condition)
         if file_ids is not None:
             ids = [int(i) for i in file_ids]
+            # A list of ids reaches the Parquet scan, so other files are skipped.
             keep = F.col("file_id").isin(ids)
             return FeedSet(ff.filter(keep), self.feed_lines.filter(keep), self.sheet_cells.filter(keep), self.contract)
         chosen = ff.select("file_id").distinct()
         return FeedSet(ff, self.feed_lines.join(chosen, "file_id", "left_semi"),
                        self.sheet_cells.join(chosen, "file_id", "left_semi"), self.contract)
 
-    _KEPT = ("files", "headers", "signatures", "fingerprints", "rejected", "valid_files", "load_facts")
+    _KEPT = ("files", "headers", "signatures", "fingerprints", "checked", "rejected", "valid_files", "load_facts")
 
     def release(self) -> None:
         """Forget the kept per-file frames of this set."""
@@ -93,18 +95,21 @@ class FeedSet:
     def workbook_rows(self) -> DataFrame:
         return feeds.parse_workbook_rows(self.sheet_cells, self.files)
 
-    @cached_property
-    def wide(self) -> DataFrame:
-        return feeds.wide_rows_of(self.feed_lines, self.sheet_cells, self.files, self.headers, self.contract)
-
     # -- validation -------------------------------------------------------
     @cached_property
     def header_violations(self) -> DataFrame:
         return validation.header_contract_violations(self.headers, self.contract)
 
+    @cached_property
+    def checked(self) -> DataFrame:
+        """Every data row of the files that keep the header contract, typed, with its violations."""
+        headers = self.headers.join(self.header_violations.select("file_id"), "file_id", "left_anti")
+        wide = feeds.wide_rows_of(self.feed_lines, self.sheet_cells, self.files, headers, self.contract)
+        return self._kept(validation.checked_rows(wide, self.contract), "rows")
+
     @cached_property
     def value_violations(self) -> DataFrame:
-        return validation.row_value_violations(self.wide, self.header_violations, self.headers, self.contract)
+        return validation.row_value_violations(self.checked)
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -120,7 +125,8 @@ class FeedSet:
     @cached_property
     def typed(self) -> DataFrame:
         """Typed rows of valid files, repeats included; mktcap_usd is NULL where not delivered."""
-        return cleaning.typed_rows(self.wide.join(self.valid_files, "file_id", "left_semi"), self.contract)
+        rows = self.checked.join(self.valid_files, "file_id", "left_semi")
+        return rows.drop("violations", "padded_name")
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -9,7 +9,7 @@ a run computes the state the sequence of loads leads to in one set-based pass:
   earlier entry of the batch has the same digest; applied files get run ids in
   entry order;
 * per (company, day) the newest applied row gives volume and close, and the
-  newest applied row from a file that carries ``mktcap_usd`` gives market cap;
+  newest applied row from a file that carries an optional measure gives that;
   a measure a file does not carry keeps its stored value;
 * per company the newest applied row (run id, then line) gives the sector;
 * new sector pairs and names get the next ids, in order of first run and key.
@@ -29,17 +29,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.contract import COMPANIES_SCHEMA, DEFAULT_CONTRACT, SECTORS_SCHEMA, FeedContract
+from tidemark.contract import COMPANIES_SCHEMA, DEFAULT_CONTRACT, SECTORS_SCHEMA, FeedContract, carried_flag
 from tidemark.operators import cleaning
 from tidemark.operators.ranking import dense_position
 from tidemark.plans.audit import StoreIntegrityError, verify_store
 from tidemark.plans.feedset import FeedSet
-from tidemark.plans.store import Store, price_part
-from tidemark.sources.fingerprints import digest_lines
-
-MKTCAP = "mktcap_usd"
-#: Rows of a delivery that one digest covers.
-DIGEST_ROWS = 50_000
+from tidemark.plans.store import Manifest, Store, price_part
+from tidemark.session import fresh_dir
 
 
 class StopRequested(RuntimeError):
@@ -78,6 +74,16 @@ def feed_batch(feedset: FeedSet, order: DataFrame | None = None) -> Batch:
                  feedset.clean)
 
 
+def rows_digest(rows: DataFrame, columns) -> DataFrame:
+    """One row (sha256) that changes with any value, row or repeat of ``rows``.
+
+    Each row is hashed twice with its columns, and the hashes are added up, so every task
+    sums its own rows and their order doesn't matter: it is one of the columns.
+    """
+    sums = [F.coalesce(F.sum(F.xxhash64(F.lit(salt), *columns).cast("decimal(38,0)")), F.lit(0)) for salt in (1, 2)]
+    return rows.agg(F.sha2(F.concat_ws(" ", F.count(F.lit(1)), *sums), 256).alias("sha256"))
+
+
 def rows_batch(rows: DataFrame, file_id: int, path: str, entry_no: int = 1,
                contract: FeedContract = DEFAULT_CONTRACT) -> Batch:
     """A batch of one delivery given as typed rows rather than file text.
@@ -85,70 +91,104 @@ def rows_batch(rows: DataFrame, file_id: int, path: str, entry_no: int = 1,
     ``rows`` has ``seq`` (file order), name, asof (DATE), the measures it
     carries, and both sector labels.  Labels and names are trimmed and one row
     per (name, asof) is kept, as for files; a NULL key or label rejects the
-    delivery.  Its digest is taken over the rows in ``seq`` order, so the same
-    rows delivered again are skipped.
+    delivery.  Its digest covers all rows and their order, so the same rows
+    delivered again are skipped.
     """
     carried = [m for m in contract.measure_names if m in rows.columns]
     wide = rows.select(
-        F.lit(file_id).cast("bigint").alias("file_id"), F.col("seq").cast("bigint").alias("line_no"),
-        F.col("name"), F.col("asof").cast("string").alias("asof"),
+        F.col("seq").cast("bigint").alias("seq"), "name", F.col("asof").cast("string").alias("asof"),
         *[(F.col(m) if m in carried else F.lit(None)).cast("string").alias(m) for m in contract.measure_names],
-        F.col("sector_level1"), F.col("sector_level2"),
+        "sector_level1", "sector_level2",
     )
-    typed = cleaning.typed_rows(wide, contract)
-    text = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in wide.columns[2:]])
-    none = F.lit(0).cast("bigint")
-    # Ranges of rows are hashed side by side; the delivery's digest is that of their digests in order.
-    ranges = digest_lines(wide.select(F.expr(f"line_no div {DIGEST_ROWS}").alias("file_id"), none.alias("o1"),
-                                      F.col("line_no").alias("o2"), none.alias("o3"), text.alias("line")))
-    digest = digest_lines(ranges.select(F.lit(file_id).cast("bigint").alias("file_id"), none.alias("o1"),
-                                        F.col("file_id").alias("o2"), none.alias("o3"), F.col("sha256").alias("line")))
-    bad = wide.groupBy("file_id").agg(F.count_if(
-        F.col("name").isNull() | F.col("asof").isNull() | F.col("sector_level1").isNull()
-        | F.col("sector_level2").isNull()).alias("n"))
+    keys = [F.col(c).isNull() for c in ("name", "asof", "sector_level1", "sector_level2")]
+    typed = _stage(wide.select(
+        F.lit(file_id).cast("bigint").alias("file_id"), "seq", *cleaning.typed_fields(contract),
+        F.greatest(*keys).alias("_broken"),
+    ), fresh_dir(rows.sparkSession, "delivery"))
+    broken = typed.agg(F.coalesce(F.max("_broken"), F.lit(False)).alias("broken"))
     columns = ",".join(["name", "asof", *carried, "sector_level1", "sector_level2"])
-    entries = digest.join(bad, "file_id").select(
-        F.lit(entry_no).cast("bigint").alias("entry_no"), "file_id", F.lit(path).alias("path"),
-        (F.col("n") == 0).alias("valid"), "sha256", F.lit(columns).alias("source_columns"),
-        F.lit(",".join(carried)).alias("measures"),
+    typed = typed.drop("_broken")
+    entries = rows_digest(typed, typed.columns[1:]).join(broken).select(
+        F.lit(entry_no).cast("bigint").alias("entry_no"), F.lit(file_id).cast("bigint").alias("file_id"),
+        F.lit(path).alias("path"), (~F.col("broken")).alias("valid"), "sha256",
+        F.lit(columns).alias("source_columns"), F.lit(",".join(carried)).alias("measures"),
     )
     return Batch(entries, cleaning.clean_feed_rows(typed, contract))
 
 
-def apply_run(store: Store, batch: Batch, loaded_at=None, stop_at=None) -> int:
-    """Apply a batch of entries, in entry_no order, as one run; return the new version.
+def latest_values(rows: DataFrame, measures, optional) -> DataFrame:
+    """Per (name, asof) of delivered rows, each measure as the newest run that carries it left it.
+
+    ``_first`` and ``_last`` are the first and last delivering runs, and ``_run_<measure>`` is
+    the run an optional measure comes from, NULL if none carries it.
+    """
+    found = [F.min("run_id").alias("_first"), F.max("run_id").alias("_last")]
+    for c in measures:
+        run = F.when(F.col(carried_flag(c)), F.col("run_id")) if c in optional else F.col("run_id")
+        found += [F.max_by(c, run).alias(c), F.max(run).alias(f"_run_{c}")]
+    return rows.groupBy("name", "asof").agg(*found)
+
+
+def latest_sectors(rows: DataFrame) -> DataFrame:
+    """Per name of delivered rows, the labels of its newest row and the first run that holds it."""
+    per_run = rows.groupBy("name", "run_id", "sector_level1", "sector_level2").agg(F.max("seq").alias("seq"))
+    return per_run.groupBy("name").agg(
+        F.max_by(F.struct("sector_level1", "sector_level2"), F.struct("run_id", "seq")).alias("_s"),
+        F.min("run_id").alias("first_run_id"),
+    ).select("name", "_s.sector_level1", "_s.sector_level2", "first_run_id")
+
+
+def write_prices(store: Store, m: Manifest, prices: DataFrame, folder: str) -> dict:
+    """Write price rows laid out by part below ``folder``; returns the folder of each part written."""
+    n = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = prices.withColumn("_part", price_part(F.col("company_id"), F.col("asof"), m.buckets))
+    # Range partitioning splits a company with many rows over several tasks.
+    (laid_out.withColumn("_month", F.substring_index("_part", "/", 1)).withColumn("_bucket", F.substring_index("_part", "/", -1))
+     .drop("_part").repartitionByRange(n, "_month", "_bucket", "company_id", "asof")
+     .sortWithinPartitions("_month", "_bucket", "company_id", "asof")
+     .write.partitionBy("_month", "_bucket").parquet(folder))
+    written = {}
+    for month in store._fs.list_names(folder):
+        if month.startswith("_month="):
+            for bucket in store._fs.list_names(f"{folder}/{month}"):
+                written[f"{month[7:]}/{bucket[8:]}"] = f"{folder}/{month}/{bucket}"
+    return written
+
+
+def next_id(table: DataFrame, column: str) -> int:
+    return table.agg(F.coalesce(F.max(column), F.lit(0))).first()[0] + 1
+
+
+def stage_run(store: Store, batch: Batch, loaded_at=None, stop_at=None) -> Manifest | None:
+    """Write the tables a batch of entries leads to and return their manifest, without publishing it.
 
-    Returns the current version unchanged when no entry is applied.  ``stop_at``
-    names a step ("staged", "sectors", "companies", "prices", "ledger") after
-    which the run raises :class:`StopRequested` without publishing, to show
-    that an interrupted run leaves the published store as it was.
+    None if no entry is applied.  ``stop_at`` names a step of ``STEPS`` after
+    which the run raises :class:`StopRequested`.
     """
     spark = store.spark
     m = store.manifest()
-    version = m.version + 1
-    out = store.new_data_folder(version)
+    out = store.new_data_folder(m.version + 1)
     loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
+    optional = store.contract.optional_measures
 
     # --- which entries are applied, and their run ids -------------------
-    applied_sha = store.load_runs(m).select(F.col("source_sha256").alias("sha256"))
-    candidates = batch.entries.filter(F.col("valid")).join(applied_sha, "sha256", "left_anti")
+    known = store.load_runs(m).select(F.col("source_sha256").alias("sha256"), "run_id").union(
+        store.withdrawn(m).select("sha256", "run_id"))
+    candidates = batch.entries.filter(F.col("valid")).join(known, "sha256", "left_anti")
     firsts = candidates.groupBy("sha256").agg(F.min("entry_no").alias("entry_no"))
     applied = candidates.join(firsts, ["sha256", "entry_no"], "left_semi")
-    max_run = store.load_runs(m).agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("m")).first()["m"]
-    applied = dense_position(applied, ["entry_no"], "run_id", start=max_run + 1)
-    applied = applied.withColumn("has_mktcap", F.array_contains(F.split("measures", ","), MKTCAP))
-    applied = _stage(applied.select("run_id", "file_id", "path", "sha256", "source_columns", "has_mktcap"),
+    applied = dense_position(applied, ["entry_no"], "run_id", start=next_id(known, "run_id"))
+    flags = {c: F.array_contains(F.split("measures", ","), c).alias(carried_flag(c)) for c in optional}
+    applied = _stage(applied.select("run_id", "file_id", "path", "sha256", "source_columns", *flags.values()),
                      f"{out}/_staged_files")
-    summary = applied.agg(F.count(F.lit(1)).alias("n"), F.max(F.col("has_mktcap").cast("int")).alias("mk")).first()
-    if summary["n"] == 0:
-        return m.version
-    measures = list(m.measures)
-    if summary["mk"] and MKTCAP not in measures:
-        measures.append(MKTCAP)  # the column is added when first delivered
-
-    rows = batch.clean.join(applied.select("file_id", "run_id", "has_mktcap"), "file_id")
+    summary = applied.agg(F.count(F.lit(1)).alias("_n"), *[F.max(carried_flag(c)).alias(c) for c in optional]).first()
+    if summary["_n"] == 0:
+        return None
+    # An optional measure's column is added when a file first delivers it.
+    measures = [c for c in store.contract.measure_names if c not in optional or c in m.measures or summary[c]]
+
     rows_dir = f"{out}/deliveries"
-    rows = _stage(rows, rows_dir)
+    rows = _stage(batch.clean.join(applied.drop("path", "sha256", "source_columns"), "file_id"), rows_dir)
     if stop_at == "staged":
         raise StopRequested(stop_at)
 
@@ -156,79 +196,49 @@ def apply_run(store: Store, batch: Batch, loaded_at=None, stop_at=None) -> int:
     old_sectors = store.sectors(m)
     pairs = rows.groupBy("sector_level1", "sector_level2").agg(F.min("run_id").alias("first_run_id"))
     new_pairs = pairs.join(old_sectors, ["sector_level1", "sector_level2"], "left_anti")
-    max_sector = old_sectors.agg(F.coalesce(F.max("sector_id"), F.lit(0)).alias("m")).first()["m"]
     new_pairs = dense_position(new_pairs, ["first_run_id", "sector_level1", "sector_level2"], "sector_id",
-                               start=max_sector + 1)
-    sectors = old_sectors.unionByName(new_pairs.select(*SECTORS_SCHEMA.fieldNames()))
+                               start=next_id(old_sectors, "sector_id"))
     sectors_dir = f"{out}/sectors"
-    sectors.write.parquet(sectors_dir)
+    old_sectors.unionByName(new_pairs.select(*SECTORS_SCHEMA.fieldNames())).write.parquet(sectors_dir)
     sectors = spark.read.schema(SECTORS_SCHEMA).parquet(sectors_dir)
     if stop_at == "sectors":
         raise StopRequested(stop_at)
 
     # --- companies: insert new names, move sectors of known ones ---------
     old_companies = store.companies(m)
-    latest = rows.groupBy("name").agg(
-        F.max_by(F.struct("sector_level1", "sector_level2"), F.struct("run_id", "seq")).alias("_s"),
-        F.min("run_id").alias("first_run_id"),
-    ).select("name", "_s.sector_level1", "_s.sector_level2", "first_run_id")
-    latest = latest.join(sectors.select("sector_id", "sector_level1", "sector_level2"),
-                         ["sector_level1", "sector_level2"], "left")
+    latest = latest_sectors(rows).join(sectors.select("sector_id", "sector_level1", "sector_level2"),
+                                       ["sector_level1", "sector_level2"], "left")
     new_names = latest.join(old_companies, "name", "left_anti")
-    max_company = old_companies.agg(F.coalesce(F.max("company_id"), F.lit(0)).alias("m")).first()["m"]
-    new_names = dense_position(new_names, ["first_run_id", "name"], "company_id", start=max_company + 1)
+    new_names = dense_position(new_names, ["first_run_id", "name"], "company_id",
+                               start=next_id(old_companies, "company_id"))
     moved = old_companies.join(latest.select("name", F.col("sector_id").alias("_new_sector")), "name", "left")
     kept = moved.select("company_id", "name", F.coalesce("_new_sector", "sector_id").alias("sector_id"),
                         "first_run_id")
-    companies = kept.unionByName(new_names.select(*COMPANIES_SCHEMA.fieldNames()))
     companies_dir = f"{out}/companies"
-    companies.write.parquet(companies_dir)
+    kept.unionByName(new_names.select(*COMPANIES_SCHEMA.fieldNames())).write.parquet(companies_dir)
     companies = spark.read.schema(COMPANIES_SCHEMA).parquet(companies_dir)
     if stop_at == "companies":
         raise StopRequested(stop_at)
 
     # --- prices: merge the batch into the parts it touches ---------------
-    batch = rows.groupBy("name", "asof").agg(
-        F.max_by(F.struct("volume", "close_usd"), "run_id").alias("_vc"),
-        F.max_by(F.col(MKTCAP), F.when(F.col("has_mktcap"), F.col("run_id"))).alias("_mk"),
-        F.max(F.col("has_mktcap").cast("int")).alias("_has_mk"),
-        F.min("run_id").alias("_first"),
-        F.max("run_id").alias("_last"),
-    )
-    batch = batch.join(companies.select("company_id", "name"), "name", "left")
-    batch = batch.withColumn("_part", price_part(F.col("company_id"), F.col("asof"), m.buckets))
-    batch = _stage(batch.drop("name"), f"{out}/_staged_prices")
-    parts = [r["_part"] for r in batch.select("_part").distinct().collect()]  # at most years x buckets
-    if batch.filter(F.col("company_id").isNull() | F.col("asof").isNull()).limit(1).count():
+    delivered = latest_values(rows, measures, optional).join(companies.select("company_id", "name"), "name", "left")
+    delivered = delivered.withColumn("_part", price_part(F.col("company_id"), F.col("asof"), m.buckets))
+    delivered = _stage(delivered.drop("name"), f"{out}/_staged_prices")
+    parts = [r["_part"] for r in delivered.select("_part").distinct().collect()]  # at most months x buckets
+    if delivered.filter(F.col("company_id").isNull() | F.col("asof").isNull()).limit(1).count():
         raise StoreIntegrityError("the run has prices without a company or a day")
     old = store.prices(m, parts)
     for c in measures:
         if c not in old.columns:
             old = old.withColumn(c, F.lit(None).cast(store.contract.measure_type(c)))
-    o, b = old.alias("o"), batch.alias("b")
-    merged = o.join(b, ["company_id", "asof"], "full")
-    in_batch = F.col("b._last").isNotNull()
-    cols = [F.col("company_id"), F.col("asof")]
-    for c in measures:
-        if c == MKTCAP:
-            new = F.when(F.col("b._has_mk") == 1, F.col("b._mk")).otherwise(F.col(f"o.{c}"))
-        else:
-            new = F.when(in_batch, F.col(f"b._vc.{c}")).otherwise(F.col(f"o.{c}"))
-        cols.append(new.cast(store.contract.measure_type(c)).alias(c))
-    cols.append(F.coalesce(F.col("o.first_run_id"), F.col("b._first")).alias("first_run_id"))
-    cols.append(F.coalesce(F.col("b._last"), F.col("o.last_run_id")).alias("last_run_id"))
-    merged = merged.select(*cols).withColumn("_year", F.year("asof")).withColumn(
-        "_bucket", F.pmod(F.xxhash64("company_id"), F.lit(m.buckets)))
-    prices_dir = f"{out}/prices"
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitioning splits a company with many rows over several tasks.
-    (merged.repartitionByRange(n, "_year", "_bucket", "company_id", "asof")
-     .sortWithinPartitions("_year", "_bucket", "company_id", "asof")
-     .write.partitionBy("_year", "_bucket").parquet(prices_dir))
-    new_parts = dict(m.prices)
-    for p in parts:
-        year, bucket = p.split("/")
-        new_parts[p] = f"{prices_dir}/_year={year}/_bucket={bucket}"
+    merged = old.alias("o").join(delivered.alias("b"), ["company_id", "asof"], "full").select(
+        "company_id", "asof",
+        *[F.when(F.col(f"b._run_{c}").isNotNull(), F.col(f"b.{c}")).otherwise(F.col(f"o.{c}"))
+          .cast(store.contract.measure_type(c)).alias(c) for c in measures],
+        F.coalesce("o.first_run_id", "b._first").alias("first_run_id"),
+        F.coalesce("b._last", "o.last_run_id").alias("last_run_id"),
+    )
+    new_parts = m.prices | write_prices(store, m, merged, f"{out}/prices")
     if stop_at == "prices":
         raise StopRequested(stop_at)
 
@@ -247,17 +257,39 @@ def apply_run(store: Store, batch: Batch, loaded_at=None, stop_at=None) -> int:
     ledger.write.parquet(ledger_dir)
     if stop_at == "ledger":
         raise StopRequested(stop_at)
-
-    # Only parts that the merge wrote exist on disk; a part that had rows keeps them.
-    new = replace(
-        m, version=version, measures=measures, sectors=[sectors_dir], companies=[companies_dir],
-        load_runs=list(m.load_runs) + [ledger_dir], deliveries=list(m.deliveries) + [rows_dir],
-        prices=new_parts,
+    return replace(
+        m, version=m.version + 1, measures=measures, sectors=[sectors_dir], companies=[companies_dir],
+        load_runs=list(m.load_runs) + [ledger_dir], deliveries=list(m.deliveries) + [rows_dir], prices=new_parts,
     )
-    # Parts that this run left alone were checked when they were written.
-    verify_store(store, replace(new, prices={p: new_parts[p] for p in parts}))
-    store.publish(new)
-    return version
+
+
+def publish_run(store: Store, staged: Manifest) -> int:
+    """Check the constraints of staged tables and make them the current version, all at once.
+
+    Raises :class:`StoreIntegrityError` and publishes nothing if a constraint is
+    broken.  Price parts that the run left alone were checked when they were
+    written, so they are only read again if a company of theirs is gone.
+    """
+    m = store.manifest(staged.version - 1)
+    gone = store.companies(m).join(store.companies(staged), "company_id", "left_anti")
+    if gone.isEmpty():
+        changed = {p: folder for p, folder in staged.prices.items() if m.prices.get(p) != folder}
+        verify_store(store, replace(staged, prices=changed))
+    else:
+        verify_store(store, staged)
+    store.publish(staged)
+    return staged.version
+
+
+def apply_run(store: Store, batch: Batch, loaded_at=None, stop_at=None) -> int:
+    """Apply a batch of entries, in entry_no order, as one run; return the new version.
+
+    Returns the current version unchanged when no entry is applied.  With
+    ``stop_at``, the run is interrupted after that step of ``STEPS``, which
+    leaves the published store as it was.
+    """
+    staged = stage_run(store, batch, loaded_at, stop_at)
+    return store.manifest().version if staged is None else publish_run(store, staged)
 
 
 def load_files(store: Store, feedset: FeedSet, files_per_run: int | None = None, loaded_at=None,

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import utc_day
-from tidemark.functions.text import strip_text
 from tidemark.plans import audit
 from tidemark.plans.feedset import FeedSet
 from tidemark.plans.store import Store
@@ -43,12 +42,9 @@ def quality_alerts(store: Store, fs: FeedSet, late_days: int = 10, raise_alerts:
     """
     ledger = store.load_runs().select("run_id", "file_id")
     landed = fs.files.select("file_id", utc_day(F.col("landed_at")).alias("_landed_day"))
-    raw = fs.wide.join(ledger.select("file_id"), "file_id", "left_semi").groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.count_if(F.col("name").isNotNull() & (strip_text(F.col("name")) != F.col("name"))).alias("padded_names"),
-    )
-    clean = fs.clean.join(ledger.select("file_id"), "file_id", "left_semi").join(landed, "file_id").groupBy(
-        "file_id").agg(
+    raw = fs.checked.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count_if("padded_name").alias("padded_names"))
+    clean = store.deliveries().join(landed, "file_id").groupBy("file_id").agg(
         F.count(F.lit(1)).alias("_clean"),
         F.count_if(F.col("volume") == 0).alias("zero_volume_rows"),
         F.count_if(F.col("volume").isNull()).alias("null_volume_rows"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.plans.store import Store
+from tidemark.plans.store import Store, parts_between
 
 MEASURES = ("volume", "close_usd", "mktcap_usd")
 
@@ -32,11 +32,11 @@ def is_finite(c: F.Column) -> F.Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
 
 
-def prices_full(store: Store, m=None) -> DataFrame:
-    """Stored prices with every contract measure; mktcap_usd is NULL before it was delivered."""
+def prices_full(store: Store, m=None, parts=None) -> DataFrame:
+    """Stored prices with every contract measure; an optional one is NULL before it was delivered."""
     m = m or store.manifest()
-    p = store.prices(m)
-    for c in MEASURES:
+    p = store.prices(m, parts)
+    for c in store.contract.measure_names:
         if c not in p.columns:
             p = p.withColumn(c, F.lit(None).cast(store.contract.measure_type(c)))
     return p
@@ -53,7 +53,7 @@ def stored_prices(store: Store) -> DataFrame:
     m = store.manifest()
     p = prices_full(store, m)
     return p.join(company_labels(store, m), "company_id").select(
-        "name", "asof", "volume", "close_usd", "mktcap_usd", "sector_level1", "sector_level2"
+        "name", "asof", *store.contract.measure_names, "sector_level1", "sector_level2"
     )
 
 
@@ -133,7 +133,8 @@ def top_returns_per_sector(store: Store, k: int = 3) -> DataFrame:
 
 def period_return(store: Store, start: str = "2023-01-02", end: str = "2024-12-31") -> DataFrame:
     m = store.manifest()
-    p = store.prices(m).filter(F.col("asof").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    p = store.prices(m, parts_between(m, start, end)).filter(
+        F.col("asof").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     agg = p.groupBy("company_id").agg(
         F.min("asof").alias("first_asof"), F.max("asof").alias("last_asof"),
         F.min_by("close_usd", "asof").alias("first_close"), F.max_by("close_usd", "asof").alias("last_close"),
@@ -222,7 +223,7 @@ def price_on_date(store: Store, name: str = "Orion Lattice Holdings Class A", as
     m = store.manifest()
     wanted = name.strip()
     company = store.companies(m).filter(F.col("name") == F.lit(wanted)).select("company_id", "name")
-    p = prices_full(store, m).filter(F.col("asof") == F.lit(asof).cast("date"))
+    p = prices_full(store, m, parts_between(m, asof, asof)).filter(F.col("asof") == F.lit(asof).cast("date"))
     return p.join(company, "company_id").select("name", "asof", "close_usd", "volume", "mktcap_usd")
 
 

@@ -7,13 +7,16 @@ read the newest manifest, so they see the store after some number of whole
 loads and never part of one.  A load that stops before publishing leaves only
 unreferenced folders behind, which block nothing: its retry writes fresh ones.
 
-Prices are laid out in parts keyed by the year of ``asof`` and a hash bucket of
+Prices are laid out in parts keyed by the month of ``asof`` and a hash bucket of
 ``company_id``; a load rewrites only the parts its rows fall in and the new
 manifest keeps pointing at the untouched parts of older versions.  Sectors and
 companies are dimensions with one row per label pair or name and are rewritten
 whole.  The ledger is append-only: each load adds one folder.  So is the
 *deliveries* table: the clean rows each run applied, tagged with their run id,
 which audit reports (lineage, restatements, sector history) replay on read.
+
+Content can be *withdrawn*: its ledger rows move to the table of that name, its
+delivered rows are no longer read, and it is never applied again.
 """
 
 from __future__ import annotations
@@ -26,35 +29,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.contract import COMPANIES_SCHEMA, DEFAULT_CONTRACT, LEDGER_SCHEMA, SECTORS_SCHEMA
+from tidemark.contract import COMPANIES_SCHEMA, DEFAULT_CONTRACT, LEDGER_SCHEMA, SECTORS_SCHEMA, carried_flag
 
 TABLES = ("sectors", "companies", "prices", "load_runs")
 
-DELIVERIES_SCHEMA = T.StructType([
-    T.StructField("file_id", T.LongType(), True),
-    T.StructField("seq", T.LongType(), True),
-    T.StructField("name", T.StringType(), True),
-    T.StructField("asof", T.DateType(), True),
-    T.StructField("volume", T.LongType(), True),
-    T.StructField("close_usd", T.DoubleType(), True),
-    T.StructField("mktcap_usd", T.DoubleType(), True),
-    T.StructField("sector_level1", T.StringType(), True),
-    T.StructField("sector_level2", T.StringType(), True),
+WITHDRAWN_SCHEMA = T.StructType([
+    T.StructField("sha256", T.StringType(), False),
     T.StructField("run_id", T.LongType(), True),
-    T.StructField("has_mktcap", T.BooleanType(), True),
+    T.StructField("file_id", T.LongType(), True),
+    T.StructField("withdrawn_at", T.TimestampType(), False),
 ])
 
 
 @dataclass
 class Manifest:
     version: int = 0
-    buckets: int = 8
+    buckets: int = 1
     measures: list = field(default_factory=lambda: ["volume", "close_usd"])
     sectors: list = field(default_factory=list)
     companies: list = field(default_factory=list)
     load_runs: list = field(default_factory=list)
     deliveries: list = field(default_factory=list)
-    prices: dict = field(default_factory=dict)  # "year/bucket" -> folder
+    withdrawn: list = field(default_factory=list)
+    prices: dict = field(default_factory=dict)  # "month/bucket" -> folder
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True)
@@ -118,9 +115,13 @@ class StoreConflict(RuntimeError):
 
 
 class Store:
-    """A store rooted at a folder; created empty on first publication."""
+    """A store rooted at a folder; created empty on first publication.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8, contract=DEFAULT_CONTRACT):
+    ``buckets`` splits each month of prices by company, so that a load rewrites
+    less; choose it so that a part holds some hundred megabytes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 1, contract=DEFAULT_CONTRACT):
         self.spark = spark
         self.root = root.rstrip("/")
         self.contract = contract
@@ -153,6 +154,17 @@ class Store:
         if not self._fs.publish(tmp, f"{self._log}/{manifest.version:012d}.json"):
             raise StoreConflict(f"version {manifest.version} of {self.root} was published by another load")
 
+    def branch(self, root: str, version: int | None = None, contract=None) -> "Store":
+        """A new store that starts from a published version of this one.
+
+        No table is copied: both stores read the same folders, and each load adds its own.
+        """
+        other = Store(self.spark, root, self._default_buckets, contract or self.contract)
+        m = self.manifest(version)
+        if m.version:
+            other.publish(m)
+        return other
+
     # -- reading ----------------------------------------------------------
     def prices_schema(self, m: Manifest) -> T.StructType:
         fields = [T.StructField("company_id", T.LongType(), False), T.StructField("asof", T.DateType(), False)]
@@ -162,7 +174,7 @@ class Store:
 
     def _read(self, paths, schema: T.StructType) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         return self.spark.read.schema(schema).parquet(*paths)
 
     def sectors(self, m: Manifest | None = None) -> DataFrame:
@@ -178,16 +190,27 @@ class Store:
         return self._read(m.load_runs, LEDGER_SCHEMA)
 
     def deliveries(self, m: Manifest | None = None) -> DataFrame:
-        """The clean rows every published run applied, with run_id and has_mktcap."""
+        """The clean rows every published run applied, with run_id and a flag for each optional
+        measure (``has_mktcap``) that tells whether the file carries it."""
+        m = m or self.manifest()
+        schema = T.StructType().add("file_id", "long").add("seq", "long").add("name", "string").add("asof", "date")
+        for measure, dtype in self.contract.measures:
+            schema = schema.add(measure, dtype)
+        schema = schema.add("sector_level1", "string").add("sector_level2", "string").add("run_id", "long")
+        for measure in self.contract.optional_measures:
+            schema = schema.add(carried_flag(measure), "boolean")
+        rows = self._read(m.deliveries, schema)
+        if m.withdrawn:
+            rows = rows.join(self.withdrawn(m).select("run_id"), "run_id", "left_anti").select(*schema.fieldNames())
+        return rows
+
+    def withdrawn(self, m: Manifest | None = None) -> DataFrame:
+        """Content that was taken back and stays blocked, with the run that had applied it, if any."""
         m = m or self.manifest()
-        schema = DELIVERIES_SCHEMA
-        if self.contract.exact_money:
-            schema = T.StructType([T.StructField(f.name, self.contract.measure_type(f.name), True)
-                                   if f.name in ("close_usd", "mktcap_usd") else f for f in schema.fields])
-        return self._read(m.deliveries, schema)
+        return self._read(m.withdrawn, WITHDRAWN_SCHEMA)
 
     def prices(self, m: Manifest | None = None, parts=None) -> DataFrame:
-        """Stored prices; ``parts`` limits the read to some "year/bucket" parts."""
+        """Stored prices; ``parts`` limits the read to some "month/bucket" parts."""
         m = m or self.manifest()
         keys = sorted(m.prices) if parts is None else sorted(p for p in parts if p in m.prices)
         return self._read([m.prices[k] for k in keys], self.prices_schema(m))
@@ -201,6 +224,11 @@ class Store:
 
 
 def price_part(company_id: F.Column, asof: F.Column, buckets: int) -> F.Column:
-    """The "year/bucket" part a price row belongs to."""
+    """The "month/bucket" part a price row belongs to, such as ``2024-03/0``."""
     bucket = F.pmod(F.xxhash64(company_id), F.lit(buckets))
-    return F.concat_ws("/", F.year(asof).cast("string"), bucket.cast("string"))
+    return F.concat_ws("/", F.date_format(asof, "yyyy-MM"), bucket.cast("string"))
+
+
+def parts_between(m: Manifest, first: str, last: str) -> list:
+    """The stored parts with days from ``first`` to ``last`` (``yyyy-MM-dd`` texts)."""
+    return [p for p in m.prices if first[:7] <= p.split("/")[0] <= last[:7]]

@@ -153,7 +153,7 @@ def wide_rows(feed_lines, sheet_cells, files, contract: FeedContract = DEFAULT_C
 
 
 def wide_rows_of(feed_lines, sheet_cells, files, hdr: DataFrame, contract: FeedContract = DEFAULT_CONTRACT) -> DataFrame:
-    """wide_rows with the headers already read."""
+    """wide_rows of the files in ``hdr``, whose headers are already read."""
     columns = contract.data_columns
     at = _positions(hdr, columns)
 
@@ -167,7 +167,7 @@ def wide_rows_of(feed_lines, sheet_cells, files, hdr: DataFrame, contract: FeedC
     )
 
     # Workbooks: label every data cell with its cleaned header name, then pivot per row.
-    cells = workbook_cells(sheet_cells, files)
+    cells = workbook_cells(sheet_cells, files).join(hdr.select("file_id"), "file_id", "left_semi")
     names = hdr.select("file_id", F.posexplode("clean_names").alias("_pos", "_name")).select(
         "file_id", (F.col("_pos") + 1).cast("bigint").alias("col_no"), "_name"
     )

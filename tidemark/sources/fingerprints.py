@@ -4,12 +4,13 @@ The digest of a file is the SHA-256 of its content as bytes: for a CSV file its
 lines joined with line feeds, for a workbook one tab-separated line per cell of
 every sheet.  SHA-256 is a sequential function of the bytes, so each file is
 hashed by one task; that task streams the file's lines in order through an
-incremental hasher, holding one Arrow batch in memory rather than the file.
+incremental hasher, one Arrow batch at a time.
 """
 
 import hashlib
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,30 +41,31 @@ def digest_lines(lines: DataFrame) -> DataFrame:
     """
     # Defined here so it travels to the tasks by value.
     def _hash_sorted(batches):
-        """Hash runs of lines sorted by file; emits one row per file, after its last line."""
+        """Hash runs of lines sorted by file, a run of a batch at once; emits one row per file."""
         current, digest, size = None, None, 0
         for batch in batches:
-            ids = batch["file_id"].to_numpy()
-            lines = batch["line"].tolist()
-            out_ids, out_sha, out_n = [], [], []
-            for fid, line in zip(ids, lines):
-                if fid != current:
+            ids = batch.column(0).to_numpy()
+            lines = batch.column(1).cast(pa.large_string())
+            _, offsets, data = lines.buffers()
+            offsets, data = np.frombuffer(offsets, np.int64)[lines.offset :], memoryview(data or b"")
+            starts = np.flatnonzero(np.diff(ids, prepend=~ids[:1])) if len(ids) else []
+            done = []
+            for start, end in zip(starts, [*starts[1:], len(ids)]):
+                if ids[start] != current:
                     if current is not None:
-                        out_ids.append(current)
-                        out_sha.append(digest.hexdigest())
-                        out_n.append(size)
-                    current, digest, size = fid, hashlib.sha256(), 0
-                data = line.encode("utf-8") + b"\n"
-                digest.update(data)
-                size += len(data)
-            if out_ids:
-                yield pd.DataFrame({"file_id": out_ids, "sha256": out_sha, "n_bytes": out_n})
+                        done.append((current, digest.hexdigest(), size))
+                    current, digest, size = ids[start], hashlib.sha256(), 0
+                digest.update(data[offsets[start] : offsets[end]])
+                size += int(offsets[end] - offsets[start])
+            if done:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], names)
         if current is not None:
-            yield pd.DataFrame({"file_id": [current], "sha256": [digest.hexdigest()], "n_bytes": [size]})
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (current, digest.hexdigest(), size)], names)
 
+    names = ["file_id", "sha256", "n_bytes"]
     n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = lines.repartition(n, "file_id").sortWithinPartitions("file_id", "o1", "o2", "o3")
-    return ordered.select("file_id", "line").mapInPandas(
+    return ordered.select("file_id", F.concat(F.coalesce("line", F.lit("")), F.lit("\n")).alias("line")).mapInArrow(
         _hash_sorted, "file_id bigint, sha256 string, n_bytes bigint"
     )
 
