@@ -120,16 +120,19 @@ def read_files(root: str):
     return out
 
 
-def check_and_clean(header, rows):
-    """(reason, detail, clean rows {(name, asof): (seq, values)}, measures) for one readable file."""
+def check_and_clean(header, rows, extra=()):
+    """(reason, detail, clean rows {(name, asof): (seq, values)}, measures) for one readable file.
+
+    ``extra`` names measures that the contract allows besides the usual ones.
+    """
     names = [strip(n or "") for n in header]
     missing = sorted(set(REQUIRED) - set(names))
-    unknown = sorted(set(names) - set(ALLOWED))
+    unknown = sorted(set(names) - set(ALLOWED) - set(extra))
     if missing:
         return "required", ",".join(missing), None, None
     if unknown:
         return "unrecognized", ",".join(unknown), None, None
-    pos = {c: names.index(c) for c in REQUIRED + ["mktcap_usd"] if c in names}
+    pos = {c: names.index(c) for c in [*REQUIRED, "mktcap_usd", *extra] if c in names}
     bad = []
     typed = []
     for no, fields in rows:
@@ -165,21 +168,28 @@ def check_and_clean(header, rows):
         mk = None if mk in (None, "") else float(mk)
         key = (rec["name"], parse_date(rec["asof"]))
         if key not in clean or clean[key][0] < no:
-            clean[key] = (no, vol, close, mk, rec["sector_level1"], rec["sector_level2"])
+            more = [float(rec[c]) if rec.get(c) else None for c in extra]
+            clean[key] = (no, vol, close, mk, rec["sector_level1"], rec["sector_level2"], *more)
     measures = [m for m in MEASURES if m in pos]
     return None, None, clean, measures
 
 
-def replay(root: str):
-    """Load every file in order; returns (prices, companies, sectors, ledger, rejected)."""
+def replay(root: str, files=None, extra=()):
+    """Load every file in order; returns (prices, companies, sectors, ledger, rejected).
+
+    ``files`` replaces the files read from ``root``.  ``extra`` names measures that a second
+    load of all files allows besides the usual ones.
+    """
     prices, companies, sectors, ledger, rejected = {}, {}, {}, [], {}
     applied = set()
     run_id = 0
-    for file_id, path, status, reader, header, rows, sha in read_files(root):
+    files = read_files(root) if files is None else files
+    for number, (file_id, path, status, reader, header, rows, sha) in enumerate([*files, *(files if extra else [])]):
+        allowed = extra if number >= len(files) else ()
         if status != "readable":
             rejected[file_id] = (status, None)
             continue
-        reason, detail, clean, measures = check_and_clean(header, rows)
+        reason, detail, clean, measures = check_and_clean(header, rows, allowed)
         if reason:
             rejected[file_id] = (reason, detail)
             continue
@@ -188,7 +198,7 @@ def replay(root: str):
         applied.add(sha)
         run_id += 1
         last_sector = {}
-        for (name, asof), (seq, vol, close, mk, s1, s2) in clean.items():
+        for (name, asof), (seq, vol, close, mk, s1, s2, *more) in clean.items():
             sectors.setdefault((s1, s2), run_id)
             if name not in last_sector or last_sector[name][0] < seq:
                 last_sector[name] = (seq, (s1, s2))
@@ -197,6 +207,7 @@ def replay(root: str):
             new["volume"], new["close_usd"] = vol, close
             if "mktcap_usd" in measures:
                 new["mktcap_usd"] = mk
+            new |= {c: v for c, v in zip(allowed, more) if c in map(strip, header)}
             prices[(name, asof)] = new
         for name, (_, pair) in last_sector.items():
             first = companies.get(name, (None, run_id))[1]

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import actions, audit, load, materialized, monitoring, names, reports, sketches
-from tidemark.contract import EXACT_MONEY_CONTRACT
+from tidemark.plans import actions, analytics, audit, channels, entities, load, materialized, month_ends, monitoring
+from tidemark.plans import names, reports, sketches, withdraw
+from tidemark.contract import DEFAULT_CONTRACT, EXACT_MONEY_CONTRACT
 from tidemark.plans.feedset import FeedSet
 from tidemark.plans.store import Store
 from tidemark.session import fresh_dir, read_table
@@ -236,8 +237,19 @@ def store_integrity_report(spark, root) -> DataFrame:
     return audit.verify_store(loaded_store(spark, root))
 
 
-def tombstone_absent_rows(spark, root) -> DataFrame:
-    return audit.tombstone_absent_rows(loaded_store(spark, root))
+def tombstone_absent_rows(spark, root, full_feeds=("history_desk",)) -> DataFrame:
+    """Stored days that a later full history, delivered by one of ``full_feeds``, leaves out."""
+    files = feedset(spark, root).files.where(F.col("feed").isin(*full_feeds))
+    return audit.tombstone_absent_rows(loaded_store(spark, root), files)
+
+
+def month_end_reports(spark, root) -> DataFrame:
+    """The return report as it stood at the end of every month."""
+    return month_ends.month_end_reports(loaded_store(spark, root), feedset(spark, root).files)
+
+
+def cross_feed_breaks(spark, root) -> DataFrame:
+    return channels.cross_feed_breaks(loaded_store(spark, root), feedset(spark, root).files)
 
 
 # -- operations --------------------------------------------------------------
@@ -257,6 +269,19 @@ def landing_capture(spark, root) -> DataFrame:
     return monitoring.landing_capture(feedset(spark, root))
 
 
+# -- risk, indexes and peers ------------------------------------------------
+def company_risk(spark, root) -> DataFrame:
+    return analytics.company_risk(loaded_store(spark, root))
+
+
+def sector_index(spark, root) -> DataFrame:
+    return analytics.sector_index(loaded_store(spark, root))
+
+
+def peer_correlations(spark, root) -> DataFrame:
+    return analytics.peer_correlations(loaded_store(spark, root))
+
+
 # -- approximate summaries ---------------------------------------------------
 def approx_distinct_companies_by_day(spark, root) -> DataFrame:
     return sketches.approx_distinct_companies_by_day(loaded_store(spark, root))
@@ -283,6 +308,10 @@ def total_return_index(spark, root) -> DataFrame:
     return actions.total_return_index(loaded_store(spark, root), read_table(spark, root, "corporate_actions"))
 
 
+def split_basis_check(spark, root) -> DataFrame:
+    return actions.split_basis_check(loaded_store(spark, root), read_table(spark, root, "corporate_actions"))
+
+
 # -- company names -----------------------------------------------------------
 def _store_names(spark, root) -> DataFrame:
     return loaded_store(spark, root).companies().select("name")
@@ -310,6 +339,11 @@ def name_match_model(spark, root) -> DataFrame:
     return names.name_match_model(decisions, fresh_dir(spark, "name-model"))
 
 
+def conformed_prices(spark, root) -> DataFrame:
+    """One clean price history per entity, whatever its spellings."""
+    return entities.conformed_prices(loaded_store(spark, root), latest_review_decisions(spark, root))
+
+
 # -- other ways to run the load ----------------------------------------------
 def resume_after_stop(spark, root) -> DataFrame:
     """Stop a load at every step of a run, check nothing became visible, then finish it.
@@ -355,3 +389,20 @@ def materialized_report_refresh(spark, root) -> DataFrame:
     report = materialized.ReturnReport(store, fresh_dir(spark, "return-report"))
     load.load_files(store, fs, files_per_run=1, after_run=report.refresh)
     return report.read()
+
+
+def withdraw_files(spark, root, feed: str = "manual_upload") -> DataFrame:
+    """Load all files, then take back the content of every file of one feed; the prices that are left."""
+    fs = feedset(spark, root)
+    store = loaded_store(spark, root).branch(fresh_dir(spark, "withdrawn-store"))
+    files = fs.files.where(F.col("feed") == feed)
+    withdraw.withdraw(store, fs.fingerprints.join(files, "file_id", "left_semi"))
+    return reports.stored_prices(store)
+
+
+def promote_new_measure(spark, root, measure: str = "dividend") -> DataFrame:
+    """Load all files, then allow one more measure and load the files that were rejected only for carrying it."""
+    contract = DEFAULT_CONTRACT.with_measure(measure)
+    store = loaded_store(spark, root).branch(fresh_dir(spark, "promoted-store"), contract=contract)
+    load.load_files(store, FeedSet.read(spark, root, contract))
+    return reports.stored_prices(store)

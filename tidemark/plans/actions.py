@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip_text
-from tidemark.plans.reports import company_labels
+from tidemark.plans.reports import company_labels, is_finite, previous_in_series
 from tidemark.plans.store import Store
 
 
@@ -32,12 +32,18 @@ def _stored_names(store: Store, m) -> DataFrame:
     return store.companies(m).select("company_id", F.col("name").alias("company"))
 
 
+def stored_splits(store: Store, actions: DataFrame, m=None) -> DataFrame:
+    """(company_id, name, ex_date, ratio): each distinct confirmed split of a stored company."""
+    names = _stored_names(store, m or store.manifest())
+    confirmed = actions.filter(F.col("action").isin("split", "reverse_split") & (F.col("status") == "confirmed"))
+    return confirmed.select(strip_text(F.col("company")).alias("company"), "ex_date", "ratio").distinct().join(
+        names, "company").select("company_id", F.col("company").alias("name"), "ex_date", "ratio")
+
+
 def split_adjusted_prices(store: Store, actions: DataFrame) -> DataFrame:
     """Per stored company-day: the product of later split ratios, and close and volume adjusted by it."""
     m = store.manifest()
-    splits = (actions.filter(F.col("action").isin("split", "reverse_split") & (F.col("status") == "confirmed"))
-              .select(strip_text(F.col("company")).alias("company"), "ex_date", "ratio").distinct()
-              .join(_stored_names(store, m), "company"))
+    splits = stored_splits(store, actions, m)
     # factor that applies to days before each split date: product of that split and all later ones
     w = Window.partitionBy("company_id").orderBy(F.desc("ex_date")).rowsBetween(Window.unboundedPreceding, 0)
     per_date = splits.groupBy("company_id", "ex_date").agg(F.product("ratio").alias("_r"))
@@ -55,6 +61,31 @@ def split_adjusted_prices(store: Store, actions: DataFrame) -> DataFrame:
         (F.col("volume").cast("double") * factor).alias("adj_volume"))
 
 
+def split_basis_check(store: Store, actions: DataFrame) -> DataFrame:
+    """Per split: whether the stored history before it is already restated.
+
+    (name, ex_date, ratio, close_before, close_from, status, mixed_days).  The closes are those
+    of the nearest days with a positive close on both sides of the ex date.  ``status`` is
+    'restated' if they lie closer together as stored than after dividing by the ratio, else
+    'unadjusted', and 'open' without one of them.  ``mixed_days`` counts earlier days on which
+    the close jumps by more than half the split, up or down.
+    """
+    m = store.manifest()
+    ratio = F.col("ratio")
+    splits = stored_splits(store, actions, m).where(is_finite(ratio) & (ratio > 0) & (ratio != 1))
+    p = store.prices(m).where(is_finite(F.col("close_usd")) & (F.col("close_usd") > 0))
+    p = previous_in_series(p.select("company_id", "asof", "close_usd"), "close_usd")
+    before = F.col("asof") < F.col("ex_date")
+    jump = F.abs(F.ln(F.col("close_usd") / F.col("prev_close_usd"))) > F.abs(F.ln(ratio)) / 2
+    found = splits.join(p, "company_id", "left").groupBy("company_id", "name", "ex_date", "ratio").agg(
+        F.max_by("close_usd", F.when(before, F.col("asof"))).alias("close_before"),
+        F.min_by("close_usd", F.when(~before, F.col("asof"))).alias("close_from"),
+        F.count_if(before & jump).alias("mixed_days"))
+    step = F.col("close_before") / F.col("close_from")
+    status = F.when(step.isNull(), "open").when(F.abs(F.ln(step)) <= F.abs(F.ln(step / ratio)), "restated").otherwise("unadjusted")
+    return found.select("name", "ex_date", "ratio", "close_before", "close_from", status.alias("status"), "mixed_days")
+
+
 def total_return_index(store: Store, actions: DataFrame) -> DataFrame:
     """Per company and stored day with a close: an index that reinvests cash dividends.
 

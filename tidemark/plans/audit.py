@@ -149,7 +149,11 @@ def measure_arrival(store: Store) -> DataFrame:
 
 
 class StoreIntegrityError(RuntimeError):
-    """A published store breaks one of its constraints."""
+    """A store breaks its constraints; ``violations`` counts the offending rows of each failed check."""
+
+    def __init__(self, message: str, violations: dict | None = None):
+        super().__init__(message)
+        self.violations = violations or {}
 
 
 def store_integrity_report(store: Store, m=None) -> DataFrame:
@@ -213,9 +217,9 @@ def verify_store(store: Store, m=None) -> DataFrame:
     """The integrity report, raising :class:`StoreIntegrityError` if any check fails."""
     report = store_integrity_report(store, m)
     rows = report.collect()  # one row per check
-    bad = [(r["check_name"], r["violations"]) for r in rows if r["violations"]]
+    bad = {r["check_name"]: r["violations"] for r in rows if r["violations"]}
     if bad:
-        raise StoreIntegrityError(f"store {store.root} breaks its constraints: {bad}")
+        raise StoreIntegrityError(f"store {store.root} breaks its constraints: {bad}", bad)
     return store.spark.createDataFrame(rows, report.schema)
 
 
@@ -225,26 +229,25 @@ def alert(kind: str, rows: DataFrame, describe) -> None:
         log.warning("%s: %s", kind, describe(r))
 
 
-def tombstone_absent_rows(store: Store) -> DataFrame:
-    """Stored price rows that a later delivery for the same company no longer contains.
+def tombstone_absent_rows(store: Store, full_files: DataFrame) -> DataFrame:
+    """Stored price rows that a later full delivery for the same company no longer contains.
 
-    Each load is treated as a full source for the dates it covers: per
-    (company, run) the range from its earliest to its latest delivered asof.  A
-    stored row is marked when a load after the last one that delivered it
-    covers its date but leaves it out.  The join matches rows only to the loads
-    whose range holds their date, so its size follows the deliveries.
+    ``full_files (file_id)`` are deliveries that hold a company's whole history between their
+    first and last day for it; other files only add or correct days and remove nothing.  A
+    stored row is marked when a full delivery after the last load that held it covers its day
+    but leaves it out.  Days and deliveries are matched by month, so a company's days meet
+    only the deliveries around them.
     Returns (name, asof, last_run_id, tombstoned_by_run, tombstoned_by_file).
     """
     m = store.manifest()
     names = store.companies(m).select("company_id", "name")
-    spans = store.deliveries(m).groupBy("name", "run_id", "file_id").agg(
-        F.min("asof").alias("_lo"), F.max("asof").alias("_hi")).join(names, "name")
-    p = store.prices(m).select("company_id", "asof", "last_run_id")
-    hits = p.join(spans, (p.company_id == spans.company_id) & (spans.run_id > p.last_run_id)
-                  & p.asof.between(spans._lo, spans._hi)).select(
-        p.company_id, p.asof, p.last_run_id, spans.run_id, spans.file_id)
+    full = store.deliveries(m).join(full_files.select("file_id"), "file_id", "left_semi")
+    spans = full.groupBy("name", "run_id", "file_id").agg(F.min("asof").alias("_lo"), F.max("asof").alias("_hi"))
+    months = F.sequence(F.trunc("_lo", "month"), F.trunc("_hi", "month"), F.expr("INTERVAL 1 MONTH"))
+    spans = spans.join(names, "name").select("company_id", "run_id", "file_id", "_lo", "_hi", F.explode(months).alias("_month"))
+    p = store.prices(m).select("company_id", "asof", "last_run_id", F.trunc("asof", "month").alias("_month"))
+    hits = p.join(spans, ["company_id", "_month"]).where(
+        (F.col("run_id") > F.col("last_run_id")) & F.col("asof").between(F.col("_lo"), F.col("_hi")))
     first = hits.groupBy("company_id", "asof", "last_run_id").agg(
-        F.min_by(F.struct("run_id", "file_id"), "run_id").alias("_by"))
-    return first.join(names, "company_id").select(
-        "name", "asof", "last_run_id", F.col("_by.run_id").alias("tombstoned_by_run"),
-        F.col("_by.file_id").alias("tombstoned_by_file"))
+        F.min("run_id").alias("tombstoned_by_run"), F.min_by("file_id", "run_id").alias("tombstoned_by_file"))
+    return first.join(names, "company_id").select("name", "asof", "last_run_id", "tombstoned_by_run", "tombstoned_by_file")

@@ -14,6 +14,8 @@ so re-running a batch after a crash changes nothing that was published.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,21 +51,26 @@ def apply_listings(store: Store, feedset: FeedSet, listings: DataFrame) -> int:
 
 
 def stream_load(spark: SparkSession, store: Store, feedset: FeedSet, inbox: str, checkpoint: str,
-                files_per_trigger: int = 4) -> None:
+                files_per_trigger: int = 4, after_batch: Callable[[Store], None] | None = None) -> None:
     """Run the streaming load over everything currently in ``inbox`` and stop.
 
     ``availableNow`` processes the backlog in micro-batches of at most
     ``files_per_trigger`` inbox files and then ends; started again with the
     same ``checkpoint`` it continues with inbox files it has not seen.
+    ``after_batch`` is called with the store after every micro-batch, to keep
+    reports current; it is called again for a batch that is replayed.
     """
     listings = (spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
                 .parquet(inbox))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        fs = _restricted(feedset, batch.select("file_id").distinct())
+        # The trigger bounds a batch, so its ids can go into the scans of the landing tables.
+        fs = feedset.only([r["file_id"] for r in batch.select("file_id").distinct().collect()])
         try:
             apply_listings(store, fs, batch)
+            if after_batch is not None:
+                after_batch(store)
         finally:
             fs.release()
             batch.unpersist()
@@ -73,13 +80,6 @@ def stream_load(spark: SparkSession, store: Store, feedset: FeedSet, inbox: str,
     query.awaitTermination()
 
 
-def _restricted(feedset: FeedSet, ids: DataFrame) -> FeedSet:
-    """The landing tables of the files in ``ids`` only."""
-    return FeedSet(feedset.feed_files.join(ids, "file_id", "left_semi"),
-                   feedset.feed_lines.join(ids, "file_id", "left_semi"),
-                   feedset.sheet_cells.join(ids, "file_id", "left_semi"), feedset.contract)
-
-
 def late_price_rows(store: Store, lateness_days: int = 7) -> DataFrame:
     """Per applied file in stream (run) order: the watermark before it and its rows behind it.
 
@@ -98,15 +98,3 @@ def late_price_rows(store: Store, lateness_days: int = 7) -> DataFrame:
     return marks.join(late, "run_id", "left").select(
         "file_id", "watermark", F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
         "earliest_late_asof")
-
-
-def latest_close(store: Store) -> DataFrame:
-    """Per stored company: latest stored date and its close, and how many loads delivered the company."""
-    m = store.manifest()
-    latest = store.prices(m).groupBy("company_id").agg(
-        F.max_by(F.struct("asof", "close_usd"), "asof").alias("_l"))
-    updates = store.deliveries(m).groupBy("name").agg(F.count_distinct("run_id").alias("updates"))
-    return (latest.join(store.companies(m).select("company_id", "name"), "company_id")
-            .join(updates, "name", "left")
-            .select("name", F.col("_l.asof").alias("latest_asof"), F.col("_l.close_usd").alias("latest_close"),
-                    F.coalesce("updates", F.lit(0)).cast("bigint").alias("updates")))
