@@ -3,20 +3,24 @@
 Texts are cut at spaces.  Each distinct piece gets a row in a table and is encoded once by
 the tokenizers library; the ids of a text are the rows of its pieces, joined by position.
 A Python worker keeps its table between tasks, so common words are encoded once per worker.
+Most distinct pieces are rare, so a full table keeps only those in frequent use.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: A worker starts a new table when its table has this many pieces.
-TABLE_PIECES = 1_000_000
-#: Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 4_000_000
+#: A worker's table is full with this many pieces, or with so many characters in them.
+TABLE_PIECES = 500_000
+TABLE_CHARS = 8_000_000
+#: Texts are encoded in groups of about this many characters, and new pieces in groups of this many.
+GROUP_CHARS = 1_000_000
+NEW_PIECES = 20_000
 SPACE_AFTER_TEXT = re.compile(r"(?<=\S)(?= )")
 
 
@@ -48,11 +52,29 @@ class PieceEncoder:
 
     def clear(self) -> None:
         self.pieces = Pieces()
+        self.chars = 0
+        self.uses = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
         self.ends = np.zeros(1, np.int64)
         #: Pieces that end in white space: the library may join it to the space that follows.
         self.open = np.zeros(0, bool)
 
+    def keep_frequent(self) -> None:
+        """Forget the pieces that were used once, and the less used half of a full table."""
+        often = np.flatnonzero(self.uses > 1)
+        often = np.sort(often[np.argsort(-self.uses[often], kind="stable")[: TABLE_PIECES // 2]])
+        names, uses, ids, ends, ended = list(self.pieces), self.uses, self.ids, self.ends, self.open
+        self.clear()
+        chars = np.cumsum([len(names[k]) if isinstance(names[k], str) else len(names[k][0]) for k in often.tolist()])
+        often = often[: np.searchsorted(chars, TABLE_CHARS // 2)]
+        for k in often.tolist():
+            self.pieces[names[k]] = len(self.pieces)
+        self.chars = int(chars[len(often) - 1]) if len(often) else 0
+        sizes = np.diff(ends)[often]
+        self.ends = np.append(0, np.cumsum(sizes))
+        self.ids = ids[np.repeat(ends[often] - self.ends[:-1], sizes) + np.arange(self.ends[-1])]
+        self.uses, self.open = uses[often] // 2, ended[often]
+
     def learn(self) -> None:
         """Encode the pieces that have no ids yet."""
         new, self.pieces.new = self.pieces.new, []
@@ -60,12 +82,16 @@ class PieceEncoder:
             return
         # A tuple holds text that is encoded as it stands.
         texts = [p[0] if isinstance(p, tuple) else " " + p if self.spaced else p for p in new]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
-        self.ids = np.concatenate([self.ids, flat])
+        flat, sizes = [self.ids], []
+        for at in range(0, len(texts), NEW_PIECES):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + NEW_PIECES], add_special_tokens=False)]
+            sizes += map(len, found)
+            flat.append(np.fromiter(chain.from_iterable(found), np.int32))
+        self.ids = np.concatenate(flat)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         self.open = np.concatenate([self.open, [t[-1:].isspace() for t in texts]])
+        self.uses = np.concatenate([self.uses, np.zeros(len(texts), np.int64)])
+        self.chars += sum(map(len, texts))
 
     def rows(self, text: str) -> np.ndarray:
         parts: list = text.split(" ")
@@ -86,8 +112,8 @@ class PieceEncoder:
         return np.concatenate([*flat, np.zeros(0, np.int32)]), np.array(sizes, np.int64)
 
     def encode_group(self, texts: list[str], flat: list[np.ndarray], sizes: list[int]) -> None:
-        if len(self.pieces) > TABLE_PIECES:
-            self.clear()
+        if len(self.pieces) > TABLE_PIECES or self.chars > TABLE_CHARS:
+            self.keep_frequent()
         rows = [self.rows(text) for text in texts]
         self.learn()
         if self.spaced:
@@ -96,6 +122,8 @@ class PieceEncoder:
                     parts = [(p,) for p in SPACE_AFTER_TEXT.split(text)]
                     rows[k] = np.fromiter(map(self.pieces.__getitem__, parts), np.int64, len(parts))
             self.learn()
+        if rows:
+            self.uses += np.bincount(np.concatenate(rows), minlength=len(self.uses))
         for row in rows:
             first, count = self.ends[row], self.ends[row + 1] - self.ends[row]
             before = np.cumsum(count) - count
