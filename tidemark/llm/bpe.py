@@ -37,6 +37,8 @@ def default_vocabulary(name: str = WORD_VOCABULARY) -> str:
 @functools.lru_cache(maxsize=2)
 def word_tokenizer(vocabulary: str) -> Tokenizer:
     """The worker's tokenizer for a vocabulary, given as the text of a tokenizers file."""
+    # Spark keeps the cores busy with tasks; threads inside each of them only add memory and time.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()

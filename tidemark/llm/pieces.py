@@ -9,6 +9,7 @@ Most distinct pieces are rare, so a full table keeps only those in frequent use.
 from __future__ import annotations
 
 import functools
+import os
 import re
 from itertools import chain
 
@@ -16,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: A worker's table is full with this many pieces, or with so many characters in them.
-TABLE_PIECES = 500_000
+TABLE_PIECES = 300_000
 TABLE_CHARS = 8_000_000
 #: Texts are encoded in groups of about this many characters, and new pieces in groups of this many.
 GROUP_CHARS = 1_000_000
@@ -135,6 +136,8 @@ class PieceEncoder:
 @functools.lru_cache(maxsize=2)
 def piece_encoder(vocabulary: str, spaced: bool) -> PieceEncoder:
     """The worker's encoder for a vocabulary, given as the text of a tokenizers file."""
+    # Spark keeps the cores busy with tasks; threads inside each of them only add memory and time.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceEncoder(vocabulary, spaced)
 
 

@@ -17,7 +17,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +37,21 @@ BLOCKS = pa.schema([
 BLOCKS_DDL = "part int, start long, doc_ids array<long>, sizes array<long>, segments array<binary>, checksums array<long>"
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+def packed(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Runs of ids as binary values, which Spark moves as they are."""
+    offsets = np.append(0, np.cumsum(sizes * ids.itemsize)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(ids))])
+
+
+def unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a packed column in a row, and the number of ids of each value."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view(kind), np.diff(ends) // kind.itemsize
+
+
+def encode_documents(docs: DataFrame, vocabulary: str, end_id: int, kind: np.dtype) -> DataFrame:
     """(doc_id, mark, ids) of all documents, each encoded once; ``mark`` orders rows that share an id."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
@@ -49,13 +62,12 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
                 ids, sizes = encoder.encode([t or "" for t in part.column(2).to_pylist()])
-                offsets = pa.array(np.append(0, np.cumsum(sizes + 1)).astype(np.int32))
-                ended = pa.array(np.insert(ids, np.cumsum(sizes), end_id))
-                yield pa.record_batch([*part.columns[:2], pa.ListArray.from_arrays(offsets, ended)], ["doc_id", "mark", "ids"])
+                ended = np.insert(ids.astype(kind), np.cumsum(sizes), end_id)
+                yield pa.record_batch([*part.columns[:2], packed(ended, sizes + 1)], ["doc_id", "mark", "ids"])
 
     path = fresh_dir(spark, "document-ids")
     given = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), "text")
-    given.mapInArrow(encode, "doc_id long, mark long, ids array<int>").write.parquet(path)
+    given.mapInArrow(encode, "doc_id long, mark long, ids binary").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -69,12 +81,13 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 0) -
     spark = docs.sparkSession
     vocabulary = read_vocabulary(vocabulary)
     size = Tokenizer.from_str(vocabulary).get_vocab_size()
-    encoded = encode_documents(docs, vocabulary, end_id)
+    kind = np.dtype(np.uint16 if size <= 1 << 16 else np.uint32)
+    encoded = encode_documents(docs, vocabulary, end_id, kind)
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            counts += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
+            counts += np.bincount(unpacked(batch.column(0), kind)[0], minlength=size)
         yield pa.record_batch([pa.array(np.arange(size)), pa.array(counts)], ["id", "n"])
 
     counts = np.zeros(size, np.int64)
@@ -98,8 +111,9 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 0) -
             for at in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(at, ROWS)
                 names += rows.column(0).to_pylist()
-                ids.append(rows.column(2).flatten().to_numpy())
-                sizes.append(pc.list_value_length(rows.column(2)).to_numpy())
+                found, lengths = unpacked(rows.column(2), kind)
+                ids.append(found)
+                sizes.append(lengths)
                 held += len(ids[-1])
                 if held >= SEGMENT:
                     yield block()
