@@ -22,6 +22,8 @@ TABLE_CHARS = 8_000_000
 #: Texts are encoded in groups of about this many characters, and new pieces in groups of this many.
 GROUP_CHARS = 1_000_000
 NEW_PIECES = 20_000
+#: So many new pieces are joined to one text.
+JOINED = 200
 SPACE_AFTER_TEXT = re.compile(r"(?<=\S)(?= )")
 
 
@@ -49,6 +51,8 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.spaced = spaced
+        #: A byte-level token has one character for each byte.
+        self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.clear()
 
     def clear(self) -> None:
@@ -83,17 +87,39 @@ class PieceEncoder:
             return
         # A tuple holds text that is encoded as it stands.
         texts = [p[0] if isinstance(p, tuple) else " " + p if self.spaced else p for p in new]
+        ended = [t[-1:].isspace() for t in texts]
         flat, sizes = [self.ids], []
         for at in range(0, len(texts), NEW_PIECES):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + NEW_PIECES], add_special_tokens=False)]
-            sizes += map(len, found)
-            flat.append(np.fromiter(chain.from_iterable(found), np.int32))
+            ids, lengths = self.encode_pieces(texts[at : at + NEW_PIECES], ended[at : at + NEW_PIECES])
+            flat.append(ids)
+            sizes.append(lengths)
         self.ids = np.concatenate(flat)
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        self.open = np.concatenate([self.open, [t[-1:].isspace() for t in texts]])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
+        self.open = np.concatenate([self.open, ended])
         self.uses = np.concatenate([self.uses, np.zeros(len(texts), np.int64)])
         self.chars += sum(map(len, texts))
 
+    def encode_pieces(self, texts: list[str], ended: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some pieces in a row, and the number of ids of each.
+
+        Runs of pieces that start with a space and don't end in white space are encoded as one
+        text, which is faster, and cut at the pieces' lengths in bytes.
+        """
+        joins = [self.spaced and t[:1] == " " and not e for t, e in zip(texts, ended)]
+        starts = [k for k in range(len(texts)) if k % JOINED == 0 or not joins[k] or not joins[k - 1]]
+        groups = ["".join(texts[a:b]) for a, b in zip(starts, [*starts[1:], len(texts)])]
+        ids = self.encode_each(groups)[0]
+        wanted = np.cumsum([len(t) if t.isascii() else len(t.encode()) for t in texts])
+        reached = np.cumsum(self.lengths[ids])
+        ends = np.searchsorted(reached, wanted)
+        if len(ids) and reached[-1] == wanted[-1] and (reached[ends] == wanted).all():
+            return ids, np.diff(ends + 1, prepend=0)
+        return self.encode_each(texts)  # the vocabulary changes texts, so lengths tell nothing
+
+    def encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
     def rows(self, text: str) -> np.ndarray:
         parts: list = text.split(" ")
         if self.spaced:
