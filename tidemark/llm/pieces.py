@@ -14,13 +14,15 @@ import re
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: A worker's table is full with this many pieces, or with so many characters in them.
 TABLE_PIECES = 300_000
 TABLE_CHARS = 8_000_000
-#: Texts are encoded in groups of about this many characters, and new pieces in groups of this many.
-GROUP_CHARS = 1_000_000
+#: Texts are encoded in groups of about this many bytes, and new pieces in groups of this many.
+GROUP_BYTES = 2_000_000
 NEW_PIECES = 20_000
 #: So many new pieces are joined to one text.
 JOINED = 200
@@ -120,43 +122,46 @@ class PieceEncoder:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
 
-    def rows(self, text: str) -> np.ndarray:
-        parts: list = text.split(" ")
-        if self.spaced:
-            parts[0] = (parts[0],)
-        return np.fromiter(map(self.pieces.__getitem__, parts), np.int64, len(parts))
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, and the number of ids of each text."""
-        flat, sizes, group, chars = [], [], [], 0
-        for text in texts:
-            group.append(text)
-            chars += len(text)
-            if chars >= GROUP_CHARS:
-                self.encode_group(group, flat, sizes)
-                group, chars = [], 0
-        self.encode_group(group, flat, sizes)
-        return np.concatenate([*flat, np.zeros(0, np.int32)]), np.array(sizes, np.int64)
-
-    def encode_group(self, texts: list[str], flat: list[np.ndarray], sizes: list[int]) -> None:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and the number of ids of each text; null counts as empty."""
+        texts = texts.fill_null("")
+        reached = np.cumsum(pc.binary_length(texts).to_numpy()) // GROUP_BYTES
+        cuts = np.flatnonzero(np.diff(reached, prepend=-1)).tolist()
+        found = [self.encode_group(texts[start:end]) for start, end in zip(cuts, [*cuts[1:], len(texts)])]
+        flat, sizes = zip(*found) if found else ([np.zeros(0, np.int32)], [np.zeros(0, np.int64)])
+        return np.concatenate(flat), np.concatenate(sizes)
+
+    def numbers(self, pieces: list) -> np.ndarray:
+        return np.fromiter(map(self.pieces.__getitem__, pieces), np.int64, len(pieces))
+
+    def encode_group(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.pieces) > TABLE_PIECES or self.chars > TABLE_CHARS:
             self.keep_frequent()
-        rows = [self.rows(text) for text in texts]
+        parts = pc.split_pattern(texts, " ")
+        sizes = pc.list_value_length(parts).to_numpy().astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        words = parts.flatten()
+        # Only the distinct words of the group become Python strings.
+        distinct = words.dictionary_encode()
+        rows = self.numbers(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+        if self.spaced:
+            rows[starts] = self.numbers([(first,) for first in words.take(pa.array(starts)).to_pylist()])
         self.learn()
         if self.spaced:
-            for k, text in enumerate(texts):
-                if self.open[rows[k][:-1]].any():
-                    parts = [(p,) for p in SPACE_AFTER_TEXT.split(text)]
-                    rows[k] = np.fromiter(map(self.pieces.__getitem__, parts), np.int64, len(parts))
-            self.learn()
-        if rows:
-            self.uses += np.bincount(np.concatenate(rows), minlength=len(self.uses))
-        for row in rows:
-            first, count = self.ends[row], self.ends[row + 1] - self.ends[row]
-            before = np.cumsum(count) - count
-            total = int(count.sum())
-            flat.append(self.ids[np.repeat(first - before, count) + np.arange(total)])
-            sizes.append(total)
+            joined = self.open[rows]
+            joined[starts + sizes - 1] = False
+            texts_of = np.unique(np.repeat(np.arange(len(sizes)), sizes)[joined]).tolist()
+            if texts_of:
+                each = np.split(rows, starts[1:])
+                for k in texts_of:
+                    each[k] = self.numbers([(p,) for p in SPACE_AFTER_TEXT.split(texts[k].as_py())])
+                self.learn()
+                rows, sizes = np.concatenate(each), np.array([len(r) for r in each])
+                starts = np.cumsum(sizes) - sizes
+        self.uses += np.bincount(rows, minlength=len(self.uses))
+        first, count = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
+        before = np.cumsum(count) - count
+        return self.ids[np.repeat(first - before, count) + np.arange(count.sum())], np.add.reduceat(count, starts)
 
 
 @functools.lru_cache(maxsize=2)

@@ -61,7 +61,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int, kind: np.dty
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                ids, sizes = encoder.encode([t or "" for t in part.column(2).to_pylist()])
+                ids, sizes = encoder.encode(part.column(2))
                 ended = np.insert(ids.astype(kind), np.cumsum(sizes), end_id)
                 yield pa.record_batch([*part.columns[:2], packed(ended, sizes + 1)], ["doc_id", "mark", "ids"])
 
@@ -88,7 +88,8 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 0) -
         counts = np.zeros(size, np.int64)
         for batch in batches:
             counts += np.bincount(unpacked(batch.column(0), kind)[0], minlength=size)
-        yield pa.record_batch([pa.array(np.arange(size)), pa.array(counts)], ["id", "n"])
+        used = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
     counts = np.zeros(size, np.int64)
     for r in encoded.select("ids").mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
