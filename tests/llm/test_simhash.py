@@ -51,3 +51,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == table.columns
     assert sorted((r.doc_id or 0, r.node) for r in kept.collect()) == [(0, 9), (1, 5), (3, 7)]
     assert near_duplicates(table.limit(0)).count() == 0
+
+
+def test_shared_and_missing_ids_lose_no_document(spark):
+    rows = [(1, "a b c d", 1), (1, "quite another text here", 2), (2, "a b c d", 3), (None, "a b c d", 4),
+            (None, "lost and found", 5), (None, "lost and found", 5), (None, "something else again", 6)]
+    kept = keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string, mark long")).collect()
+    assert sorted(r.mark for r in kept) == [1, 2, 5, 6]

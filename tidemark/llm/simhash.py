@@ -202,19 +202,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 
 
 def keep_first_copies(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns.
+    """One document of each group, with all its columns: the one with the smallest id.
 
-    Rows that repeat that id stay only once.  Groups without any id keep one of their rows.
+    Every group keeps a document, also where texts of other groups share its id.  Documents
+    without an id stay only in groups that have no other, and a repeated row stays once.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    first = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    order = F.xxhash64("text")
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("doc_id is not null and rows > 1")
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
+    mark = F.xxhash64("text")
+    # An id and a text together name a document.  Those without an id are ordered last.
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", mark.alias("mark"))
+    groups = near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle, distance)
+    first = groups.select("component_id.doc_id", "component_id.mark").distinct()
+    chosen = docs["doc_id"].eqNullSafe(first["doc_id"]) & (mark == first["mark"])
+    repeated = groups.groupBy("doc_id").count().where("count > 1")
+    kept = docs.join(first, chosen, "left_semi")
     if repeated.isEmpty():  # the texts move only once
         return kept
-    single = kept.join(repeated, "doc_id", "left_anti")
-    return single.union(kept.join(repeated, "doc_id", "left_semi").orderBy(order).dropDuplicates(["doc_id"]))
+    again = repeated.select("doc_id.doc_id", "doc_id.mark")
+    chosen = kept["doc_id"].eqNullSafe(again["doc_id"]) & (mark == again["mark"])
+    return kept.join(again, chosen, "left_anti").union(kept.join(again, chosen, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
