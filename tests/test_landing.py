@@ -113,9 +113,9 @@ def test_daily_summary_and_alerts(spark, landed):
             sum(v[1] is None for v in clean.values()), sum(v[2] is None for v in clean.values()), sum(asof < late for _, asof in clean))
 
 
-def test_other_ways_to_load_give_the_same_store(spark, landed):
-    root, files = landed
-    prices, companies, _, ledger, _ = replay(root, files)
+def test_other_ways_to_load_give_the_same_store(spark):
+    root = data_dir("odd")
+    prices, companies, _, ledger, _ = replay(root)
     assert_prices(jobs.incremental_load(spark, root).collect(), prices, companies)
     rows = [(r["run_id"], r["file_id"], r["source_sha256"]) for r in jobs.resume_after_stop(spark, root).orderBy("run_id").collect()]
     assert rows == [(r[0], r[1], r[3]) for r in ledger]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import actions, analytics, audit, channels, entities, load, materialized, month_ends, monitoring
-from tidemark.plans import names, reports, sketches, withdraw
+from tidemark.plans import names, reports, sketches, traded, withdraw
 from tidemark.contract import DEFAULT_CONTRACT, EXACT_MONEY_CONTRACT
 from tidemark.plans.feedset import FeedSet
 from tidemark.plans.store import Store
@@ -22,6 +22,7 @@ from tidemark.session import fresh_dir, read_table
 
 _LOADED: dict = {}
 _FEEDSETS: dict = {}
+_TRADED: dict = {}
 
 
 def feedset(spark: SparkSession, root: str) -> FeedSet:
@@ -312,6 +313,24 @@ def split_basis_check(spark, root) -> DataFrame:
     return actions.split_basis_check(loaded_store(spark, root), read_table(spark, root, "corporate_actions"))
 
 
+def as_traded_prices(spark, root) -> DataFrame:
+    """Unadjusted price histories with split factors; a repeated call in a session reads the same tables."""
+    store, actions_table = loaded_store(spark, root), read_table(spark, root, "corporate_actions")
+    key = (store.root, store.manifest().version)
+    if key not in _TRADED:
+        _TRADED[key] = traded.as_traded_prices(store, actions_table)
+    return _TRADED[key]
+
+
+def momentum_backtest(spark, root) -> DataFrame:
+    return traded.momentum_backtest(as_traded_prices(spark, root))
+
+
+def event_study(spark, root) -> DataFrame:
+    events = corporate_actions_current(spark, root).where("status = 'confirmed'")
+    return traded.event_study(as_traded_prices(spark, root), companies_after_load(spark, root), events)
+
+
 # -- company names -----------------------------------------------------------
 def _store_names(spark, root) -> DataFrame:
     return loaded_store(spark, root).companies().select("name")
