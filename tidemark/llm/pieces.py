@@ -21,8 +21,8 @@ from tokenizers import Tokenizer
 #: A worker's table is full with this many pieces, or with so many characters in them.
 TABLE_PIECES = 300_000
 TABLE_CHARS = 8_000_000
-#: Texts are encoded in groups of about this many bytes, and new pieces in groups of this many.
-GROUP_BYTES = 2_000_000
+#: Texts are encoded in groups of about this many bytes, and new pieces in groups of this many pieces.
+GROUP_BYTES = 8_000_000
 NEW_PIECES = 20_000
 #: So many new pieces are joined to one text.
 JOINED = 200

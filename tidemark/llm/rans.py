@@ -7,7 +7,7 @@ import numpy as np
 SCALE = 20
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
-LANES = 1024
+LANES = 4096
 #: A lane codes at least this many symbols, so that its final state costs little.
 LEAST_STEPS = 256
 

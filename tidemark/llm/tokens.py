@@ -27,9 +27,9 @@ from tidemark.llm.rans import Coder, shares
 from tidemark.session import fresh_dir, read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
-SEGMENT = 1 << 18
+SEGMENT = 1 << 20
 #: Documents are encoded and written in groups of this many rows.
-ROWS = 500
+ROWS = 2000
 BLOCKS = pa.schema([
     ("part", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
     ("segments", pa.list_(pa.binary())), ("checksums", pa.list_(pa.int64())),
