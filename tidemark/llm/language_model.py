@@ -1,19 +1,20 @@
-"""Language-model scores of documents: context mixing over the bits of their texts.
+"""Language-model scores of documents: context mixing over the bits of their words.
 
-* Spark tasks count which bits follow which contexts in all training documents, and learn
-  from all of them how to mix the predictions (``spelling.py``).  Their tables are added up.
-* One of the contexts is the kind of document, such as its language.  Naming the kind costs
-  its probability, so a score is never more than the text's probability over all kinds.
+* Spark counts the words of all training documents and numbers those that occur more than once.
+* Each word is then counted with what stands around it: the word before, if that is among the
+  commonest, and the kind of document, such as its language.  Documents with the same top word
+  make up a kind at first; then each joins the kind whose words explain it best.  Naming the
+  kind costs its probability.
+* From these cases, tasks count which bits follow which contexts and learn how to mix the
+  predictions (``mixing.py``).  Each case is scored once and its score looked up by documents.
 
-The base score knows only how often each word occurs in training documents.  Common words are
-looked up in each task; at most COMMON_WORDS words can be that common.  All others are joined
-to their counts by Spark.
+The base score knows only how often each word occurs in training documents.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +22,24 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.spelling import Mixer, count_bits, learn_mix
+from tidemark.llm.mixing import CONTEXTS, Cases, Mixer, count_bits, learn_mix
 from tidemark.llm.words import plain_words
+from tidemark.operators.ranking import dense_position
 from tidemark.session import fresh_dir, read_table
 
-CLASSES = 8
-#: Documents and words that the kinds are found from; counts then cover all documents.
-CLASS_DOCS, CLASS_BYTES, CLASS_WORDS = 2000, 50_000, 3000
-COMMON_WORDS = 500_000
+#: Kinds of document, and words before a word, that are told from all others.
+KINDS, BEFORE = 63, 255
+#: Kinds are told apart by this many of the commonest words.
+TELLING = 1000
+#: Each task keeps cases that make up at least this share of all tokens; others are joined.
+COMMON_CASES = 300_000
 #: The end of a document is a token too; no word holds a line feed.
 END = "\n"
 FLUSH = 500_000
+#: Count tables grow with the number of cases, between these many places for each context.
+SLOTS = 1 << 12, 1 << 21
+#: Weights are learned in hashed parts of about this many cases.
+PART = 200_000
 #: Tables are added up in blocks of this many numbers.
 BLOCK = 1 << 16
 
@@ -40,84 +48,151 @@ def tokens(text: str | None) -> list[str]:
     return [*plain_words(text or ""), END]
 
 
-class Classes:
-    """A mixture of word distributions, found by expectation maximisation."""
-
-    def __init__(self, texts: list[str], classes: int = CLASSES, rounds: int = 15) -> None:
-        bags = [Counter(tokens(t)) for t in texts]
-        common = Counter(w for bag in bags for w in bag).most_common(CLASS_WORDS)
-        self.index = {w: k for k, (w, _) in enumerate(common)}
-        counts = np.zeros((len(bags), len(self.index)))
-        for row, bag in zip(counts, bags, strict=True):
-            for word, n in bag.items():
-                if word in self.index:
-                    row[self.index[word]] = n
-        overall = counts.sum(0) + 0.1
-        self.logs = np.log(overall / overall.sum())[:, None]
-        # Each new class starts from the document that the present ones explain worst.
-        for _ in range(min(classes, len(bags)) - 1):
-            worst = np.argmin((counts @ self.logs).max(1) / (counts.sum(1) + 50))
-            start = counts[worst] + 0.05 * overall / overall.sum() * counts[worst].sum() + 1e-6
-            self.logs = np.column_stack([self.logs, np.log(start / start.sum())])
-        for _ in range(rounds if len(bags) else 0):
-            best = np.argmax(counts @ self.logs, axis=1)
-            sums = np.stack([counts[best == k].sum(0) for k in range(self.logs.shape[1])], axis=1)
-            sums += 5 * overall[:, None] / overall.sum() + 1e-6
-            self.logs = np.log(sums / sums.sum(0))
-        sizes = np.bincount([self.of(bag) for bag in bags], minlength=CLASSES) + 1
-        self.costs = np.log10(sizes / sizes.sum())
-
-    def of(self, bag: Counter) -> int:
-        known = [(self.index[w], n) for w, n in bag.items() if w in self.index]
-        if not known:
-            return 0
-        rows, n = np.array(known).T
-        return int(np.argmax(n @ self.logs[rows]))
-
-    def read(self, texts: Iterable[str | None]) -> Iterator[tuple[bytes, int]]:
-        """Each text as lower-cased words and an end, with its kind."""
-        for text in texts:
-            words = tokens(text)
-            yield (" ".join(words[:-1]) + END).encode(), self.of(Counter(words))
-
-
-def add_up(docs: DataFrame, learn: Callable[[Iterator[str | None]], np.ndarray]) -> np.ndarray:
-    """The sum of what ``learn`` makes of the texts of each task, one task for each core."""
-
-    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = learn(text for batch in batches for text in batch.column(0).to_pylist()).astype(np.float32)
-        for at in range(0, len(table), BLOCK):
-            yield pa.record_batch([pa.array([at], pa.int64()), pa.array([table[at : at + BLOCK].tobytes()])], ["at", "block"])
+def top_word(bag: Counter) -> str:
+    return max(bag, key=lambda word: (bag[word], word))
 
-    def summed(blocks: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(b, np.float32).astype(np.float64) for b in blocks["block"].to_pylist())
-        return pa.table({"at": blocks["at"][:1], "block": [total.astype(np.float32).tobytes()]})
 
-    schema = "at long, block binary"
-    parts = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(learned, schema)
-    rows = sorted(parts.groupBy("at").applyInArrow(summed, schema).collect())
-    return np.concatenate([np.zeros(0, np.float32), *(np.frombuffer(r.block, np.float32) for r in rows)])
+def count_words(docs: DataFrame) -> DataFrame:
+    """(word, c, tops) of all words: how often training documents hold them, and how many hold them most."""
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, tops = Counter(), Counter()
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """(word, c): how often each word of any document occurs in training documents."""
+        def rows() -> pa.RecordBatch:
+            columns = [pa.array(found, pa.string()), pa.array(found.values(), pa.int64()), pa.array([tops[w] for w in found], pa.int64())]
+            return pa.record_batch(columns, ["word", "n", "tops"])
+
+        for batch in batches:
+            for text, train in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                bag = Counter(tokens(text))
+                if train:
+                    found.update(bag)
+                    tops[top_word(bag)] += 1
+                else:
+                    found.update(dict.fromkeys(bag, 0))
+                if len(found) > FLUSH:
+                    yield rows()
+                    found.clear()
+                    tops.clear()
+        yield rows()
+
+    parts = docs.select("text", "train").mapInArrow(counted, "word string, n long, tops long")
+    return parts.groupBy("word").agg(F.sum("n").alias("c"), F.sum("tops").alias("tops"))
+
+
+def count_kinds(docs: DataFrame, tops: list[str], telling: list[str]) -> np.ndarray:
+    """How often each telling word occurs in training documents of each top word; others come first."""
+    kinds, columns = {word: k + 1 for k, word in enumerate(tops)}, {word: k for k, word in enumerate(telling)}
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((len(kinds) + 1, len(columns)), np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                bag = Counter(tokens(text))
+                met = bag.keys() & columns.keys()
+                table[kinds.get(top_word(bag), 0), [columns[w] for w in met]] += [bag[w] for w in met]
+        at = np.flatnonzero(table)
+        yield pa.record_batch([pa.array(at), pa.array(table.ravel()[at])], ["at", "n"])
+
+    table = np.zeros((len(kinds) + 1) * len(columns))
+    for row in docs.where("train").select("text").mapInArrow(counted, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        table[row["at"]] = row["n"]
+    return table.reshape(len(kinds) + 1, -1)
+
+
+class Reader:
+    """Reads texts as cases: one character each for the kind and the word before, then the word."""
+
+    def __init__(self, kinds: np.ndarray, sizes: np.ndarray, telling: list[str]) -> None:
+        overall = (kinds.sum(0) + 1) / (kinds.sum() + kinds.shape[1])
+        self.logs = np.log((kinds + 20 * overall) / (kinds.sum(1, keepdims=True) + 20)).T
+        self.sizes = np.log(sizes / sizes.sum())
+        self.columns = {word: k for k, word in enumerate(telling)}
+        self.before = {word: chr(k + 1) for k, word in enumerate(telling[:BEFORE])}
+
+    def kind(self, words: list[str]) -> int:
+        met = Counter(filter(self.columns.__contains__, words))
+        rows = [self.columns[word] for word in met]
+        return int(np.argmax(np.array([*met.values()], float) @ self.logs[rows] + self.sizes)) if rows else 0
+
+    def read(self, text: str | None) -> tuple[int, Counter]:
+        """(kind, how often each case occurs)."""
+        words = tokens(text)
+        kind = self.kind(words)
+        last, get, first = [END, *words[:-1]], self.before.get, chr(kind)
+        return kind, Counter([first + get(b, "\0") + w for b, w in zip(last, words, strict=True)])
+
+
+def count_cases(docs: DataFrame, reader: Reader) -> DataFrame:
+    """(case, times): how often each case of any document occurs in training documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(reader)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter()
 
         def rows() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+            return pa.record_batch([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["case", "n"])
 
         for batch in batches:
             for text, train in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = tokens(text)
-                found.update(words if train else dict.fromkeys(words, 0))
+                cases = shared.value.read(text)[1]
+                found.update(cases if train else dict.fromkeys(cases, 0))
                 if len(found) > FLUSH:
                     yield rows()
                     found.clear()
         yield rows()
 
-    return docs.select("text", "train").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("c"))
+    parts = docs.select("text", "train").mapInArrow(counted, "case string, n long")
+    return parts.groupBy("case").agg(F.sum("n").alias("times"))
+
+
+def to_cases(batch: pa.RecordBatch | pa.Table) -> Cases:
+    found = batch["case"].to_pylist()
+    kind, before = ([ord(case[k]) for case in found] for k in (0, 1))
+    return Cases([case[2:] for case in found], batch["number"].to_numpy(), np.array(kind, np.int64), np.array(before, np.int64), batch["times"].to_numpy())
+
+
+def add_up(cases: DataFrame, slots: int) -> np.ndarray:
+    """The bits that follow each context, counted in one task for each core and added up."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(slots * CONTEXTS * 2, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                count_bits(to_cases(batch), table)
+        for at in range(0, len(table), BLOCK):
+            yield pa.record_batch([pa.array([at], pa.int64()), pa.array([table[at : at + BLOCK].tobytes()])], ["at", "block"])
+
+    def summed(blocks: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(block.as_py(), np.int64) for block in blocks["block"])
+        return pa.table({"at": blocks["at"][:1], "block": [total.astype(np.float32).tobytes()]})
+
+    schema = "at long, block binary"
+    parts = cases.coalesce(cases.sparkSession.sparkContext.defaultParallelism).mapInArrow(counted, schema)
+    table = np.zeros(slots * CONTEXTS * 2, np.float32)
+    for row in parts.groupBy("at").applyInArrow(summed, schema).toLocalIterator():
+        table[row.at : row.at + BLOCK] = np.frombuffer(row.block, np.float32)
+    return table
+
+
+def learn_weights(cases: DataFrame, counts, size: int) -> np.ndarray:
+    """What ``learn_mix`` makes of parts of the cases, added up; the parts depend on the cases alone."""
+
+    def learned(part: pa.Table) -> pa.Table:
+        sums = learn_mix(to_cases(part.sort_by([("order", "ascending"), ("case", "ascending")])), counts.value)
+        return pa.table({"sums": [sums]})
+
+    order = F.xxhash64("case")
+    parts = cases.withColumn("order", order).groupBy(F.pmod(order, F.lit(size // PART + 1))).applyInArrow(learned, "sums array<double>")
+    rows = parts.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum")).orderBy("pos").collect()
+    none = Cases([], *np.zeros((4, 0), np.int64))
+    return np.array([row["sum"] for row in rows]) if rows else learn_mix(none, counts.value)
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    path = fresh_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -129,72 +204,91 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("train"))
-    taught = docs.where("train")
-    short = taught.where(F.octet_length("text") <= CLASS_BYTES)
-    sample = short.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(CLASS_DOCS).collect()
-    kinds = spark.sparkContext.broadcast(Classes([r.text for r in sample]))
-    # Without any training row there is no task, so the tables start from what no text teaches.
-    counts = add_up(taught, lambda texts: count_bits(kinds.value.read(texts)))
-    counts = counts if len(counts) else count_bits([]).astype(np.float32)
-    shared = spark.sparkContext.broadcast(counts)
-    learned = add_up(taught, lambda texts: learn_mix(shared.value, kinds.value.read(texts)))
-    mixer = spark.sparkContext.broadcast(Mixer(counts, learned if len(learned) else learn_mix(counts, [])))
-
-    path = fresh_dir(spark, "word-counts")
-    count_words(docs).write.parquet(path)
-    words = spark.read.parquet(path)
-    sums = words.agg(F.sum("c").alias("n"), F.count_if(F.col("c") > 0).alias("v")).first()
+    words = stored(count_words(docs), "word-counts")
+    sums = words.agg(F.sum("c").alias("n"), F.count_if(F.col("c") > 0).alias("v"), F.sum("tops").alias("docs")).first()
     total = sums.n or 0
-    base = F.log10((F.col("c") + 0.5) / (total + 0.5 * ((sums.v or 0) + 1))).alias("base")
-    # No more than COMMON_WORDS words can each make up this share of all tokens.
-    often = words.where((F.col("c") > 0) & (F.col("c") >= total / COMMON_WORDS) & (F.length("word") < 50))
-    rows = often.select("word", base).toPandas()
-    common = spark.sparkContext.broadcast(dict(zip(rows.word, rows.base, strict=True)))
+    tops = words.where("tops > 0").orderBy(F.desc("tops"), "word").limit(KINDS).collect()
+    telling = words.where("c > 0").orderBy(F.desc("c"), "word").limit(TELLING).collect()
+    tops, telling, sizes = [row.word for row in tops], [row.word for row in telling], [row.tops for row in tops]
+    sizes = np.array([(sums.docs or 0) - sum(sizes), *sizes]) + 1
+    reader = Reader(count_kinds(docs, tops, telling), sizes, telling)
+
+    often = words.where("c > 1").select("word", (-F.col("c")).alias("rarity"))
+    numbers = dense_position(often, ["rarity", "word"], "number").select("word", "number")
+    known = words.select("word", "c").join(numbers, "word", "left").withColumn("number", F.coalesce("number", F.lit(0)))
+    found = count_cases(docs, reader).withColumn("word", F.expr("substring(case, 3)"))
+    cases = stored(found.join(known, "word").select("case", "times", "c", "number"), "word-cases")
+    taught = cases.where("times > 0")
+    size = taught.count()
+    # Each document has one end, so ends count the documents of each kind.
+    ends = taught.where(F.expr("substring(case, 3)") == END).groupBy(F.expr("ascii(case)").alias("kind")).agg(F.sum("times").alias("n"))
+    kinds = np.ones(len(sizes))
+    for row in ends.collect():
+        kinds[row.kind] += row.n
+    kind_costs = np.log10(kinds / kinds.sum())
+    slots = min(max(SLOTS[0], 1 << size.bit_length()), SLOTS[1])
+    counts = spark.sparkContext.broadcast(add_up(taught, slots))
+    learned = learn_weights(taught, counts, size)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bases = common.value
+        mix = Mixer(counts.value, learned)
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.record_batch([batch["case"], batch["times"], batch["c"], pa.array(mix.log10(to_cases(batch)))], ["case", "times", "c", "score"])
+
+    base = F.log10((F.col("c") + 0.5) / (total + 0.5 * ((sums.v or 0) + 1)))
+    scores = stored(cases.mapInArrow(scored, "case string, times long, c long, score double").withColumn("base", base), "case-scores")
+    # No more than COMMON_CASES cases can each make up this share of all tokens.
+    rows = scores.where((F.col("times") > 0) & (F.col("times") >= total / COMMON_CASES) & (F.length("case") < 50)).toPandas()
+    values = zip(rows.score, rows.base, strict=True)
+    common = spark.sparkContext.broadcast((reader, dict(zip(rows.case, values, strict=True))))
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, common_cases = common.value
         row = TaskContext.get().partitionId() << 32
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = part.column("text").to_pylist()
-                read = list(kinds.value.read(texts))
-                scores = mixer.value.log10(read) + kinds.value.costs[[kind for _, kind in read]]
                 keys, totals, owners, rare, times = [], [], [], [], []
-                for text, score in zip(texts, scores, strict=True):
-                    bag = Counter(tokens(text))
-                    known = [(bases[w] * n, n) for w, n in bag.items() if w in bases]
-                    totals.append([score, sum(b for b, _ in known), sum(n for _, n in known), bag.total(), len((text or "").encode())])
-                    keys.append(row)
-                    for w, n in bag.items():
-                        if w not in bases:
+                for text in part.column("text").to_pylist():
+                    kind, bag = reader.read(text)
+                    score, base, met = kind_costs[kind], 0.0, 0
+                    for case, n in bag.items():
+                        values = common_cases.get(case)
+                        if values:
+                            score += values[0] * n
+                            base += values[1] * n
+                            met += n
+                        else:
                             owners.append(row)
-                            rare.append(w)
+                            rare.append(case)
                             times.append(n)
+                    totals.append([score, base, met, bag.total(), len((text or "").encode())])
+                    keys.append(row)
                     row += 1
                 none = pa.nulls(len(rare), part.column("doc_id").type), pa.nulls(len(rare), pa.bool_()), pa.nulls(len(rare), pa.list_(pa.float64()))
-                names = ["row", "doc_id", "held_out", "sums", "word", "times"]
+                names = ["row", "doc_id", "held_out", "sums", "case", "n"]
                 yield pa.record_batch([pa.array(keys, pa.int64()), part.column("doc_id"), part.column("held_out"), pa.array(totals, pa.list_(pa.float64())), pa.nulls(len(keys), pa.string()), pa.nulls(len(keys), pa.int64())], names)
                 yield pa.record_batch([pa.array(owners, pa.int64()), *none, pa.array(rare, pa.string()), pa.array(times, pa.int64())], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = fresh_dir(spark, "document-words")
-    docs.select("doc_id", "text", "held_out").mapInArrow(
-        scored, f"row long, doc_id {kind}, held_out boolean, sums array<double>, word string, times long"
-    ).write.parquet(found)
-    found = spark.read.parquet(found)
-    looked_up = found.where("word is not null").select("row", "word", "times").join(words.select("word", "c", base), "word")
-    added = looked_up.groupBy("row").agg(
-        F.sum(F.col("base") * F.col("times")).alias("base"), F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("known")
+    schema = f"row long, doc_id {kind}, held_out boolean, sums array<double>, case string, n long"
+    read = stored(docs.select("doc_id", "text", "held_out").mapInArrow(looked_up, schema), "document-cases")
+    rest = read.where("case is not null").select("row", "case", "n").join(scores, "case")
+    added = rest.groupBy("row").agg(
+        F.sum(F.col("score") * F.col("n")).alias("more_score"),
+        F.sum(F.col("base") * F.col("n")).alias("more_base"),
+        F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("more_known"),
     )
-    whole = found.where("word is null").select("row", "doc_id", "held_out", "sums").join(added, "row", "left")
+    whole = read.where("case is null").select("row", "doc_id", "held_out", "sums").join(added, "row", "left").na.fill(0, ["more_score", "more_base", "more_known"])
     score, bases, known, size, length = (F.col("sums")[k] for k in range(5))
+    score = score + F.col("more_score")
     return whole.select(
         "doc_id", "held_out",
         size.cast("long").alias("n_tokens"),
-        (known + F.coalesce("known", F.lit(0))).cast("long").alias("n_known"),
+        (known + F.col("more_known")).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (bases + F.coalesce("base", F.lit(0.0))).alias("base_score"),
+        (bases + F.col("more_base")).alias("base_score"),
         score.alias("score"),
         (-score / float(np.log10(2)) / F.greatest(length, F.lit(1.0))).alias("bits_per_byte"),
     )
