@@ -161,10 +161,13 @@ def add_up(cases: DataFrame, slots: int) -> np.ndarray:
             if batch.num_rows:
                 count_bits(to_cases(batch), table)
         for at in range(0, len(table), BLOCK):
-            yield pa.record_batch([pa.array([at], pa.int64()), pa.array([table[at : at + BLOCK].tobytes()])], ["at", "block"])
+            # First bytes of all numbers, then second bytes: most are zeros side by side, which compress well.
+            lanes = table[at : at + BLOCK].view(np.uint8).reshape(-1, 8).T
+            yield pa.record_batch([pa.array([at], pa.int64()), pa.array([lanes.tobytes()])], ["at", "block"])
 
     def summed(blocks: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(block.as_py(), np.int64) for block in blocks["block"])
+        lanes = (np.frombuffer(block.as_py(), np.uint8).reshape(8, -1) for block in blocks["block"])
+        total = sum(np.ascontiguousarray(lane.T).view(np.int64).ravel() for lane in lanes)
         return pa.table({"at": blocks["at"][:1], "block": [total.astype(np.float32).tobytes()]})
 
     schema = "at long, block binary"
