@@ -221,7 +221,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     known = words.select("word", "c").join(numbers, "word", "left").withColumn("number", F.coalesce("number", F.lit(0)))
     found = count_cases(docs, reader).withColumn("word", F.expr("substring(case, 3)"))
     cases = stored(found.join(known, "word").select("case", "times", "c", "number"), "word-cases")
-    taught = cases.where("times > 0")
+    taught = cases.where("times > 0").select("case", "times", "number")
     size = taught.count()
     # Each document has one end, so ends count the documents of each kind.
     ends = taught.where(F.expr("substring(case, 3)") == END).groupBy(F.expr("ascii(case)").alias("kind")).agg(F.sum("times").alias("n"))

@@ -21,7 +21,7 @@ import numpy as np
 CONTEXTS = 4
 STEPS = 24
 #: A context counts as much as the wider one before it once it was met this often.
-PRIOR = 1.0
+PRIOR = np.float32(1)
 #: Writing a number, its last bits, or a spelled byte; each with how well two contexts are known.
 GATES = 3 * 16
 #: Weights move after each group of this many cases.
@@ -57,10 +57,10 @@ class Bits(NamedTuple):
 
 
 def places(contexts: list[np.ndarray], slots: int) -> np.ndarray:
-    """Where the counts of each context lie, in one table of ``slots`` for each of them."""
+    """Where the counts of each context lie, in one table of ``slots``, a power of two, for each of them."""
     found = (np.stack(contexts) + SALTS) * FACTOR
     found = (found ^ found >> np.uint64(32)) * SECOND
-    return (found >> np.uint64(32)).astype(np.int64) % slots + np.arange(CONTEXTS)[:, None] * slots
+    return (found >> np.uint64(32) & np.uint64(slots - 1)).view(np.int64) + np.arange(CONTEXTS)[:, None] * slots
 
 
 def write_bits(cases: Cases, slots: int) -> Iterator[Bits]:
@@ -124,12 +124,12 @@ def predict(both: np.ndarray, phase: int) -> tuple[np.ndarray, np.ndarray]:
     A context that was rarely met mostly follows the wider one before it.
     """
     zeros, ones = both[..., 0], both[..., 1]
-    found, p = np.empty(ones.shape), 0.5
+    met, found, p = zeros + ones, np.empty(ones.shape, np.float32), np.float32(0.5)
     for k in range(CONTEXTS):
-        p = (ones[k] + PRIOR * p) / (zeros[k] + ones[k] + PRIOR)
+        p = (ones[k] + PRIOR * p) / (met[k] + PRIOR)
         found[k] = p
-    known = np.digitize(both[2:].sum(-1), (1, 4, 32))
-    found = found.clip(1e-6, 1 - 1e-6)
+    known = (met[2:] >= 1).astype(np.int64) + (met[2:] >= 4) + (met[2:] >= 32)
+    found = found.clip(np.float32(1e-6), np.float32(1 - 1e-6))
     return np.log(found / (1 - found)), phase * 16 + known[0] * 4 + known[1]
 
 
@@ -148,13 +148,13 @@ def learn_mix(cases: Cases, counts: np.ndarray) -> np.ndarray:
     seen, refined = np.zeros(GATES), np.zeros((2, GATES * STEPS))
     for at in range(0, len(cases.words), GROUP):
         group = cases.slice(at, GROUP)
-        for owner, places_, phase, bit in write_bits(group, slots):
+        for owner, spots, phase, bit in write_bits(group, slots):
             times = group.times[owner]
-            both = pairs[places_].astype(np.float64)
+            both = pairs.take(spots, 0)
             both[..., 0] -= 1 - bit
             both[..., 1] -= bit
             x, gate = predict(both.clip(0), phase)
-            mixed = np.einsum("cn,nc->n", x, weights[gate]).clip(-12, 12)
+            mixed = sum(row * w[gate] for row, w in zip(x, weights.T, strict=True)).clip(-12, 12)
             p = squash(mixed)
             missed, bend = (bit - p) * times, p * (1 - p) * times
             # Gates are looked at one by one, as each phase has few of them.
@@ -185,8 +185,8 @@ class Mixer:
         """The log10 probability of each case."""
         total = np.zeros(len(cases.words))
         for owner, slots, phase, bit in write_bits(cases, len(self.pairs) // CONTEXTS):
-            x, gate = predict(self.pairs[slots], phase)
-            mixed = np.einsum("cn,nc->n", x, self.weights[gate]).clip(-12, 12)
+            x, gate = predict(self.pairs.take(slots, 0), phase)
+            mixed = sum(row * w[gate] for row, w in zip(x, self.weights.T, strict=True)).clip(-12, 12)
             p = ((squash(mixed) + self.refined[refined_place(mixed, gate)]) / 2).clip(1e-6, 1 - 1e-6)
             total += np.bincount(owner, np.log10(np.where(bit == 1, p, 1 - p)), len(total))
         return total
