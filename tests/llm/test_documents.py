@@ -108,3 +108,12 @@ def test_reordered_benchmark_items_are_found(spark):
     assert got == [(1, 1, 1.0, 1), (2, 2, 1.0, 2), (2, 2, 1.0, 2)]
     assert sorted(r.doc_id for r in drop_leaking(table, benchmark).collect()) == [3, 4, 5, 6]
     assert drop_leaking(table, benchmark.limit(0)).count() == 7
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    rng = random.Random(9)
+    docs = [(i, " ".join(rng.choices(WORDS[i % 4 * 10 :][:12], k=30))) for i in range(80)] + [(80, "x" * 300_000), (81, None)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in score_texts(table.repartition(n), F.col("doc_id") % 5 == 1).collect()} for n in (1, 6))
+    assert one.keys() == many.keys() and len(one) == 82
+    assert all(math.isclose(one[i], many[i], rel_tol=1e-4) for i in one)

@@ -31,7 +31,7 @@ from tidemark.session import fresh_dir, read_table
 KINDS, BEFORE = 63, 255
 #: Kinds are told apart by this many of the commonest words.
 TELLING = 1000
-#: Each task keeps cases that make up at least this share of all tokens; others are joined.
+#: Each task looks up this many of the commonest cases itself; all others are joined.
 COMMON_CASES = 300_000
 #: The end of a document is a token too; no word holds a line feed.
 END = "\n"
@@ -241,8 +241,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     base = F.log10((F.col("c") + 0.5) / (total + 0.5 * ((sums.v or 0) + 1)))
     scores = stored(cases.mapInArrow(scored, "case string, times long, c long, score double").withColumn("base", base), "case-scores")
-    # No more than COMMON_CASES cases can each make up this share of all tokens.
-    rows = scores.where((F.col("times") > 0) & (F.col("times") >= total / COMMON_CASES) & (F.length("case") < 50)).toPandas()
+    short = scores.where((F.col("times") > 1) & (F.length("case") < 50))
+    rows = short.orderBy(F.desc("times"), "case").limit(COMMON_CASES).select("case", "score", "base").toPandas()
     values = zip(rows.score, rows.base, strict=True)
     common = spark.sparkContext.broadcast((reader, dict(zip(rows.case, values, strict=True))))
 
@@ -271,19 +271,22 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                     row += 1
                 none = pa.nulls(len(rare), part.column("doc_id").type), pa.nulls(len(rare), pa.bool_()), pa.nulls(len(rare), pa.list_(pa.float64()))
                 names = ["row", "doc_id", "held_out", "sums", "case", "n"]
-                yield pa.record_batch([pa.array(keys, pa.int64()), part.column("doc_id"), part.column("held_out"), pa.array(totals, pa.list_(pa.float64())), pa.nulls(len(keys), pa.string()), pa.nulls(len(keys), pa.int64())], names)
+                yield pa.record_batch([pa.array(keys, pa.int64()), part.column("doc_id"), part.column("held_out"), pa.array(totals, pa.list_(pa.float64())), pa.array([f"\x7f{k}" for k in keys], pa.string()), pa.nulls(len(keys), pa.int64())], names)
                 yield pa.record_batch([pa.array(owners, pa.int64()), *none, pa.array(rare, pa.string()), pa.array(times, pa.int64())], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"row long, doc_id {kind}, held_out boolean, sums array<double>, case string, n long"
-    read = stored(docs.select("doc_id", "text", "held_out").mapInArrow(looked_up, schema), "document-cases")
-    rest = read.where("case is not null").select("row", "case", "n").join(scores, "case")
-    added = rest.groupBy("row").agg(
-        F.sum(F.col("score") * F.col("n")).alias("more_score"),
-        F.sum(F.col("base") * F.col("n")).alias("more_base"),
-        F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("more_known"),
+    read = docs.select("doc_id", "text", "held_out").mapInArrow(looked_up, schema)
+    # The row of a whole document has a key that no case has, as no kind has the number 127.
+    values = scores.select("case", "c", F.col("score").alias("case_score"), "base")
+    whole = read.join(values, read["case"] == values["case"], "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max("held_out").alias("held_out"),
+        F.max("sums").alias("sums"),
+        F.coalesce(F.sum(F.col("case_score") * F.col("n")), F.lit(0.0)).alias("more_score"),
+        F.coalesce(F.sum(F.col("base") * F.col("n")), F.lit(0.0)).alias("more_base"),
+        F.coalesce(F.sum(F.when(F.col("c") > 0, F.col("n"))), F.lit(0)).alias("more_known"),
     )
-    whole = read.where("case is null").select("row", "doc_id", "held_out", "sums").join(added, "row", "left").na.fill(0, ["more_score", "more_base", "more_known"])
     score, bases, known, size, length = (F.col("sums")[k] for k in range(5))
     score = score + F.col("more_score")
     return whole.select(
