@@ -32,7 +32,7 @@ KINDS, BEFORE = 63, 255
 #: Kinds are told apart by this many of the commonest words.
 TELLING = 1000
 #: Each task looks up this many of the commonest cases itself; all others are joined.
-COMMON_CASES = 300_000
+COMMON_CASES = 150_000
 #: The end of a document is a token too; no word holds a line feed.
 END = "\n"
 FLUSH = 500_000
@@ -229,7 +229,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     for row in ends.collect():
         kinds[row.kind] += row.n
     kind_costs = np.log10(kinds / kinds.sum())
-    slots = min(max(SLOTS[0], 1 << size.bit_length()), SLOTS[1])
+    slots = min(max(SLOTS[0], 1 << (8 * size).bit_length()), SLOTS[1])
     counts = spark.sparkContext.broadcast(add_up(taught, slots))
     learned = learn_weights(taught, counts, size)
 
