@@ -8,8 +8,9 @@ Levenshtein distance of 1 or 2 are queued for 'review'.
 Near pairs are found without comparing all pairs: every normal form emits the
 strings obtained by deleting up to two of its characters, and two forms within
 distance two always share such a string (a substitution is one deletion on
-each side).  Joining on those strings yields exactly the candidate pairs,
-which the built-in ``levenshtein`` then confirms.
+each side).  Joining on hashes of those strings yields every such pair among
+the candidates, which the built-in ``levenshtein`` then confirms.  A long form
+emits thousands of strings, so only hashes and numbers of forms are moved.
 """
 
 from __future__ import annotations
@@ -66,24 +67,39 @@ def name_forms(names: DataFrame) -> DataFrame:
     return names.select("name").distinct().withColumn("form", normal_form(F.col("name")))
 
 
+def near_forms(forms: DataFrame) -> DataFrame:
+    """(form_a, form_b, distance) for the pairs of distinct forms within a Levenshtein distance of 1 or 2."""
+    spark = forms.sparkSession
+    folder = fresh_dir(spark, "numbered-forms")
+    # Written once, so that every reader sees the same numbers.
+    forms.select("form").distinct().withColumn("form_no", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    variants = numbered.repartition(n, "form_no").select(
+        "form_no", F.explode(deletion_variants(F.col("form"))).alias("variant")).select(
+        "form_no", F.xxhash64("variant").alias("variant"))
+    # The variants outgrow the forms they are made of by far, so neither side may be broadcast.
+    pairs = variants.withColumnRenamed("form_no", "no_a").hint("merge").join(
+        variants.withColumnRenamed("form_no", "no_b"), "variant").filter("no_a < no_b").select("no_a", "no_b").distinct()
+    return (pairs.join(numbered.select(F.col("form_no").alias("no_a"), F.col("form").alias("form_a")), "no_a")
+            .join(numbered.select(F.col("form_no").alias("no_b"), F.col("form").alias("form_b")), "no_b")
+            .select("form_a", "form_b", F.levenshtein("form_a", "form_b", 2).cast("bigint").alias("distance"))
+            .filter(F.col("distance").between(1, 2)))
+
+
 def name_match_candidates(names: DataFrame) -> DataFrame:
     """(name_a, name_b, distance, decision) for look-alike pairs of distinct names, name_a < name_b."""
-    forms = name_forms(names).persist()
+    folder = fresh_dir(names.sparkSession, "name-forms")
+    name_forms(names).write.parquet(folder)
+    forms = names.sparkSession.read.parquet(folder)
     a, b = forms.alias("a"), forms.alias("b")
     merges = a.join(b, F.col("a.form") == F.col("b.form")).filter(F.col("a.name") < F.col("b.name")).select(
         F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"),
         F.lit(0).cast("bigint").alias("distance"), F.lit("merge").alias("decision"))
 
-    distinct_forms = forms.select("form").distinct()
-    variants = distinct_forms.select("form", F.explode(deletion_variants(F.col("form"))).alias("variant"))
-    va, vb = variants.alias("va"), variants.alias("vb")
-    near = (va.join(vb, "variant").filter(F.col("va.form") < F.col("vb.form"))
-            .select(F.col("va.form").alias("form_a"), F.col("vb.form").alias("form_b")).distinct()
-            .withColumn("distance", F.levenshtein("form_a", "form_b", 2).cast("bigint"))
-            .filter(F.col("distance").between(1, 2)))
     fa = forms.select(F.col("name").alias("n1"), F.col("form").alias("form_a"))
     fb = forms.select(F.col("name").alias("n2"), F.col("form").alias("form_b"))
-    reviews = near.join(fa, "form_a").join(fb, "form_b").select(
+    reviews = near_forms(forms).join(fa, "form_a").join(fb, "form_b").select(
         F.least("n1", "n2").alias("name_a"), F.greatest("n1", "n2").alias("name_b"),
         "distance", F.lit("review").alias("decision"))
     return merges.unionByName(reviews)
