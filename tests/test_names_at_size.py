@@ -25,3 +25,12 @@ def test_long_names_are_matched_without_broadcasting_their_variants(spark, small
     df = spark.createDataFrame([(n,) for n in plain + misspelt], "name string")
     got = {(r["name_a"], r["name_b"], r["distance"], r["decision"]) for r in names.name_match_candidates(df).collect()}
     assert got == {(min(p), max(p), 2, "review") for p in zip(plain, misspelt)}
+
+
+def test_review_queue_of_long_names_leaves_out_decided_pairs(spark, small_broadcasts):
+    plain, misspelt = long_names(8)
+    df = spark.createDataFrame([(n,) for n in plain + misspelt], "name string")
+    pairs = [(min(p), max(p)) for p in zip(plain, misspelt)]
+    decided = spark.createDataFrame(pairs[:3], "name_a string, name_b string")
+    queue = names.review_queue(names.name_match_candidates(df), decided, spark)
+    assert {(r["name_a"], r["name_b"]) for r in queue.collect()} == set(pairs[3:])
