@@ -34,3 +34,18 @@ def test_review_queue_of_long_names_leaves_out_decided_pairs(spark, small_broadc
     decided = spark.createDataFrame(pairs[:3], "name_a string, name_b string")
     queue = names.review_queue(names.name_match_candidates(df), decided, spark)
     assert {(r["name_a"], r["name_b"]) for r in queue.collect()} == set(pairs[3:])
+
+
+def test_review_queue_broadcasts_neither_names_nor_decisions(spark):
+    """Thousands of short names fit a small file, yet no join may send them all to every task."""
+    rng = random.Random(7)
+    plain = sorted({"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(3000)})
+    df = spark.createDataFrame([(n,) for n in [*plain, *(n + "1" for n in plain[:5])]], "name string")
+    decided = spark.createDataFrame([(n, n + "1") for n in plain[2:]], "name_a string, name_b string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "64KB")
+    try:
+        queue = names.review_queue(names.name_match_candidates(df), decided, spark)
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    found = {(r["name_a"], r["name_b"]) for r in queue.collect()}
+    assert {(n, n + "1") for n in plain[:2]} == found

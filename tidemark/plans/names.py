@@ -78,11 +78,12 @@ def near_forms(forms: DataFrame) -> DataFrame:
     variants = numbered.repartition(n, "form_no").select(
         "form_no", F.explode(deletion_variants(F.col("form"))).alias("variant")).select(
         "form_no", F.xxhash64("variant").alias("variant"))
-    # The variants outgrow the forms they are made of by far, so neither side may be broadcast.
+    # Forms and names grow with the input and their variants outgrow them by far. Small files may still
+    # hold many of them, so no join leaves it to the file size whether a side is broadcast.
     pairs = variants.withColumnRenamed("form_no", "no_a").hint("merge").join(
         variants.withColumnRenamed("form_no", "no_b"), "variant").filter("no_a < no_b").select("no_a", "no_b").distinct()
-    return (pairs.join(numbered.select(F.col("form_no").alias("no_a"), F.col("form").alias("form_a")), "no_a")
-            .join(numbered.select(F.col("form_no").alias("no_b"), F.col("form").alias("form_b")), "no_b")
+    return (pairs.join(numbered.select(F.col("form_no").alias("no_a"), F.col("form").alias("form_a")).hint("merge"), "no_a")
+            .join(numbered.select(F.col("form_no").alias("no_b"), F.col("form").alias("form_b")).hint("merge"), "no_b")
             .select("form_a", "form_b", F.levenshtein("form_a", "form_b", 2).cast("bigint").alias("distance"))
             .filter(F.col("distance").between(1, 2)))
 
@@ -93,13 +94,13 @@ def name_match_candidates(names: DataFrame) -> DataFrame:
     name_forms(names).write.parquet(folder)
     forms = names.sparkSession.read.parquet(folder)
     a, b = forms.alias("a"), forms.alias("b")
-    merges = a.join(b, F.col("a.form") == F.col("b.form")).filter(F.col("a.name") < F.col("b.name")).select(
+    merges = a.join(b.hint("merge"), F.col("a.form") == F.col("b.form")).filter(F.col("a.name") < F.col("b.name")).select(
         F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"),
         F.lit(0).cast("bigint").alias("distance"), F.lit("merge").alias("decision"))
 
     fa = forms.select(F.col("name").alias("n1"), F.col("form").alias("form_a"))
     fb = forms.select(F.col("name").alias("n2"), F.col("form").alias("form_b"))
-    reviews = near_forms(forms).join(fa, "form_a").join(fb, "form_b").select(
+    reviews = near_forms(forms).join(fa.hint("merge"), "form_a").join(fb.hint("merge"), "form_b").select(
         F.least("n1", "n2").alias("name_a"), F.greatest("n1", "n2").alias("name_b"),
         "distance", F.lit("review").alias("decision"))
     return merges.unionByName(reviews)
@@ -136,7 +137,7 @@ def latest_review_decisions(reviews: DataFrame) -> DataFrame:
 def review_queue(candidates: DataFrame, decisions: DataFrame, spark: SparkSession) -> DataFrame:
     """Near-match pairs no analyst has decided, written as a table below the shared folder."""
     queue = candidates.filter(F.col("decision") == "review").join(
-        decisions.select("name_a", "name_b"), ["name_a", "name_b"], "left_anti"
+        decisions.select("name_a", "name_b").hint("merge"), ["name_a", "name_b"], "left_anti"
     ).select("name_a", "name_b", "distance")
     folder = fresh_dir(spark, "review-queue")
     queue.write.parquet(folder)
