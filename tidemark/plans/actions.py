@@ -1,10 +1,10 @@
 """Corporate actions: the current announcement per event, split adjustment and a total-return index.
 
 Announcements are reduced with an aggregation keyed on (company, action,
-ex_date).  Adjustments are applied on read: split factors become a step
-function per company (one row per split date), joined to stored prices by
-company and turned into a factor with a running product over the company's
-splits, a window whose rows are splits, not prices.
+ex_date).  Adjustments are applied on read: the splits or dividends of a company
+become one short list in date order, which meets the company's prices in a hash
+join.  Each price then finds its own entries in that list, so prices are never
+multiplied, grouped or sorted for it and a task only holds companies.
 """
 
 from __future__ import annotations
@@ -48,17 +48,16 @@ def split_adjusted_prices(store: Store, actions: DataFrame) -> DataFrame:
     w = Window.partitionBy("company_id").orderBy(F.desc("ex_date")).rowsBetween(Window.unboundedPreceding, 0)
     per_date = splits.groupBy("company_id", "ex_date").agg(F.product("ratio").alias("_r"))
     steps = per_date.select("company_id", "ex_date", F.product("_r").over(w).alias("_factor"))
+    steps = steps.groupBy("company_id").agg(F.sort_array(F.collect_list(F.struct("ex_date", "_factor"))).alias("_steps"))
+    companies = store.companies(m).select("company_id", "name").join(steps, "company_id", "left")
     p = store.prices(m).select("company_id", "asof", "close_usd", "volume")
     # the first split date after asof carries the factor of every split after asof
-    joined = p.join(steps, (p.company_id == steps.company_id) & (steps.ex_date > p.asof), "left").select(
-        p.company_id, p.asof, p.close_usd, p.volume, steps.ex_date, steps._factor)
-    nearest = joined.groupBy("company_id", "asof").agg(
-        F.first("close_usd").alias("close_usd"), F.first("volume").alias("volume"),
-        F.min_by("_factor", "ex_date").alias("_factor"))
-    factor = F.coalesce(F.col("_factor"), F.lit(1.0))
-    return nearest.join(store.companies(m).select("company_id", "name"), "company_id").select(
-        "name", "asof", factor.alias("adj_factor"), (F.col("close_usd") / factor).alias("adj_close"),
-        (F.col("volume").cast("double") * factor).alias("adj_volume"))
+    later = F.filter("_steps", lambda s: s.ex_date > F.col("asof"))
+    joined = p.join(companies.hint("shuffle_hash"), "company_id").select(
+        "name", "asof", "close_usd", "volume", F.coalesce(F.get(later, F.lit(0))._factor, F.lit(1.0)).alias("adj_factor"))
+    return joined.select(
+        "name", "asof", "adj_factor", (F.col("close_usd") / F.col("adj_factor")).alias("adj_close"),
+        (F.col("volume").cast("double") * F.col("adj_factor")).alias("adj_volume"))
 
 
 def split_basis_check(store: Store, actions: DataFrame) -> DataFrame:
