@@ -39,3 +39,11 @@ def test_split_factors_are_found_without_grouping_or_sorting_prices(store, annou
     factors = {(r["name"], r["asof"]): r["adj_factor"] for r in adjusted.collect()}
     assert factors == {(n, d): (1.0 if n == "Plain Co" or i >= 20 else 3.0 if i >= 10 else 6.0)
                        for n in ("Split Co", "Plain Co") for i, d in enumerate(DAYS)}
+
+
+def test_total_return_index_sorts_few_days_in_one_task(store, announced, monkeypatch):
+    monkeypatch.setattr(actions, "DAYS_PER_TASK", 2)
+    index = actions.total_return_index(store, announced)
+    assert index.rdd.getNumPartitions() == 40
+    last = {r["name"]: round(r["tri"], 9) for r in index.where(index.asof == DAYS[-1]).collect()}
+    assert last == {"Split Co": 1.1, "Plain Co": 1.0}

@@ -16,6 +16,9 @@ from tidemark.functions.text import strip_text
 from tidemark.plans.reports import company_labels, is_finite, previous_in_series
 from tidemark.plans.store import Store
 
+#: Stored days that one task sorts at most, about, to follow companies over time.
+DAYS_PER_TASK = 1_000_000
+
 
 def corporate_actions_current(actions: DataFrame) -> DataFrame:
     """One row per (company, action, ex_date): the latest announcement and how many ids the key has."""
@@ -96,20 +99,23 @@ def total_return_index(store: Store, actions: DataFrame) -> DataFrame:
     divs = (actions.filter((F.col("action") == "cash_dividend") & (F.col("status") == "confirmed"))
             .withColumn("company", strip_text(F.col("company")))
             .groupBy("company", "ex_date").agg(F.max_by("cash_usd", F.struct("announced_at", "action_id")).alias("cash"))
-            .join(_stored_names(store, m), "company"))
-    p = store.prices(m).filter(F.col("close_usd").isNotNull()).select("company_id", "asof", "close_usd")
+            .groupBy("company").agg(F.collect_list(F.struct("ex_date", "cash")).alias("_divs")))
+    companies = _stored_names(store, m).join(divs, "company", "left")
+    prices = store.prices(m)
+    # The days are sorted once; more of them make more tasks, not larger ones.
+    n = max(int(store.spark.conf.get("spark.sql.shuffle.partitions")), -(-prices.count() // DAYS_PER_TASK))
+    p = prices.filter(F.col("close_usd").isNotNull()).select("company_id", "asof", "close_usd").repartition(n, "company_id")
     w = Window.partitionBy("company_id").orderBy("asof")
     p = p.select("*", F.lag("asof").over(w).alias("_prev_asof"), F.lag("close_usd").over(w).alias("_prev_close"))
     # dividends with ex_date in (previous day, this day]
-    d = p.join(divs.select("company_id", "ex_date", "cash"),
-               (p.company_id == divs.company_id) & (divs.ex_date <= p.asof)
-               & (divs.ex_date > p._prev_asof), "left")
-    per_day = d.groupBy(p.company_id, p.asof).agg(
-        F.first(p.close_usd).alias("close_usd"), F.first("_prev_close").alias("_prev_close"),
-        F.first("_prev_asof").alias("_prev_asof"), F.sum("cash").alias("_div"))
-    step = F.try_divide(F.col("close_usd") + F.coalesce("_div", F.lit(0.0)), F.col("_prev_close"))
+    due = F.filter("_divs", lambda d: (d.ex_date <= F.col("asof")) & (d.ex_date > F.col("_prev_asof")))
+    paid = F.aggregate(due, F.lit(0.0), lambda total, d: total + F.coalesce(d.cash, F.lit(0.0)))
+    per_day = p.join(companies.hint("shuffle_hash"), "company_id").select(
+        "company_id", F.col("company").alias("name"), "asof", "close_usd", "_prev_asof", "_prev_close",
+        F.coalesce(paid, F.lit(0.0)).alias("dividend_usd"))
+    step = F.try_divide(F.col("close_usd") + F.col("dividend_usd"), F.col("_prev_close"))
     per_day = per_day.select(
-        "company_id", "asof", "close_usd", F.coalesce("_div", F.lit(0.0)).alias("dividend_usd"),
+        "company_id", "name", "asof", "close_usd", "dividend_usd",
         F.when(F.col("_prev_asof").isNull(), F.lit(1.0)).otherwise(step).alias("_step"),
         F.coalesce(F.col("_prev_close") == 0, F.lit(False)).alias("_broken"),
     )
@@ -117,9 +123,7 @@ def total_return_index(store: Store, actions: DataFrame) -> DataFrame:
     # a running product multiplies the steps in date order, as the recurrence does
     tri = F.when(F.max(F.col("_broken").cast("int")).over(upto) == 1, F.lit(None).cast("double")).otherwise(
         F.product("_step").over(upto))
-    out = per_day.select("company_id", "asof", "close_usd", "dividend_usd", tri.alias("tri"))
-    return out.join(store.companies(m).select("company_id", "name"), "company_id").select(
-        "name", "asof", "close_usd", "dividend_usd", "tri")
+    return per_day.select("name", "asof", "close_usd", "dividend_usd", tri.alias("tri"))
 
 
 def sector_of(store: Store, m=None) -> DataFrame:
