@@ -4,7 +4,7 @@ import re
 import pytest
 
 from tidemark import jobs
-from tidemark.plans import actions, load
+from tidemark.plans import actions, analytics, load
 
 DAYS = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(40)]
 
@@ -47,3 +47,11 @@ def test_total_return_index_sorts_few_days_in_one_task(store, announced, monkeyp
     assert index.rdd.getNumPartitions() == 40
     last = {r["name"]: round(r["tri"], 9) for r in index.where(index.asof == DAYS[-1]).collect()}
     assert last == {"Split Co": 1.1, "Plain Co": 1.0}
+
+
+def test_sums_of_company_pairs_are_not_moved_between_tasks(store):
+    pairs = analytics.peer_correlations(store, least_days=30, tile=1)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    above, found, _ = plan.partition("FlatMapGroupsInArrow")
+    assert found and "Aggregate" not in above
+    assert [r[:] for r in pairs.collect()] == [("Plain Co", "Split Co", 39, None)]

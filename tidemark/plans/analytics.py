@@ -16,7 +16,7 @@ from tidemark.plans.reports import company_labels, daily_returns, is_finite, pre
 from tidemark.plans.store import Store
 
 #: Companies whose returns one task compares with as many others.
-TILE = 256
+TILE = 512
 
 
 def is_positive(c: Column) -> Column:
@@ -102,34 +102,39 @@ PAIR_SUMS = ("a string, b string, days long, sum_a double, sum_b double, squares
 
 
 def tile_sums(table: pa.Table) -> pa.Table:
-    """Sums over the common days of every pair of companies in one pair of tiles and one year."""
-    names = table["name"].to_pylist()
-    days = table["days"].combine_chunks()
-    sizes, day = np.diff(days.offsets.to_numpy()), days.flatten().to_numpy()
-    found, at = np.unique(day, return_inverse=True)
-    values = np.full((len(names), len(found)), np.nan)
-    values[np.repeat(np.arange(len(names)), sizes), at] = table["returns"].combine_chunks().flatten().to_numpy()
-    tile, first = table["tile"].to_numpy(), table["first"][0].as_py()
+    """Sums over the common days of every pair of companies in one pair of tiles, added up year by year."""
+    label, place, company = np.unique(np.array(table["name"].to_pylist(), object), return_index=True, return_inverse=True)
+    tile, mean = table["tile"].to_numpy()[place], table["mean"].to_numpy()[place][:, None]
+    first, year = table["first"][0].as_py(), table["year"].to_numpy()
     left = np.flatnonzero(tile == first)
     right = left if table["second"][0].as_py() == first else np.flatnonzero(tile != first)
-    known = ~np.isnan(values)
-    # Sums of differences from a company's mean lose fewer digits, and correlate alike.
-    centred = np.where(known, values - table["mean"].to_numpy()[:, None], 0.0)
-    x, y, has_x, has_y = centred[left], centred[right], known[left].astype(float), known[right].astype(float)
-    days = has_x @ has_y.T
-    sums = [x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ (y**2).T, x @ y.T]
-    ends = [np.full(days.shape, s * np.inf) for s in (1, -1, 1, -1)]
-    for k in range(len(found)):
-        i, j = np.flatnonzero(known[left, k]), np.flatnonzero(known[right, k])
-        if len(i) and len(j):
-            both, a, b = np.ix_(i, j), values[left[i], k][:, None], values[right[j], k][None, :]
-            for end, pick, value in zip(ends, (np.minimum, np.maximum) * 2, (a, a, b, b)):
-                end[both] = pick(end[both], value)
+    shape = len(left), len(right)
+    days, sums = np.zeros(shape), [np.zeros(shape) for _ in range(5)]
+    ends = [np.full(shape, s * np.inf) for s in (1, -1, 1, -1)]
+    for one in np.unique(year):
+        rows = table.filter(pa.array(year == one))
+        dated = rows["days"].combine_chunks()
+        sizes, day = np.diff(dated.offsets.to_numpy()), dated.flatten().to_numpy()
+        found, at = np.unique(day, return_inverse=True)
+        values = np.full((len(label), len(found)), np.nan)
+        values[np.repeat(company[year == one], sizes), at] = rows["returns"].combine_chunks().flatten().to_numpy()
+        known = ~np.isnan(values)
+        # Sums of differences from a company's mean lose fewer digits, and correlate alike.
+        centred = np.where(known, values - mean, 0.0)
+        x, y, has_x, has_y = centred[left], centred[right], known[left].astype(float), known[right].astype(float)
+        days += has_x @ has_y.T
+        for total, part in zip(sums, (x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ (y**2).T, x @ y.T)):
+            total += part
+        for k in range(len(found)):
+            i, j = np.flatnonzero(known[left, k]), np.flatnonzero(known[right, k])
+            if len(i) and len(j):
+                both, a, b = np.ix_(i, j), values[left[i], k][:, None], values[right[j], k][None, :]
+                for end, pick, value in zip(ends, (np.minimum, np.maximum) * 2, (a, a, b, b)):
+                    end[both] = pick(end[both], value)
     i, j = np.nonzero(days)
     keep = left[i] < right[j] if right is left else slice(None)
     i, j = i[keep], j[keep]
     # The names of a pair are in order, and so are its sums.
-    label = np.array(names, object)
     a, b = label[left[i]], label[right[j]]
     turned = np.array([n > o for n, o in zip(a, b)], bool)
     columns = [np.where(turned, b, a), np.where(turned, a, b), days[i, j].astype(np.int64)]
@@ -145,24 +150,24 @@ def peer_correlations(store: Store, least_days: int = 60, tile: int = TILE) -> D
 
     Only pairs with returns on at least ``least_days`` common days are given.  ``correlation``
     is NULL where a company's returns on those days are all equal.  Companies are compared in
-    tiles and years, and only the sums of each pair meet.
+    tiles: one task compares all days of two tiles, so the sums of a pair are never moved.
     """
     labels = company_labels(store).select("name", F.struct("sector_level1", "sector_level2").alias("sector"))
     returns = daily_returns(store).where(is_finite(F.col("daily_return")))
+    # A company with fewer returns than that has no pair to give.
+    means = returns.groupBy("name").agg(F.avg("daily_return").alias("mean"), F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") >= least_days).drop("_n")
+    labels = labels.join(means, "name")
     # One row per company and year, with at most 366 days.
     series = returns.groupBy("name", F.year("asof").alias("year")).agg(
         F.sort_array(F.collect_list(F.struct(F.unix_date("asof").alias("day"), "daily_return"))).alias("_s"))
-    means = returns.groupBy("name").agg(F.avg("daily_return").alias("mean"))
     tiles = labels.groupBy("sector").agg(F.ceil(F.count(F.lit(1)) / tile).alias("tiles"))
-    placed = labels.join(tiles, "sector").join(means, "name").withColumn("tile", F.pmod(F.xxhash64("name"), "tiles"))
+    placed = labels.join(tiles, "sector").withColumn("tile", F.pmod(F.xxhash64("name"), "tiles"))
     rows = series.join(placed, "name").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         "name", "mean", "sector", "year", "tile",
         F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"),
         F.col("_s.day").alias("days"), F.col("_s.daily_return").alias("returns"))
-    sums = rows.groupBy("sector", "year", "first", "second").applyInArrow(tile_sums, PAIR_SUMS)
-    total = sums.groupBy("a", "b").agg(
-        *[F.sum(c).alias(c) for c in ("days", "sum_a", "sum_b", "squares_a", "squares_b", "products")],
-        *[F.min(c).alias(c) for c in ("low_a", "low_b")], *[F.max(c).alias(c) for c in ("high_a", "high_b")])
+    total = rows.groupBy("sector", "first", "second").applyInArrow(tile_sums, PAIR_SUMS)
     n = F.col("days")
     spread = [n * F.col(f"squares_{c}") - F.col(f"sum_{c}") ** 2 for c in "ab"]
     value = (n * F.col("products") - F.col("sum_a") * F.col("sum_b")) / F.sqrt(spread[0]) / F.sqrt(spread[1])
