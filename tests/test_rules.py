@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tidemark import jobs
 from tidemark.contract import MONEY
-from tidemark.functions.text import drop_carriage_return, split_csv_fields, unquote_field
+from tidemark.functions.text import WHITE_SPACE, date_part, drop_carriage_return, split_csv_fields, strip_text
+from tidemark.functions.text import unquote_field
 from tidemark.operators.ranking import dense_position
 from tidemark.operators.validation import _field_ok, exact_decimal_ok
 from tidemark.plans import load
@@ -27,6 +28,21 @@ def test_positions_are_unique_on_many_rows(spark):
     assert first == keys.orderBy("key").limit(3).collect()
 
 
+def test_white_space_is_trimmed_at_either_end_only(spark):
+    inner = ["", "a", "a b", "\u00e9t\u00e9", "\u007f", "\x00", "~!"]
+    texts = [before + text + after for text in inner for before in ["", *WHITE_SPACE] for after in ["", " ", "\u3000\t"]]
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "text string").select("text", strip_text(F.col("text")).alias("s"))
+    assert all(r["s"] == (None if r["text"] is None else r["text"].strip(WHITE_SPACE)) for r in rows.collect())
+
+
+def test_dates_are_read_from_valid_date_texts_only(spark):
+    day = dt.date(2024, 2, 9)
+    cases = {"2024-02-09": day, "2024-2-9": day, "2024-02-09 10:30": day, "2024-2-09T10:30:01.5": day, "2024-02-30": None,
+             "2024-02-09 noon": None, "2024-02": None, "0000-01-01": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in cases], "text string")
+    assert {r["text"]: r["d"] for r in rows.select("text", date_part(F.col("text")).alias("d")).collect()} == cases
+
+
 def test_quotes_count_only_where_a_field_starts_with_one(spark):
     cases = {
         'a,12" pipe,b': ["a", '12" pipe', "b"],
