@@ -11,7 +11,8 @@ from tests.sequential_reference import check_and_clean, read_files, replay, stri
 from tests.test_load_matches_replay import same
 from tests.test_store_history import assert_prices
 from tidemark import jobs
-from tidemark.plans import load
+from tidemark.plans import load, reports
+from tidemark.plans.audit import verify_store
 from tidemark.plans.materialized import LatestCloses, ReturnReport
 from tidemark.session import fresh_dir
 
@@ -141,3 +142,44 @@ def test_the_stored_return_report_follows_each_load(spark):
     for r in jobs.load_feed_files(spark, root).collect():
         latest[r["name"]] = max(latest.get(r["name"], (dt.date.min, None)), (r["asof"], r["close_usd"]), key=lambda d: d[0])
     assert {r["name"]: (r["latest_asof"], r["latest_close"]) for r in kept[1].stored().collect()} == latest
+
+
+def jobs_run(spark, name, work):
+    """How many Spark jobs ``work`` runs."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        work()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_each_listed_file_leaves_a_version_without_jobs_of_its_own(spark):
+    root = data_dir("odd")
+    fs = jobs.feedset(spark, root)
+    files = [f for f in reversed(read_files(root)) if f[2] == "readable"]
+    chosen = [*files, files[0]]
+    store, short = jobs.new_store(spark), jobs.new_store(spark)
+    ids = [f[0] for f in chosen]
+    load.load_file_list(short, fs, ids[-1:])  # what the feed set keeps is now written
+    few = jobs_run(spark, "few files", lambda: load.load_file_list(jobs.new_store(spark), fs, ids[:3]))
+    assert jobs_run(spark, "all files", lambda: load.load_file_list(store, fs, ids)) < 1.5 * few
+    ledger = replay(root, chosen)[3]
+    assert store.manifest().version == len(ledger) > 10
+    for version in (1, len(ledger) // 2, len(ledger)):
+        last = ids.index(ledger[version - 1][1])
+        prices, companies, sectors, loads, _ = replay(root, chosen[: last + 1])
+        then = store.branch(fresh_dir(spark, "test-store"), version)
+        assert_prices(reports.stored_prices(then).collect(), prices, companies)
+        assert {r["name"]: r["first_run_id"] for r in then.companies().collect()} == {n: c[1] for n, c in companies.items()}
+        assert {(r[1], r[2]): r[3] for r in then.sectors().collect()} == sectors
+        assert [(r["run_id"], r["source_sha256"]) for r in then.load_runs().orderBy("run_id").collect()] == [(r[0], r[3]) for r in loads]
+        assert then.has_measure("mktcap_usd") == any("mktcap_usd" in r[4].split(",") for r in loads)
+    # Later loads continue from any version, in one run or with a version each.
+    prices, companies, *_ = replay(root, chosen)
+    for every_load in (False, True):
+        half = store.branch(fresh_dir(spark, "test-store"), len(ledger) // 2)
+        order = spark.createDataFrame(list(enumerate(ids, 1)), "entry_no long, file_id long")
+        load.apply_run(half, load.feed_batch(fs, order), every_load=every_load)
+        assert_prices(reports.stored_prices(half).collect(), prices, companies)
+        verify_store(half)
