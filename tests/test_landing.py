@@ -183,3 +183,18 @@ def test_each_listed_file_leaves_a_version_without_jobs_of_its_own(spark):
         load.apply_run(half, load.feed_batch(fs, order), every_load=every_load)
         assert_prices(reports.stored_prices(half).collect(), prices, companies)
         verify_store(half)
+
+
+def test_the_return_report_is_kept_as_it_stood_after_each_load(spark):
+    root = data_dir("odd")
+    store = jobs.new_store(spark)
+    report = ReturnReport(store, fresh_dir(spark, "report"))
+    refreshes = []
+    load.load_files(store, jobs.feedset(spark, root), every_load=True, after_run=lambda s: refreshes.append(report.refresh(s)))
+    versions = store.manifest().version
+    assert len(refreshes) == 1 < versions
+    for version in (1, versions // 2, versions):
+        then = store.branch(fresh_dir(spark, "test-store"), version)
+        want = {r["name"]: tuple(r) for r in reports.cumulative_return(then).collect()}
+        got = {r["name"]: tuple(r)[:4] for r in report.stored(version).collect()}
+        assert set(got) == set(want) and all(same(a, b) for n in want for a, b in zip(got[n], want[n]))
