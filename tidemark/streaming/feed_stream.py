@@ -24,6 +24,9 @@ from tidemark.plans import load
 from tidemark.plans.feedset import FeedSet
 from tidemark.plans.store import Store
 
+#: A micro-batch of at most this many files puts their ids into the scans of the landing tables.
+FEW_FILES = 100
+
 LISTING_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType(), False),
     T.StructField("path", T.StringType(), False),
@@ -44,10 +47,7 @@ def apply_listings(store: Store, feedset: FeedSet, listings: DataFrame) -> int:
     # one row per listed file of this micro-batch
     ordered = first.select("file_id", F.row_number().over(Window.orderBy("listed_at", "file_id"))
                            .cast("bigint").alias("entry_no"))
-    staged = load.stage_feedset(store, feedset)
-    entries = ordered.join(staged.entries, "file_id").select(
-        "entry_no", "file_id", "path", "valid", "sha256", "source_columns", "measures")
-    return load.apply_run(store, load.Batch(entries, staged.clean))
+    return load.apply_run(store, load.feed_batch(feedset, ordered))
 
 
 def stream_load(spark: SparkSession, store: Store, feedset: FeedSet, inbox: str, checkpoint: str,
@@ -65,8 +65,9 @@ def stream_load(spark: SparkSession, store: Store, feedset: FeedSet, inbox: str,
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        # The trigger bounds a batch, so its ids can go into the scans of the landing tables.
-        fs = feedset.only([r["file_id"] for r in batch.select("file_id").distinct().collect()])
+        files = batch.select("file_id").distinct()
+        few = [r["file_id"] for r in files.limit(FEW_FILES + 1).collect()]
+        fs = feedset.only(few) if len(few) <= FEW_FILES else feedset.only(files=files)
         try:
             apply_listings(store, fs, batch)
             if after_batch is not None:
