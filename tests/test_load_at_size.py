@@ -34,11 +34,11 @@ HEADER = "name,asof,volume,close_usd,sector_level1,sector_level2"
 def test_repeats_are_dropped_in_one_move(spark):
     rows = [(1, 2, "A", DAY, 1, 1.0, None, "x", "y"), (1, 3, "A", DAY, 2, 2.0, None, "x", "y"),
             (2, 2, "A", DAY, 3, 3.0, None, "x", "y"), (1, 4, "A", None, 4, 4.0, None, "x", "y"),
-            (1, 5, "A", None, 5, 5.0, None, "x", "y")]
+            (1, 5, "A", None, 5, 5.0, None, "x", "y"), (3, None, "A", DAY, 6, 6.0, None, "x", "y")]
     clean = clean_feed_rows(spark.createDataFrame(rows, TYPED))
     assert moves(clean) == 1
-    # Rows without a day do not repeat each other.
-    assert sorted(r["volume"] for r in clean.collect()) == [2, 3, 4, 5]
+    # Rows without a day or a line number do not repeat each other.
+    assert sorted(r["volume"] for r in clean.collect()) == [2, 3, 4, 5, 6]
 
 
 def test_each_task_reduces_a_name_to_one_row_per_label(spark):
